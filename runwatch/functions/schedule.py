@@ -70,3 +70,22 @@ def local_slot(slot: Column, offset_minutes: int) -> Column:
 def tokens(schedule: Column) -> Column:
     """The pieces between commas; NULL schedule gives NULL, '' one empty token."""
     return F.split(schedule, ",", -1)
+
+
+def slot_ms_sql(slot: str) -> str:
+    """The slot rule of :func:`slot_ms` as a DuckDB SQL expression."""
+    parts = f"string_split({slot}, ':')"
+    h, m = f"CAST({parts}[1] AS INTEGER)", f"CAST({parts}[2] AS INTEGER)"
+    s = f"coalesce(CAST({parts}[3] AS INTEGER), 0)"
+    return (
+        f"(CASE WHEN regexp_full_match({slot}, '[0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}})?') "
+        f"AND {h} <= 23 AND {m} <= 59 AND {s} <= 59 THEN CAST((({h} * 60 + {m}) * 60 + {s}) * 1000 AS INTEGER) END)"
+    )
+
+
+def local_slot_sql(slot: str, offset_minutes: int = 330) -> str:
+    """The local 'HH:mm:ss' view of a slot, as a DuckDB SQL expression."""
+    ms = slot_ms_sql(slot)
+    return (
+        f"strftime(TIMESTAMP '2000-01-01 00:00:00' + to_milliseconds({ms} + {offset_minutes * 60_000}), '%H:%M:%S')"
+    )

@@ -84,3 +84,22 @@ def now_micros_of_day(now: dt.datetime) -> int:
 
 def local_date(now: dt.datetime, offset_minutes: int) -> dt.date:
     return (now + dt.timedelta(minutes=offset_minutes)).date()
+
+
+def iso_time_sql(text: str) -> str:
+    """The same ISO-8601 rule as :func:`iso_time`, as a DuckDB SQL expression."""
+    zone = f"regexp_extract({text}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', 1)"
+    offset = (
+        f"(CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE "
+        f"(CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 5, 2) AS INTEGER)) END)"
+    )
+    local = (
+        f"try_cast(substr({text}, 1, 10) || ' ' || substr({text}, 12, 8) || '.' || "
+        f"rpad(substr(regexp_extract({text}, '^.{{19}}[.]([0-9]+)', 1), 1, 3), 3, '0') AS TIMESTAMP)"
+    )
+    pattern = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+    return (
+        f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND CAST(substr({text}, 12, 2) AS INTEGER) < 24 "
+        f"THEN {local} - to_minutes({offset}) END)"
+    )

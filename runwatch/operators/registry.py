@@ -198,3 +198,55 @@ def register_jobs(registry: DataFrame, new: DataFrame, defaults: dict) -> DataFr
         else:
             filled = filled.withColumn(name, F.col(name).cast(field.dataType))
     return registry.unionByName(filled.select(*registry.columns))
+
+
+# Reference SQL (DuckDB, tables as views): independent statements of the
+# registry queries, used by the tests.
+TRACKED_JOBS_SQL = """
+SELECT 'ADF' AS platform, trim(data_factory) AS instance, trim(pipeline_name) AS job_id, data_product, schedule
+FROM adf_jobs WHERE is_tracking = 'Y' AND job_type = 'ADF'
+UNION ALL
+SELECT 'Databricks', trim(workspace_id), trim(job_id), data_product, schedule
+FROM databricks_jobs WHERE is_tracking = 'Y' AND job_type = 'Databricks'"""
+
+SCHEDULE_SLOTS_SQL = f"""
+WITH tracked AS ({TRACKED_JOBS_SQL}
+), tokens AS (
+    SELECT platform, instance, job_id, unnest(string_split(schedule, ',')) AS token,
+           unnest(range(1, len(string_split(schedule, ',')) + 1)) AS position
+    FROM tracked WHERE schedule IS NOT NULL
+)
+SELECT platform, instance, job_id, CAST(position AS INTEGER) AS position, trim(token) AS slot,
+       {schedule.slot_ms_sql('trim(token)')} AS slot_ms,
+       coalesce({schedule.slot_ms_sql('trim(token)')} IS NOT NULL AND len(string_split(trim(token), ':')) = 2, FALSE)
+           AS hm_form
+FROM tokens"""
+
+UNIFY_JOBS_SQL = """
+SELECT trim(job_id) AS job_id, job_type AS job_platform, workspace_id AS instance_name, job_url, job_name,
+       data_product, is_tracking, schedule, estimated_duration FROM databricks_jobs
+UNION ALL
+SELECT trim(pipeline_name), job_type, data_factory, job_url, pipeline_name, data_product, is_tracking, schedule,
+       estimated_duration FROM adf_jobs"""
+
+DUPLICATE_REGISTRATIONS_SQL = """
+WITH per_row AS (
+    SELECT 'ADF' AS platform, data_factory AS instance, trim(pipeline_name) AS job_id, schedule, data_product,
+           count(*) AS copies
+    FROM adf_jobs
+    GROUP BY pipeline_name, data_factory, subscription_id, tenant_id, ciid, client_secret, resource_group,
+             data_product, schedule, job_type, is_tracking, job_url, job_name, estimated_duration, incident_creation
+    UNION ALL
+    SELECT 'Databricks', workspace_id, trim(job_id), schedule, data_product, count(*)
+    FROM databricks_jobs
+    GROUP BY job_id, workspace_id, data_product, schedule, job_type, is_tracking, job_url, job_name,
+             estimated_duration
+), per_job AS (
+    SELECT platform, instance, job_id, sum(copies) AS registrations, sum(copies - 1) AS exact_copies,
+           count(DISTINCT schedule) + max(CASE WHEN schedule IS NULL THEN 1 ELSE 0 END) AS schedules,
+           count(DISTINCT data_product) + max(CASE WHEN data_product IS NULL THEN 1 ELSE 0 END) AS products
+    FROM per_row GROUP BY platform, instance, job_id
+)
+SELECT platform, instance, job_id, CAST(registrations AS BIGINT) AS registrations,
+       CAST(exact_copies AS BIGINT) AS exact_copies, schedules, products, schedules > 1 OR products > 1 AS conflicting
+FROM per_job WHERE registrations >= 2"""

@@ -183,3 +183,96 @@ def jobs_report(adf_jobs: DataFrame, databricks_jobs: DataFrame, job_runs: DataF
 def status_dimension(job_statuses: DataFrame) -> DataFrame:
     return job_statuses.select("status", "status_desc")
 
+
+
+# Reference SQL (DuckDB, tables as views, default clock 2026-11-30 19:55:00):
+# independent statements of what the reports return, used by the tests.
+_NOW = "TIMESTAMP '2026-11-30 19:55:00'"
+_LIVE_DURATION_SQL = (
+    f"CASE WHEN status IN ('RUNNING', 'InProgress', 'QUEUED') OR end_time IS NULL "
+    f"THEN date_diff('minute', start_time, {_NOW}) ELSE date_diff('minute', start_time, end_time) END"
+)
+_FLAG_SQL = """CASE WHEN estimated_duration IS NULL OR duration_mins IS NULL THEN 'N'
+    WHEN estimated_duration < 120 AND duration_mins * 100 > estimated_duration * 150 THEN 'Y'
+    WHEN estimated_duration BETWEEN 120 AND 240 AND duration_mins * 100 > estimated_duration * 130 THEN 'Y'
+    WHEN estimated_duration > 240 AND duration_mins * 100 > estimated_duration * 115 THEN 'Y'
+    ELSE 'N' END"""
+
+_REPORT_ROWS_SQL = f"""
+WITH registered AS (
+    SELECT trim(job_id) AS reg_job, estimated_duration FROM databricks_jobs
+    UNION ALL SELECT trim(pipeline_name), estimated_duration FROM adf_jobs
+), rows AS (
+    SELECT job_id, job_run_id, status, start_time, end_time, run_page_url, as_of_date,
+           {schedule.local_slot_sql('schedule')} AS schedule_ist, {_LIVE_DURATION_SQL} AS duration_mins
+    FROM job_runs
+    UNION ALL
+    SELECT job_id, job_run_id, status, start_time, end_time, run_page_url, as_of_date, NULL,
+           date_diff('minute', start_time, end_time)
+    FROM run_history WHERE as_of_date >= DATE '2026-11-23'
+), joined AS (
+    SELECT r.*, g.estimated_duration FROM rows r LEFT JOIN registered g ON r.job_id = g.reg_job
+)"""
+
+RUNS_REPORT_SQL = _REPORT_ROWS_SQL + f"""
+SELECT trim(job_id) AS job_id, job_run_id, status,
+       CAST(start_time + INTERVAL 330 MINUTE AS DATE) AS report_date,
+       start_time + INTERVAL 330 MINUTE AS start_time_ist,
+       end_time + INTERVAL 330 MINUTE AS end_time_ist,
+       schedule_ist, duration_mins, run_page_url, as_of_date, {_FLAG_SQL} AS long_running_flag
+FROM joined"""
+
+LONG_RUNNING_FLAG_SQL = _REPORT_ROWS_SQL + f"""
+SELECT job_run_id, as_of_date, estimated_duration, duration_mins, {_FLAG_SQL} AS long_running_flag FROM joined"""
+
+DURATION_MINUTES_SQL = f"""
+SELECT 'live' AS source, job_run_id, {_LIVE_DURATION_SQL} AS duration_mins FROM job_runs
+UNION ALL
+SELECT 'history', job_run_id, date_diff('minute', start_time, end_time) FROM run_history"""
+
+LOCAL_TIMES_SQL = """
+SELECT 'failure_logs' AS source, job_run_id, CAST(start_time + INTERVAL 330 MINUTE AS DATE) AS report_date,
+       start_time + INTERVAL 330 MINUTE AS start_time_ist, end_time + INTERVAL 330 MINUTE AS end_time_ist,
+       failed_time + INTERVAL 330 MINUTE AS failed_time_ist
+FROM failure_logs
+UNION ALL
+SELECT 'job_runs', job_run_id, CAST(start_time + INTERVAL 330 MINUTE AS DATE),
+       start_time + INTERVAL 330 MINUTE, end_time + INTERVAL 330 MINUTE, NULL
+FROM job_runs"""
+
+LOCAL_SLOT_SQL = f"SELECT DISTINCT schedule, {schedule.local_slot_sql('schedule')} AS schedule_ist FROM job_runs"
+
+FAILURES_REPORT_SQL = f"""
+SELECT trim(job_id) AS job_id, job_run_id, error_message,
+       CAST(start_time + INTERVAL 330 MINUTE AS DATE) AS report_date,
+       start_time + INTERVAL 330 MINUTE AS start_time_ist, end_time + INTERVAL 330 MINUTE AS end_time_ist,
+       failed_time + INTERVAL 330 MINUTE AS failed_time_ist,
+       {schedule.local_slot_sql('schedule')} AS schedule_ist,
+       CASE WHEN end_time IS NULL OR CAST(end_time AS DATE) = DATE '1970-01-01' THEN -1
+            ELSE date_diff('minute', start_time, end_time) END AS duration_mins,
+       run_page_url, as_of_date, schedule AS schedule_utc
+FROM failure_logs
+UNION ALL
+SELECT trim(job_id), job_run_id, error_message, CAST(start_time + INTERVAL 330 MINUTE AS DATE),
+       start_time + INTERVAL 330 MINUTE, end_time + INTERVAL 330 MINUTE, end_time + INTERVAL 330 MINUTE,
+       NULL, date_diff('minute', start_time, end_time), run_page_url, as_of_date, NULL
+FROM run_history
+WHERE status IN ('FAILURE', 'FAILED', 'Failed') AND as_of_date >= DATE '2026-11-23'"""
+
+JOBS_REPORT_SQL = """
+WITH jobs AS (
+    SELECT trim(job_id) AS job_id, job_type AS job_platform, workspace_id AS instance_name, job_url, job_name,
+           data_product, is_tracking, schedule, estimated_duration FROM databricks_jobs
+    UNION ALL
+    SELECT trim(pipeline_name), job_type, data_factory, job_url, pipeline_name, data_product, is_tracking, schedule,
+           estimated_duration FROM adf_jobs
+)
+SELECT job_id, job_platform, instance_name, job_url, job_name, data_product, is_tracking, schedule,
+       CASE WHEN EXISTS (
+           SELECT 1 FROM job_runs r WHERE r.job_id = jobs.job_id AND (r.as_of_date = DATE '2026-11-30'
+               OR (r.as_of_date = DATE '2026-11-29' AND hour(r.start_time) * 60 + minute(r.start_time) >= 1110))
+       ) THEN 'N' ELSE 'Y' END AS not_started_flag,
+       estimated_duration
+FROM jobs"""
+
+STATUS_DIMENSION_SQL = "SELECT status, status_desc FROM job_statuses"

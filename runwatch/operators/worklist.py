@@ -170,3 +170,66 @@ def missed_slots(adf_jobs: DataFrame, databricks_jobs: DataFrame, job_runs: Data
         schedule.local_slot(F.col("slot"), policy.report_offset_minutes).alias("slot_ist"),
         "data_product",
     )
+
+
+# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00, that is
+# 71,700,000 ms after midnight): independent statements used by the tests.
+_NOW_MS = 71_700_000
+
+
+def _due_sql(platform: str) -> str:
+    if platform == "ADF":
+        table, inst, job, window = "adf_jobs", "data_factory", "pipeline_name", 180
+        cols = "subscription_id, tenant_id, resource_group, data_factory, trim(pipeline_name) AS pipeline_name, data_product"
+    else:
+        table, inst, job, window = "databricks_jobs", "workspace_id", "job_id", 30
+        cols = "trim(job_id) AS job_id, workspace_id, data_product"
+    return f"""
+WITH tokens AS (
+    SELECT *, trim(unnest(string_split(schedule, ','))) AS slot FROM {table}
+    WHERE is_tracking = 'Y' AND job_type = '{platform}'
+)
+SELECT {cols}, 'NOT STARTED' AS status, '0' AS run_id, slot AS schedule
+FROM tokens t
+WHERE {schedule.slot_ms_sql('slot')} IS NOT NULL
+  AND (({_NOW_MS} - {schedule.slot_ms_sql('slot')}) % 86400000 + 86400000) % 86400000 <= {window} * 60000
+  AND NOT EXISTS (
+      SELECT 1 FROM job_runs r
+      WHERE r.job_id = trim(t.{job}) AND r.instance_name = t.{inst} AND r.as_of_date = DATE '2026-11-30'
+        AND r.schedule = t.slot)"""
+
+
+def _active_sql(platform: str) -> str:
+    if platform == "ADF":
+        table, inst, job, active = "adf_jobs", "data_factory", "pipeline_name", "('RUNNING', 'QUEUED', 'InProgress')"
+        cols = ("j.subscription_id, j.tenant_id, j.resource_group, j.data_factory, trim(j.pipeline_name) AS pipeline_name, "
+                "j.data_product")
+    else:
+        table, inst, job, active = "databricks_jobs", "workspace_id", "job_id", "('RUNNING', 'QUEUED')"
+        cols = "trim(j.job_id) AS job_id, j.workspace_id, j.data_product"
+    return f"""
+SELECT {cols}, r.status, r.job_run_id AS run_id, '' AS schedule
+FROM job_runs r JOIN {table} j ON trim(j.{job}) = r.job_id AND j.{inst} = r.instance_name
+WHERE j.is_tracking = 'Y' AND j.job_type = '{platform}' AND r.status IN {active}
+  AND (r.as_of_date = DATE '2026-11-30' OR (r.as_of_date = DATE '2026-11-29' AND hour(r.start_time) >= 18))"""
+
+
+ADF_DUE_SLOTS_SQL = _due_sql("ADF")
+DATABRICKS_DUE_SLOTS_SQL = _due_sql("Databricks")
+ADF_ACTIVE_RUNS_SQL = _active_sql("ADF")
+DATABRICKS_ACTIVE_RUNS_SQL = _active_sql("Databricks")
+ADF_WORK_LIST_SQL = ADF_DUE_SLOTS_SQL + "\nUNION ALL" + ADF_ACTIVE_RUNS_SQL
+DATABRICKS_WORK_LIST_SQL = DATABRICKS_DUE_SLOTS_SQL + "\nUNION ALL" + DATABRICKS_ACTIVE_RUNS_SQL
+
+MISSED_SLOTS_SQL = f"""
+WITH tracked AS ({reg.TRACKED_JOBS_SQL}
+), slots AS (
+    SELECT DISTINCT platform, instance, job_id, trim(unnest(string_split(schedule, ','))) AS slot FROM tracked
+), products AS (
+    SELECT platform, instance, job_id, min(data_product) AS data_product FROM tracked GROUP BY ALL
+)
+SELECT s.platform, s.instance, s.job_id, s.slot, {schedule.local_slot_sql('s.slot')} AS slot_ist, p.data_product
+FROM slots s LEFT JOIN products p USING (platform, instance, job_id)
+WHERE {schedule.slot_ms_sql('s.slot')} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM job_runs r WHERE r.job_id = s.job_id AND r.instance_name = s.instance
+                  AND r.schedule = s.slot AND r.as_of_date = DATE '2026-11-29')"""

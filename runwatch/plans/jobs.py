@@ -8,15 +8,21 @@ only feed rows landed by ``now`` are seen where the clock matters.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_NOW, DEFAULT_POLICY, Policy
 from runwatch.functions import errors, params, statuses, times
-from runwatch.operators import dashboard, feeds, registry, reports, worklist
+from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, registry, reports, state, worklist
+from runwatch.plans.cycle import Cycle, monitor_cycle
+from runwatch.plans.cycle import recheck as plan_recheck
+from runwatch.sources.state_store import StateStore, append_new, fresh_folder
 from runwatch.sources.tables import Snapshot
 
+log = logging.getLogger("runwatch.jobs")
+
 # ---------------------------------------------------------------------------
 # Feed normalisation
 # ---------------------------------------------------------------------------
@@ -318,3 +324,227 @@ def job_health_scorecard(spark: SparkSession, root: str, now: dt.datetime = DEFA
 def error_signature_summary(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     snap = Snapshot(spark, root, now)
     return dashboard.error_signature_summary(snap.failure_logs, snap.run_history, now)
+
+
+# ---------------------------------------------------------------------------
+# Ingestion with a quarantine
+# ---------------------------------------------------------------------------
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ingest_adf_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Normalise the landed ADF feed; unusable rows go to a quarantine table.
+
+    Writes ``<out>/run_feed`` and ``<out>/quarantine`` and returns the feed as
+    written.  ``out`` defaults to a new folder under the shared checkpoint dir.
+    """
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    out = out or fresh_folder(spark, "ingest_adf_runs")
+    good, bad = feeds.ingest_adf(snap.adf_runs, snap.adf_jobs)
+    feed = _write(good, f"{out}/run_feed")
+    quarantined = _write(bad, f"{out}/quarantine")
+    log.info("adf_runs ingested to %s: written %d, quarantined %d", out, feed.count(), quarantined.count())
+    return feed
+
+
+def ingest_databricks_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Normalise the landed Databricks feed; rows without a job id are quarantined."""
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    out = out or fresh_folder(spark, "ingest_databricks_runs")
+    good, bad = feeds.ingest_databricks(snap.databricks_runs)
+    feed = _write(good, f"{out}/run_feed")
+    quarantined = _write(bad, f"{out}/quarantine")
+    log.info("databricks_runs ingested to %s: written %d, quarantined %d", out, feed.count(), quarantined.count())
+    return feed
+
+
+# ---------------------------------------------------------------------------
+# Matching, state and messages of a cycle
+# ---------------------------------------------------------------------------
+
+
+def _cycle(spark: SparkSession, root: str, now: dt.datetime) -> Cycle:
+    return Cycle(Snapshot(spark, root, now))
+
+
+def match_adf_slot_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).matched_adf.select(*matching.OBSERVED_COLUMNS)
+
+
+def match_databricks_slot_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).matched_databricks.select(*matching.OBSERVED_COLUMNS)
+
+
+def refresh_active_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    c = _cycle(spark, root, now)
+    return c.refreshed_adf.unionByName(c.refreshed_databricks).select(*matching.OBSERVED_COLUMNS)
+
+
+def upsert_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """The new live run table after merging the cycle's observations; written to ``out``."""
+    c = _cycle(spark, root, now)
+    new_runs = state.upsert_runs(c.snap.job_runs, c.observed_all, now)
+    return _write(new_runs, out or f"{fresh_folder(spark, 'upsert_runs')}/job_runs")
+
+
+def log_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    c = _cycle(spark, root, now)
+    new_log = state.log_failures(c.snap.failure_logs, c.observed_all, now)
+    return _write(new_log, out or f"{fresh_folder(spark, 'log_failures')}/failure_logs")
+
+
+def new_adf_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).new_adf_failures
+
+
+def incident_policy(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).incident_policy
+
+
+def route_owner(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).routed
+
+
+def decide_incidents(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).decisions
+
+
+def incident_payloads(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).incident_payloads
+
+
+def adf_alerts(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).adf_alerts
+
+
+def databricks_alerts(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).databricks_alerts
+
+
+def record_alerts(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """The alert log with the cycle's Databricks alerts appended; written to ``out``."""
+    c = _cycle(spark, root, now)
+    new_log = incidents.record_alerts(c.snap.alert_log, c.databricks_alerts, now)
+    return _write(new_log, out or f"{fresh_folder(spark, 'record_alerts')}/alert_log")
+
+
+def outbox_messages(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None,
+                    batch_id: int = 1) -> DataFrame:
+    """Append the cycle's incident requests and alerts to the outbox at ``out``.
+
+    Messages whose id is already in the outbox are skipped, so a replay adds
+    nothing; returns the rows this batch appended.
+    """
+    out = out or f"{fresh_folder(spark, 'outbox_messages')}/outbox"
+    rows = _cycle(spark, root, now).outbox
+    return append_new(spark, out, rows, "message_id", batch_id).select(*OUTBOX_COLUMNS)
+
+
+OUTBOX_COLUMNS = ["message_id", "kind", "platform", "instance", "job_id", "run_id", "local_date", "payload",
+                  "created_at"]
+
+
+# ---------------------------------------------------------------------------
+# Self-healing
+# ---------------------------------------------------------------------------
+
+
+def open_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).open_failures
+
+
+def adf_retrigger_matches(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).adf_retriggers
+
+
+def databricks_retrigger_matches(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    return _cycle(spark, root, now).databricks_retriggers
+
+
+def heal_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    c = _cycle(spark, root, now)
+    healed = healing.heal_runs(c.snap.job_runs, c.retriggers, now)
+    return _write(healed, out or f"{fresh_folder(spark, 'heal_runs')}/job_runs")
+
+
+def clear_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    c = _cycle(spark, root, now)
+    cleared = healing.clear_failures(c.snap.failure_logs, c.retriggers)
+    return _write(cleared, out or f"{fresh_folder(spark, 'clear_failures')}/failure_logs")
+
+
+def recheck_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None,
+                  batch_id: int = 1) -> DataFrame:
+    """Heal both platforms and commit job_runs and failure_logs together; returns healed counts."""
+    store = StateStore(spark, out or fresh_folder(spark, "recheck_cycle"))
+    return plan_recheck(Snapshot(spark, root, now), store, batch_id)
+
+
+def unresolved_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    c = _cycle(spark, root, now)
+    return healing.unresolved_failures(c.open_failures, c.retriggers, c.snap.adf_jobs, c.snap.databricks_jobs, now)
+
+
+# ---------------------------------------------------------------------------
+# Table maintenance and whole cycles
+# ---------------------------------------------------------------------------
+
+ARCHIVE_NOW = dt.datetime(2026, 12, 1, 0, 10, 0)
+
+
+def archive_runs(spark: SparkSession, root: str, now: dt.datetime = ARCHIVE_NOW, out: str | None = None) -> DataFrame:
+    """Move runs logged before yesterday into the history.
+
+    Writes the appended history rows and the remaining live table as one
+    version under ``out``; returns the appended rows.
+    """
+    snap = Snapshot(spark, root, now)
+    appended, remaining = state.archive_runs(snap.job_runs, snap.failure_logs, snap.run_history, now)
+    store = StateStore(spark, out or fresh_folder(spark, "archive_runs"))
+    store.commit(1, {"run_history_appended": appended, "job_runs": remaining})
+    return store.table("run_history_appended", 1)
+
+
+def write_cycle_state(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, batch_id: int = 1,
+                      out: str | None = None) -> DataFrame:
+    """Commit the cycle's job_runs and failure_logs as one version; row counts per table."""
+    c = _cycle(spark, root, now)
+    store = StateStore(spark, out or fresh_folder(spark, "write_cycle_state"))
+    manifest = store.commit(batch_id, {
+        "job_runs": state.upsert_runs(c.snap.job_runs, c.observed_all, now),
+        "failure_logs": state.log_failures(c.snap.failure_logs, c.observed_all, now),
+    })
+    return manifest.select("table_name", "rows")
+
+
+def adf_monitor_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None,
+                      batch_id: int = 1) -> DataFrame:
+    """One committed ADF poll cycle; returns the new live run table."""
+    out = out or fresh_folder(spark, "adf_monitor_cycle")
+    runs, _ = monitor_cycle(Snapshot(spark, root, now), "ADF", StateStore(spark, f"{out}/state"), f"{out}/outbox",
+                            batch_id)
+    return runs
+
+
+def databricks_monitor_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None,
+                             batch_id: int = 1) -> DataFrame:
+    """One committed Databricks poll cycle; returns the new live run table."""
+    out = out or fresh_folder(spark, "databricks_monitor_cycle")
+    runs, _ = monitor_cycle(Snapshot(spark, root, now), "Databricks", StateStore(spark, f"{out}/state"),
+                            f"{out}/outbox", batch_id)
+    return runs
+
+
+def state_drift(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    c = _cycle(spark, root, now)
+    return audits.state_drift(c.snap.job_runs, c.latest_adf, c.latest_databricks)
+
+
+def state_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    return audits.state_integrity(snap.job_runs, snap.run_history, snap.failure_logs, snap.incident_log,
+                                  snap.alert_log)

@@ -1,0 +1,49 @@
+"""Order-insensitive comparison of a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+from collections import Counter
+
+import duckdb
+
+from runwatch.sources.tables import TABLES, table_path
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return round(value, 9)
+    if isinstance(value, decimal.Decimal):
+        return round(float(value), 9)
+    if isinstance(value, dt.datetime):
+        return value.isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    return value
+
+
+def bag(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def assert_same(spark_df, root: str, sql: str) -> None:
+    cols, expected = duckdb_rows(root, sql)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = bag(tuple(r) for r in spark_df.collect())
+    want = bag(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"missing e.g. {list(missing)[:3]}; extra e.g. {list(extra)[:3]}"
+    )

@@ -1,0 +1,38 @@
+"""Each job equals its independent DuckDB statement on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from runwatch.operators import registry, reports, worklist
+from runwatch.plans import jobs
+
+from reference_compare import assert_same
+
+CASES = {
+    "runs_report": (jobs.runs_report, reports.RUNS_REPORT_SQL),
+    "long_running_flag": (jobs.long_running_flag, reports.LONG_RUNNING_FLAG_SQL),
+    "duration_minutes": (jobs.duration_minutes, reports.DURATION_MINUTES_SQL),
+    "local_times": (jobs.local_times, reports.LOCAL_TIMES_SQL),
+    "local_slot": (jobs.local_slot, reports.LOCAL_SLOT_SQL),
+    "failures_report": (jobs.failures_report, reports.FAILURES_REPORT_SQL),
+    "jobs_report": (jobs.jobs_report, reports.JOBS_REPORT_SQL),
+    "status_dimension": (jobs.status_dimension, reports.STATUS_DIMENSION_SQL),
+    "tracked_jobs": (jobs.tracked_jobs, registry.TRACKED_JOBS_SQL),
+    "schedule_slots": (jobs.schedule_slots, registry.SCHEDULE_SLOTS_SQL),
+    "unify_jobs": (jobs.unify_jobs, registry.UNIFY_JOBS_SQL),
+    "duplicate_registrations": (jobs.duplicate_registrations, registry.DUPLICATE_REGISTRATIONS_SQL),
+    "adf_due_slots": (jobs.adf_due_slots, worklist.ADF_DUE_SLOTS_SQL),
+    "databricks_due_slots": (jobs.databricks_due_slots, worklist.DATABRICKS_DUE_SLOTS_SQL),
+    "adf_active_runs": (jobs.adf_active_runs, worklist.ADF_ACTIVE_RUNS_SQL),
+    "databricks_active_runs": (jobs.databricks_active_runs, worklist.DATABRICKS_ACTIVE_RUNS_SQL),
+    "adf_work_list": (jobs.adf_work_list, worklist.ADF_WORK_LIST_SQL),
+    "databricks_work_list": (jobs.databricks_work_list, worklist.DATABRICKS_WORK_LIST_SQL),
+    "missed_slots": (jobs.missed_slots, worklist.MISSED_SLOTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    fn, sql = CASES[name]
+    assert_same(fn(spark, sf001), sf001, sql)
