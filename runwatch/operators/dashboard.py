@@ -250,3 +250,134 @@ def error_signature_summary(failure_logs: DataFrame, run_history: DataFrame, now
         F.min("failed_time_ist").alias("first_seen"),
         F.max("failed_time_ist").alias("last_seen"),
     )
+
+
+# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00, local
+# date 2026-12-01): independent statements of the dashboard measures.
+_RUN_DETAILS_ALL_SQL = f"""
+WITH rows AS (
+    SELECT job_run_id, job_id, status, start_time, end_time, modified_datetime, run_page_url, instance_name,
+           TRUE AS is_live, {reports._LIVE_DURATION_SQL} AS duration_mins
+    FROM job_runs WHERE as_of_date >= DATE '2026-11-23'
+    UNION ALL
+    SELECT job_run_id, job_id, status, start_time, end_time, modified_datetime, run_page_url, instance_name,
+           FALSE, date_diff('minute', start_time, end_time)
+    FROM run_history WHERE as_of_date >= DATE '2026-11-23'
+), picked AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY job_run_id ORDER BY is_live DESC, modified_datetime DESC NULLS LAST,
+            start_time DESC NULLS LAST, status DESC NULLS LAST, instance_name DESC NULLS LAST,
+            job_id DESC NULLS LAST) AS rn
+        FROM rows) WHERE rn = 1
+), adf AS (
+    SELECT data_factory AS inst, trim(pipeline_name) AS job, min(data_product) AS prod,
+           min(estimated_duration) AS est FROM adf_jobs GROUP BY ALL
+), dbx AS (
+    SELECT workspace_id AS inst, trim(job_id) AS job, min(data_product) AS prod,
+           min(estimated_duration) AS est FROM databricks_jobs GROUP BY ALL
+), details AS (
+    SELECT CASE WHEN a.job IS NOT NULL THEN 'ADF' WHEN d.job IS NOT NULL THEN 'Databricks' ELSE 'Unregistered' END
+               AS platform,
+           p.instance_name AS instance, p.job_id, p.job_run_id,
+           CASE WHEN a.job IS NOT NULL THEN a.prod ELSE d.prod END AS data_product,
+           CASE WHEN p.status IN ('FAILED', 'Failed') THEN 'FAILURE' ELSE p.status END AS status,
+           CAST(p.start_time + INTERVAL 330 MINUTE AS DATE) AS report_date,
+           p.start_time + INTERVAL 330 MINUTE AS start_time_ist, p.end_time + INTERVAL 330 MINUTE AS end_time_ist,
+           p.duration_mins,
+           CAST(CASE WHEN a.job IS NOT NULL THEN a.est ELSE d.est END AS INTEGER) AS estimated_duration,
+           p.run_page_url
+    FROM picked p
+    LEFT JOIN adf a ON a.inst = p.instance_name AND a.job = p.job_id
+    LEFT JOIN dbx d ON d.inst = p.instance_name AND d.job = p.job_id
+), all_details AS (
+    SELECT platform, instance, job_id, job_run_id, data_product, status, report_date, start_time_ist, end_time_ist,
+           duration_mins, estimated_duration, {reports._FLAG_SQL} AS long_running_flag, run_page_url
+    FROM details
+)"""
+
+RUN_DETAILS_SQL = _RUN_DETAILS_ALL_SQL + """
+SELECT * FROM all_details WHERE report_date IN (DATE '2026-12-01', DATE '2026-11-30')"""
+
+DAILY_TRENDS_SQL = _RUN_DETAILS_ALL_SQL + """
+SELECT report_date, platform, data_product, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'FAILURE') AS failures,
+       count(*) FILTER (WHERE long_running_flag = 'Y') AS long_running,
+       CAST(count(*) FILTER (WHERE status = 'FAILURE') AS DOUBLE) / count(*) AS failure_rate
+FROM all_details WHERE report_date IS NOT NULL GROUP BY report_date, platform, data_product"""
+
+STATUS_KPIS_SQL = _RUN_DETAILS_ALL_SQL + """
+, tracked AS (
+    SELECT 'ADF' AS platform, trim(data_factory) AS instance, trim(pipeline_name) AS job_id, data_product
+    FROM adf_jobs WHERE is_tracking = 'Y' AND job_type = 'ADF'
+    UNION ALL
+    SELECT 'Databricks', trim(workspace_id), trim(job_id), data_product
+    FROM databricks_jobs WHERE is_tracking = 'Y' AND job_type = 'Databricks'
+), jobs AS (SELECT platform, instance, job_id, min(data_product) AS data_product FROM tracked GROUP BY ALL),
+idle AS (
+    SELECT platform, data_product, 0 AS running, 0 AS completed, 0 AS failed, 1 AS not_started FROM jobs j
+    WHERE NOT EXISTS (SELECT 1 FROM job_runs r WHERE r.job_id = j.job_id AND r.instance_name = j.instance
+        AND (r.as_of_date = DATE '2026-11-30' OR (r.as_of_date = DATE '2026-11-29'
+             AND hour(r.start_time) * 60 + minute(r.start_time) >= 1110)))
+), runs AS (
+    SELECT platform, data_product, CASE WHEN status IN ('RUNNING', 'QUEUED', 'InProgress') THEN 1 ELSE 0 END AS running,
+           CASE WHEN status = 'SUCCESS' THEN 1 ELSE 0 END AS completed,
+           CASE WHEN status = 'FAILURE' THEN 1 ELSE 0 END AS failed, 0 AS not_started
+    FROM all_details WHERE report_date = DATE '2026-12-01'
+), facts AS (SELECT * FROM runs UNION ALL BY NAME SELECT * FROM idle)
+SELECT * FROM (
+    SELECT CAST(GROUPING(platform, data_product) AS INTEGER) AS level, platform, data_product,
+           CAST(sum(running) AS BIGINT) AS running, CAST(sum(completed) AS BIGINT) AS completed,
+           CAST(sum(failed) AS BIGINT) AS failed, CAST(sum(not_started) AS BIGINT) AS not_started
+    FROM facts GROUP BY CUBE (platform, data_product))
+WHERE running + completed + failed + not_started > 0"""
+
+LONG_RUNNING_PANEL_SQL = _RUN_DETAILS_ALL_SQL + """
+, flagged AS (
+    SELECT *, CAST((duration_mins - estimated_duration) * 100 AS DOUBLE) / estimated_duration AS overrun_pct
+    FROM all_details
+    WHERE long_running_flag = 'Y' AND report_date IN (DATE '2026-12-01', DATE '2026-11-30')
+)
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY overrun_pct DESC, job_run_id ASC) AS INTEGER) AS rank, job_run_id,
+           platform, job_id, data_product, status, duration_mins, estimated_duration, overrun_pct, run_page_url
+    FROM flagged)
+WHERE rank <= 20"""
+
+FAILURE_RATE_BY_OWNER_SQL = _RUN_DETAILS_ALL_SQL + """
+, per_product AS (
+    SELECT data_product, count(*) AS runs, count(*) FILTER (WHERE status = 'FAILURE') AS failures,
+           count(DISTINCT CASE WHEN status = 'FAILURE' THEN platform || chr(1) || coalesce(instance, '') || chr(1)
+                 || coalesce(job_id, '') END) AS failed_jobs
+    FROM all_details GROUP BY data_product
+)
+SELECT p.data_product,
+       nullif(CASE WHEN o.data_product IS NOT NULL THEN o.poc
+                   ELSE (SELECT poc FROM data_products WHERE data_product = 'Default') END, '') AS owner,
+       p.runs, p.failures, p.failed_jobs, CAST(p.failures AS DOUBLE) / p.runs AS failure_rate
+FROM per_product p LEFT JOIN data_products o ON o.data_product = p.data_product"""
+
+JOB_HEALTH_SCORECARD_SQL = _RUN_DETAILS_ALL_SQL + """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY platform, instance, job_id
+                                 ORDER BY start_time_ist DESC NULLS LAST, job_run_id DESC) AS recent
+    FROM all_details
+)
+SELECT platform, instance, job_id, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'SUCCESS') AS successes,
+       count(*) FILTER (WHERE status = 'FAILURE') AS failures,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS DOUBLE) / count(*) AS success_rate,
+       avg(duration_mins) FILTER (WHERE coalesce(status NOT IN ('RUNNING', 'QUEUED', 'InProgress'), TRUE)
+                                  AND duration_mins IS NOT NULL) AS avg_duration_mins,
+       count(*) FILTER (WHERE long_running_flag = 'Y') AS long_running,
+       max(CASE WHEN recent = 1 THEN status END) AS last_status
+FROM ranked GROUP BY platform, instance, job_id"""
+
+ERROR_SIGNATURE_SUMMARY_SQL = f"""
+WITH failures AS ({reports.FAILURES_REPORT_SQL}
+), signed AS (
+    SELECT *, trim(regexp_replace(regexp_extract(coalesce(error_message, ''), '^([^\\r\\n]*)', 1), '[0-9]+', '#', 'g'))
+        AS sig FROM failures
+)
+SELECT CASE WHEN sig = '' THEN '(none)' ELSE sig END AS signature, count(*) AS failures,
+       count(DISTINCT job_id) AS jobs, min(failed_time_ist) AS first_seen, max(failed_time_ist) AS last_seen
+FROM signed GROUP BY 1"""

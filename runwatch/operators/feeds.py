@@ -245,3 +245,141 @@ def feed_quality(adf_runs: DataFrame, databricks_runs: DataFrame) -> DataFrame:
     return unpivot(adf_defects, "adf_runs", ["repeat", "bad_start", "bad_last_updated", "late", "null_parameters"]).unionByName(
         unpivot(dbx_defects, "databricks_runs", ["repeat", "null_job_id", "no_state", "bad_start", "bad_parameters"])
     )
+
+
+# Reference SQL (DuckDB, tables as views): independent statements of the
+# feed queries, used by the tests.
+_ISO = times.iso_time_sql
+
+ADF_STATUS_MAP_SQL = """
+SELECT DISTINCT status AS raw_status,
+       CASE status WHEN 'Succeeded' THEN 'SUCCESS' WHEN 'Failed' THEN 'FAILURE'
+                   WHEN 'InProgress' THEN 'RUNNING' WHEN 'In progress' THEN 'RUNNING' ELSE upper(status) END AS status
+FROM adf_runs"""
+
+ISO_TIME_PARSE_SQL = f"""
+WITH texts AS (
+    SELECT run_start AS text FROM adf_runs UNION SELECT run_end FROM adf_runs UNION SELECT last_updated FROM adf_runs
+)
+SELECT text, {_ISO('text')} AS parsed FROM texts WHERE text IS NOT NULL"""
+
+ADF_ERROR_MESSAGE_SQL = """
+SELECT DISTINCT run_id,
+       CASE WHEN message IS NULL THEN 'Error message not provided by ADF.' WHEN message = '' THEN NULL
+            ELSE message END AS error_message
+FROM adf_runs WHERE status = 'Failed'"""
+
+ADF_RUN_URL_SQL = """
+WITH runs AS (SELECT DISTINCT data_factory AS instance, pipeline_name AS job_id, run_id FROM adf_runs),
+parts AS (
+    SELECT data_factory, trim(pipeline_name) AS pipeline, subscription_id, resource_group,
+           row_number() OVER (PARTITION BY data_factory, trim(pipeline_name)
+                              ORDER BY subscription_id ASC NULLS LAST, resource_group ASC NULLS LAST) AS rn
+    FROM adf_jobs
+)
+SELECT r.instance, r.job_id, r.run_id,
+       'https://adf.azure.com/monitoring/pipelineruns/' || r.run_id || '?factory=/subscriptions/' || p.subscription_id
+       || '/resourceGroups/' || p.resource_group || '/providers/Microsoft.DataFactory/factories/' || r.instance AS run_url
+FROM runs r LEFT JOIN parts p ON p.data_factory = r.instance AND p.pipeline = r.job_id AND p.rn = 1"""
+
+MASK_PARAMETERS_SQL = """
+WITH entries AS (
+    SELECT DISTINCT run_id, unnest(map_keys(parameters)) AS param_key, unnest(map_values(parameters)) AS value
+    FROM adf_runs WHERE parameters IS NOT NULL
+)
+SELECT run_id, param_key,
+       CASE WHEN regexp_matches(lower(param_key), 'password|secret|token|api_key|apikey|auth|credential')
+            THEN '***MASKED***' ELSE value END AS param_value
+FROM entries"""
+
+EPOCH_TIME_PARSE_SQL = f"""
+WITH v AS (SELECT start_time AS epoch_ms FROM databricks_runs UNION SELECT end_time FROM databricks_runs)
+SELECT epoch_ms, {times.epoch_time_sql('epoch_ms')} AS parsed
+FROM v WHERE epoch_ms IS NOT NULL"""
+
+LATEST_ADF_OBSERVATION_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY run_id ORDER BY {_ISO('last_updated')} DESC NULLS LAST, observed_at DESC, status DESC) AS rn
+    FROM adf_runs
+)
+SELECT run_id, data_factory AS instance, pipeline_name AS job_id,
+       CASE status WHEN 'Succeeded' THEN 'SUCCESS' WHEN 'Failed' THEN 'FAILURE'
+                   WHEN 'InProgress' THEN 'RUNNING' WHEN 'In progress' THEN 'RUNNING' ELSE upper(status) END AS status,
+       {_ISO('run_start')} AS start_time, {_ISO('run_end')} AS end_time, {_ISO('last_updated')} AS last_updated,
+       observed_at,
+       CASE WHEN status = 'Failed' THEN
+           CASE WHEN message IS NULL THEN 'Error message not provided by ADF.' WHEN message = '' THEN NULL
+                ELSE message END END AS error_message
+FROM ranked WHERE rn = 1"""
+
+_OBJ_SQL = """CASE WHEN status IS NOT NULL AND coalesce(status.life_cycle_state, '') <> '' THEN status
+         WHEN state IS NOT NULL THEN state WHEN status IS NOT NULL THEN status END"""
+_SOURCE_SQL = """CASE WHEN status IS NOT NULL AND coalesce(status.life_cycle_state, '') <> '' THEN 'status'
+         WHEN state IS NOT NULL THEN 'state' WHEN status IS NOT NULL THEN 'status' ELSE 'none' END"""
+_OUTCOME_SQL = """CASE WHEN obj.life_cycle_state IN ('RUNNING', 'PENDING', 'QUEUED', 'TERMINATING', 'SKIPPED')
+              THEN obj.life_cycle_state
+         WHEN obj.life_cycle_state = 'TERMINATED' THEN coalesce(obj.result_state, 'UNKNOWN')
+         WHEN obj.life_cycle_state = 'INTERNAL_ERROR' THEN 'FAILED' ELSE 'UNKNOWN' END"""
+_TASKS_SQL = """(SELECT CASE WHEN len(entries) > 0 THEN array_to_string(list_slice(entries, 1, 3), '; ') END
+     FROM (SELECT list_transform(
+                list_filter(
+                    list_transform(tasks, lambda t: {'k': coalesce(t.task_key, 'unknown_task'),
+                        'o': CASE WHEN t.status IS NOT NULL AND coalesce(t.status.life_cycle_state, '') <> '' THEN t.status
+                                  WHEN t.state IS NOT NULL THEN t.state WHEN t.status IS NOT NULL THEN t.status END}),
+                    lambda e: e.o.result_state IN ('FAILED', 'TIMEDOUT')
+                        AND coalesce(nullif(e.o.state_message, ''), nullif(e.o.termination_details.message, '')) IS NOT NULL),
+                lambda e: e.k || ': ' || coalesce(nullif(e.o.state_message, ''), nullif(e.o.termination_details.message, '')))
+            AS entries))"""
+
+_DBX_ROWS_SQL = f"""
+WITH docs AS (SELECT DISTINCT * FROM databricks_runs),
+chosen AS (SELECT *, {_OBJ_SQL} AS obj, {_SOURCE_SQL} AS source FROM docs),
+outcomes AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM chosen)"""
+
+DATABRICKS_STATUS_OBJECT_SQL = _DBX_ROWS_SQL + """
+SELECT run_id, observed_at, source, obj.life_cycle_state AS life_cycle_state, obj.result_state AS result_state,
+       obj.state_message AS state_message, obj.termination_details.code AS term_code,
+       obj.termination_details.message AS term_message
+FROM outcomes"""
+
+DATABRICKS_OUTCOME_SQL = _DBX_ROWS_SQL + "\nSELECT run_id, observed_at, outcome FROM outcomes"
+
+DATABRICKS_STATUS_MAP_SQL = _DBX_ROWS_SQL + """
+SELECT DISTINCT outcome,
+       CASE WHEN outcome IN ('FAILED', 'TIMEDOUT', 'INTERNAL_ERROR') THEN 'FAILURE' WHEN outcome = 'PENDING' THEN 'QUEUED'
+            WHEN outcome = 'TERMINATING' THEN 'RUNNING' ELSE upper(outcome) END AS status
+FROM outcomes"""
+
+RUN_ERROR_CODE_SQL = _DBX_ROWS_SQL + """
+SELECT run_id, observed_at,
+       CASE WHEN outcome IN ('FAILED', 'TIMEDOUT') THEN coalesce(obj.termination_details.code, '') ELSE '' END AS error_code
+FROM outcomes"""
+
+TASK_ERROR_SUMMARY_SQL = _DBX_ROWS_SQL + f"""
+SELECT run_id, observed_at, summary FROM (SELECT run_id, observed_at, {_TASKS_SQL} AS summary FROM outcomes)
+WHERE summary IS NOT NULL"""
+
+DATABRICKS_ERROR_MESSAGE_SQL = _DBX_ROWS_SQL + f"""
+SELECT run_id, observed_at,
+       coalesce(nullif(obj.state_message, ''), nullif(obj.termination_details.message, ''), {_TASKS_SQL},
+                'No failure message available') AS error_message
+FROM outcomes
+WHERE obj.result_state IN ('FAILED', 'TIMEDOUT') OR obj.life_cycle_state = 'INTERNAL_ERROR'"""
+
+LATEST_DATABRICKS_OBSERVATION_SQL = f"""
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY (end_time > 0) DESC NULLS LAST, observed_at DESC) AS rn
+    FROM databricks_runs WHERE job_id IS NOT NULL
+), chosen AS (SELECT *, {_OBJ_SQL} AS obj FROM ranked WHERE rn = 1),
+outcomes AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM chosen)
+SELECT CAST(run_id AS VARCHAR) AS run_id, CAST(job_id AS VARCHAR) AS job_id, workspace_id AS instance,
+       CASE WHEN outcome IN ('FAILED', 'TIMEDOUT', 'INTERNAL_ERROR') THEN 'FAILURE' WHEN outcome = 'PENDING' THEN 'QUEUED'
+            WHEN outcome = 'TERMINATING' THEN 'RUNNING' ELSE upper(outcome) END AS status,
+       {times.epoch_time_sql('start_time')} AS start_time, {times.epoch_time_sql('end_time')} AS end_time,
+       CASE WHEN outcome IN ('FAILED', 'TIMEDOUT') THEN coalesce(obj.termination_details.code, '') ELSE '' END AS error_code,
+       CASE WHEN obj.result_state IN ('FAILED', 'TIMEDOUT') OR obj.life_cycle_state = 'INTERNAL_ERROR' THEN
+           coalesce(nullif(obj.state_message, ''), nullif(obj.termination_details.message, ''), {_TASKS_SQL},
+                    'No failure message available') END AS error_message,
+       run_page_url AS run_url, observed_at
+FROM outcomes"""

@@ -28,18 +28,37 @@ def bag(rows) -> Counter:
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """Rows of ``sql``, timestamps as epoch microseconds (years past 9999 included)."""
     con = duckdb.connect()
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(root, name)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()
+    rel = con.sql(sql)
+    cols = list(rel.columns)
+    exprs = [
+        f'epoch_us("{c}") AS "{c}"' if str(t).startswith("TIMESTAMP") else f'"{c}"'
+        for c, t in zip(cols, rel.types)
+    ]
+    rows = con.sql(f"SELECT {', '.join(exprs)} FROM ({sql})").fetchall()
+    return cols, rows
+
+
+def spark_rows(df) -> list[tuple]:
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import TimestampNTZType, TimestampType
+
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    exprs = [
+        F.timestamp_diff("MICROSECOND", epoch, F.col(f.name).cast("timestamp_ntz")).alias(f.name)
+        if isinstance(f.dataType, (TimestampNTZType, TimestampType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return [tuple(r) for r in df.select(*exprs).collect()]
 
 
 def assert_same(spark_df, root: str, sql: str) -> None:
     cols, expected = duckdb_rows(root, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = bag(tuple(r) for r in spark_df.collect())
+    got = bag(spark_rows(spark_df))
     want = bag(expected)
     missing = want - got
     extra = got - want

@@ -36,3 +36,48 @@ CASES = {
 def test_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+from runwatch.operators import feeds  # noqa: E402
+
+FEED_CASES = {
+    "adf_status_map": (jobs.adf_status_map, feeds.ADF_STATUS_MAP_SQL),
+    "iso_time_parse": (jobs.iso_time_parse, feeds.ISO_TIME_PARSE_SQL),
+    "adf_error_message": (jobs.adf_error_message, feeds.ADF_ERROR_MESSAGE_SQL),
+    "adf_run_url": (jobs.adf_run_url, feeds.ADF_RUN_URL_SQL),
+    "mask_parameters": (jobs.mask_parameters, feeds.MASK_PARAMETERS_SQL),
+    "epoch_time_parse": (jobs.epoch_time_parse, feeds.EPOCH_TIME_PARSE_SQL),
+    "latest_adf_observation": (jobs.latest_adf_observation, feeds.LATEST_ADF_OBSERVATION_SQL),
+    "databricks_status_object": (jobs.databricks_status_object, feeds.DATABRICKS_STATUS_OBJECT_SQL),
+    "databricks_outcome": (jobs.databricks_outcome, feeds.DATABRICKS_OUTCOME_SQL),
+    "databricks_status_map": (jobs.databricks_status_map, feeds.DATABRICKS_STATUS_MAP_SQL),
+    "run_error_code": (jobs.run_error_code, feeds.RUN_ERROR_CODE_SQL),
+    "task_error_summary": (jobs.task_error_summary, feeds.TASK_ERROR_SUMMARY_SQL),
+    "databricks_error_message": (jobs.databricks_error_message, feeds.DATABRICKS_ERROR_MESSAGE_SQL),
+    "latest_databricks_observation": (jobs.latest_databricks_observation, feeds.LATEST_DATABRICKS_OBSERVATION_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FEED_CASES))
+def test_feed_matches_reference_sql(spark, sf001, name):
+    fn, sql = FEED_CASES[name]
+    assert_same(fn(spark, sf001), sf001, sql)
+
+
+from runwatch.operators import dashboard  # noqa: E402
+
+DASHBOARD_CASES = {
+    "run_details": (jobs.run_details, dashboard.RUN_DETAILS_SQL),
+    "daily_trends": (jobs.daily_trends, dashboard.DAILY_TRENDS_SQL),
+    "status_kpis": (jobs.status_kpis, dashboard.STATUS_KPIS_SQL),
+    "long_running_panel": (jobs.long_running_panel, dashboard.LONG_RUNNING_PANEL_SQL),
+    "failure_rate_by_owner": (jobs.failure_rate_by_owner, dashboard.FAILURE_RATE_BY_OWNER_SQL),
+    "job_health_scorecard": (jobs.job_health_scorecard, dashboard.JOB_HEALTH_SCORECARD_SQL),
+    "error_signature_summary": (jobs.error_signature_summary, dashboard.ERROR_SIGNATURE_SUMMARY_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(DASHBOARD_CASES))
+def test_dashboard_matches_reference_sql(spark, sf001, name):
+    fn, sql = DASHBOARD_CASES[name]
+    assert_same(fn(spark, sf001), sf001, sql)
