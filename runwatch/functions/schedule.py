@@ -22,18 +22,18 @@ DAY_MS = 86_400_000
 
 def slot_ms(slot: Column) -> Column:
     """Milliseconds after midnight of a valid slot text, else NULL."""
-    h = F.regexp_extract(slot, SLOT_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(slot, SLOT_PATTERN, 2).try_cast("int")
-    s = F.coalesce(F.nullif(F.regexp_extract(slot, SLOT_PATTERN, 3), F.lit("")).try_cast("int"), F.lit(0))
+    parts = F.split(slot, ":", -1)
+    h = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    s = F.coalesce(F.try_element_at(parts, F.lit(3)).try_cast("int"), F.lit(0))
     valid = slot.rlike(SLOT_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
     return F.when(valid, ((h * 60 + m) * 60 + s) * 1000).cast("int")
 
 
-def hm_form(slot: Column) -> Column:
+def hm_form(slot: Column, ms: Column | None = None) -> Column:
     """True only for a valid slot written as H:M (no seconds)."""
-    return F.coalesce(
-        slot_ms(slot).isNotNull() & (F.regexp_extract(slot, SLOT_PATTERN, 3) == ""), F.lit(False)
-    )
+    ms = slot_ms(slot) if ms is None else ms
+    return F.coalesce(ms.isNotNull() & (F.size(F.split(slot, ":", -1)) == 2), F.lit(False))
 
 
 def in_window(ms: Column, now: dt.datetime, window_minutes: int) -> Column:

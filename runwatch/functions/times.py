@@ -24,26 +24,18 @@ EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def iso_time(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp cut to milliseconds; NULL when unparsable.
 
-    The fraction is cut to three digits before the cast, so the result is
-    truncated, never rounded.  Impossible dates (31 November, hour 25) fail
-    the cast and give NULL.
+    The text is validated once against ``ISO_PATTERN``; the date and time
+    then sit at fixed positions.  The fraction is cut to three digits before
+    the cast, so the result is truncated, never rounded.  Impossible dates
+    (31 November, hour 25) fail the cast and give NULL.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_PATTERN, i)
-
-    fraction = F.rpad(F.substring(part(7), 1, 3), 3, "0")
-    local_text = F.concat(
-        part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit(" "),
-        part(4), F.lit(":"), part(5), F.lit(":"), part(6), F.lit("."), fraction,
-    )
+    fraction = F.rpad(F.substring(F.regexp_extract(text, r"^.{19}\.(\d+)", 1), 1, 3), 3, "0")
+    local_text = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), fraction)
     local = local_text.try_cast("timestamp_ntz")
-    zone = part(8)
-    offset_minutes = (
-        F.when((zone == "") | (zone == "Z"), F.lit(0))
-        .otherwise(
-            F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-            * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-        )
+    zone = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
+    offset_minutes = F.when(zone == "", F.lit(0)).otherwise(
+        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
     )
     parsed = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(text.rlike(ISO_PATTERN), parsed).cast("timestamp_ntz")

@@ -67,3 +67,30 @@ def state_integrity(job_runs: DataFrame, run_history: DataFrame, failure_logs: D
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB, tables as views): the integrity checks stated directly.
+STATE_INTEGRITY_REPORT_SQL = """
+SELECT 'job_runs' AS table_name, 'duplicate_run_id' AS "check",
+       (SELECT count(*) - count(DISTINCT coalesce(job_run_id, chr(0))) FROM job_runs) AS violations
+UNION ALL SELECT 'job_runs', 'null_run_id', (SELECT count(*) FROM job_runs WHERE job_run_id IS NULL)
+UNION ALL SELECT 'job_runs', 'also_in_history',
+       (SELECT count(*) FROM job_runs j WHERE EXISTS (
+            SELECT 1 FROM run_history h WHERE h.job_run_id IS NOT DISTINCT FROM j.job_run_id))
+UNION ALL SELECT 'run_history', 'exact_repeat',
+       (SELECT count(*) FROM run_history) - (SELECT count(*) FROM (SELECT DISTINCT * FROM run_history))
+UNION ALL SELECT 'failure_logs', 'repeat_run_id',
+       (SELECT count(*) - count(DISTINCT coalesce(job_run_id, chr(0))) FROM failure_logs)
+UNION ALL SELECT 'failure_logs', 'orphan',
+       (SELECT count(*) FROM failure_logs f WHERE NOT EXISTS (
+            SELECT 1 FROM job_runs j WHERE j.job_run_id IS NOT DISTINCT FROM f.job_run_id)
+        AND NOT EXISTS (SELECT 1 FROM run_history h WHERE h.job_run_id IS NOT DISTINCT FROM f.job_run_id))
+UNION ALL SELECT 'failure_logs', 'healed_or_not_failed',
+       (SELECT count(*) FROM failure_logs f WHERE EXISTS (
+            SELECT 1 FROM job_runs j WHERE j.job_run_id IS NOT DISTINCT FROM f.job_run_id
+            AND j.status IS DISTINCT FROM 'FAILURE'))
+UNION ALL SELECT 'incident_log', 'second_same_day',
+       (SELECT count(*) FROM incident_log) - (SELECT count(*) FROM (
+            SELECT DISTINCT instance, pipeline, CAST(created_dt + INTERVAL 330 MINUTE AS DATE) FROM incident_log))
+UNION ALL SELECT 'alert_log', 'repeat_run_id',
+       (SELECT count(*) - count(DISTINCT coalesce(run_id, chr(0))) FROM alert_log)"""

@@ -188,3 +188,17 @@ def unresolved_failures(failures: DataFrame, matches: DataFrame, adf_jobs: DataF
         "platform", "instance", "job_id", "job_run_id", "failure_time", "data_product",
         minutes.cast("bigint").alias("minutes_open"),
     )
+
+
+# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00).
+OPEN_FAILURES_SQL = """
+WITH tracked AS (
+    SELECT 'ADF' AS platform, trim(data_factory) AS instance, trim(pipeline_name) AS job_id
+    FROM adf_jobs WHERE is_tracking = 'Y' AND job_type = 'ADF'
+    UNION ALL
+    SELECT 'Databricks', trim(workspace_id), trim(job_id) FROM databricks_jobs
+    WHERE is_tracking = 'Y' AND job_type = 'Databricks'
+)
+SELECT DISTINCT t.platform, t.instance, t.job_id, r.job_run_id, coalesce(r.end_time, r.start_time) AS failure_time
+FROM job_runs r JOIN tracked t ON t.instance = r.instance_name AND t.job_id = r.job_id
+WHERE r.status = 'FAILURE' AND r.as_of_date = DATE '2026-11-30' AND coalesce(r.end_time, r.start_time) IS NOT NULL"""

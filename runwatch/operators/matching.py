@@ -34,8 +34,9 @@ RUN_VALUE_COLUMNS = ["run_id", "status", "start_time", "end_time", "error_code",
 
 
 def _with_anchor(due: DataFrame, now: dt.datetime) -> DataFrame:
-    ms = schedule.slot_ms(F.col("schedule"))
-    return due.withColumn("anchor", schedule.anchor(ms, schedule.hm_form(F.col("schedule")), now))
+    with_ms = due.withColumn("_ms", schedule.slot_ms(F.col("schedule")))
+    hm = schedule.hm_form(F.col("schedule"), F.col("_ms"))
+    return with_ms.withColumn("anchor", schedule.anchor(F.col("_ms"), hm, now)).drop("_ms")
 
 
 def _run_values(latest: DataFrame) -> DataFrame:

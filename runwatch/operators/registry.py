@@ -53,7 +53,7 @@ def slot_tokens(registry: DataFrame) -> DataFrame:
         exploded.withColumn("position", (F.col("_pos") + 1).cast("int"))
         .withColumn("slot", F.trim(F.col("_token")))
         .withColumn("slot_ms", schedule.slot_ms(F.col("slot")))
-        .withColumn("hm_form", schedule.hm_form(F.col("slot")))
+        .withColumn("hm_form", schedule.hm_form(F.col("slot"), F.col("slot_ms")))
         .drop("_pos", "_token")
     )
 
@@ -250,3 +250,27 @@ WITH per_row AS (
 SELECT platform, instance, job_id, CAST(registrations AS BIGINT) AS registrations,
        CAST(exact_copies AS BIGINT) AS exact_copies, schedules, products, schedules > 1 OR products > 1 AS conflicting
 FROM per_job WHERE registrations >= 2"""
+
+REGISTRY_AUDIT_SQL = f"""
+WITH regs AS (
+    SELECT 'ADF' AS platform, data_factory AS instance, pipeline_name AS job_id, schedule, data_product, is_tracking,
+           job_type, estimated_duration, incident_creation, job_type = 'ADF' AS type_ok FROM adf_jobs
+    UNION ALL
+    SELECT 'Databricks', workspace_id, job_id, schedule, data_product, is_tracking, job_type, estimated_duration,
+           1, job_type = 'Databricks' FROM databricks_jobs
+), flagged AS (
+    SELECT platform, instance, job_id, issue FROM regs, LATERAL (
+        SELECT 'no_schedule' AS issue WHERE coalesce(schedule, '') = ''
+        UNION ALL SELECT 'bad_slot' WHERE is_tracking = 'Y' AND coalesce(type_ok, FALSE)
+            AND list_bool_or(list_transform(string_split(schedule, ','),
+                lambda t: {schedule.slot_ms_sql('trim(t)')} IS NULL))
+        UNION ALL SELECT 'unknown_product' WHERE data_product IS NULL
+            OR data_product NOT IN (SELECT data_product FROM data_products)
+        UNION ALL SELECT 'untrimmed_id' WHERE job_id <> trim(job_id)
+        UNION ALL SELECT 'odd_tracking' WHERE is_tracking IS NULL OR is_tracking NOT IN ('Y', 'N')
+        UNION ALL SELECT 'odd_type' WHERE NOT coalesce(type_ok, FALSE)
+        UNION ALL SELECT 'no_estimate' WHERE estimated_duration IS NULL
+        UNION ALL SELECT 'incident_flag_unset' WHERE incident_creation IS NULL
+    )
+)
+SELECT platform, instance, job_id, issue, count(*) AS rows FROM flagged GROUP BY ALL"""

@@ -233,3 +233,19 @@ FROM slots s LEFT JOIN products p USING (platform, instance, job_id)
 WHERE {schedule.slot_ms_sql('s.slot')} IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM job_runs r WHERE r.job_id = s.job_id AND r.instance_name = s.instance
                   AND r.schedule = s.slot AND r.as_of_date = DATE '2026-11-29')"""
+
+SLOT_IN_WINDOW_SQL = f"""
+WITH slots AS ({reg.SCHEDULE_SLOTS_SQL})
+SELECT DISTINCT platform, slot_ms,
+       (({_NOW_MS} - slot_ms) % 86400000 + 86400000) % 86400000
+           <= CASE platform WHEN 'ADF' THEN 180 ELSE 30 END * 60000 AS in_window
+FROM slots WHERE slot_ms IS NOT NULL"""
+
+SLOT_ANCHOR_SQL = f"""
+WITH slots AS ({reg.SCHEDULE_SLOTS_SQL})
+SELECT DISTINCT slot,
+       CASE WHEN hm_form THEN
+           CASE WHEN TIMESTAMP '2026-11-30 00:00:00' + to_milliseconds(slot_ms) <= TIMESTAMP '2026-11-30 19:55:00'
+                THEN TIMESTAMP '2026-11-30 00:00:00' + to_milliseconds(slot_ms)
+                ELSE TIMESTAMP '2026-11-29 00:00:00' + to_milliseconds(slot_ms) END END AS anchor
+FROM slots WHERE slot_ms IS NOT NULL"""

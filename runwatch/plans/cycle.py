@@ -27,10 +27,12 @@ log = logging.getLogger("runwatch.cycle")
 class Cycle:
     """Derived frames of one cycle at ``snap.now``."""
 
-    def __init__(self, snap: Snapshot, policy: Policy = DEFAULT_POLICY):
+    def __init__(self, snap: Snapshot, policy: Policy = DEFAULT_POLICY, observed: DataFrame | None = None):
         self.snap = snap
         self.now = snap.now
         self.policy = policy
+        # Observations already matched and written by this cycle, if any.
+        self._observed = observed
 
     # -- feeds as of now --------------------------------------------------
     @cached_property
@@ -80,6 +82,8 @@ class Cycle:
         return matching.refresh_active_runs(active, self.latest_databricks, "Databricks")
 
     def observed(self, platforms: tuple[str, ...] = ("ADF", "Databricks")) -> DataFrame:
+        if self._observed is not None:
+            return self._observed.filter(F.col("platform").isin(*platforms))
         parts = []
         if "ADF" in platforms:
             parts += [self.matched_adf, self.refreshed_adf]
@@ -155,24 +159,36 @@ class Cycle:
 
 
 def monitor_cycle(snap: Snapshot, platform: str, store: StateStore, outbox_root: str, batch_id: int,
-                  policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+                  policy: Policy = DEFAULT_POLICY, pending: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """One committed poll cycle of one platform.
 
-    Decisions use the state before the cycle; the new run table and failure
-    log are committed together as version ``batch_id``; incident requests and
-    alerts are appended to the outbox with replay-stable ids.  Returns the
-    committed (job_runs, failure_logs).
+    The cycle's matched observations are written first; the new run table,
+    the failure log (and for Databricks the alert log) are derived from that
+    written table and committed together as version ``batch_id``.  Incident
+    requests and alerts are then appended to the outbox with replay-stable
+    ids.  Decisions use the state before the cycle.  ``pending`` are
+    incident requests already in the outbox, which count as raised.
+    Returns the committed (job_runs, failure_logs).
     """
     started = time.monotonic()
-    cycle = Cycle(snap, policy)
-    observed = cycle.observed_adf if platform == "ADF" else cycle.observed_databricks
-    new_runs = state.upsert_runs(snap.job_runs, observed, snap.now)
-    new_failures = state.log_failures(snap.failure_logs, observed, snap.now)
-    messages = cycle.outbox.filter(F.col("platform") == platform)
-    tables = {"job_runs": new_runs, "failure_logs": new_failures}
+    planned = Cycle(snap, policy)
+    observed = planned.observed((platform,))
+
+    def derived(written: dict) -> Cycle:
+        return Cycle(snap.with_tables(incident_log=_with_pending(snap.incident_log, pending)), policy,
+                     observed=written["observed"])
+
+    tables = {
+        "observed": observed,
+        "job_runs": lambda w: state.upsert_runs(snap.job_runs, w["observed"], snap.now),
+        "failure_logs": lambda w: state.log_failures(snap.failure_logs, w["observed"], snap.now),
+    }
     if platform == "Databricks":
-        tables["alert_log"] = incidents.record_alerts(snap.alert_log, cycle.databricks_alerts, snap.now)
+        tables["alert_log"] = lambda w: incidents.record_alerts(
+            snap.alert_log, derived(w).databricks_alerts, snap.now)
+    tables["messages"] = lambda w: derived(w).outbox.filter(F.col("platform") == platform)
     manifest = store.commit(batch_id, tables)
+    messages = store.table("messages", batch_id)
     kinds = ["incident", "adf_alert"] if platform == "ADF" else ["databricks_alert"]
     for kind in kinds:
         append_new(snap.spark, f"{outbox_root}/{kind}", messages.filter(F.col("kind") == kind), "message_id", batch_id)
@@ -181,14 +197,25 @@ def monitor_cycle(snap: Snapshot, platform: str, store: StateStore, outbox_root:
     return store.table("job_runs", batch_id), store.table("failure_logs", batch_id)
 
 
+def _with_pending(incident_log: DataFrame, pending: DataFrame | None) -> DataFrame:
+    if pending is None:
+        return incident_log
+    return incident_log.select("instance", "pipeline", "incident", "created_dt").unionByName(pending.select(
+        F.col("instance"), F.col("job_id").alias("pipeline"), F.lit(None).cast("string").alias("incident"),
+        F.col("created_at").alias("created_dt"),
+    ))
+
+
 def recheck(snap: Snapshot, store: StateStore, batch_id: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The self-healing pass, committed as version ``batch_id``; returns the healed counts."""
     cycle = Cycle(snap, policy)
-    matches = cycle.retriggers
     store_tables = {
-        "job_runs": healing.heal_runs(snap.job_runs, matches, snap.now),
-        "failure_logs": healing.clear_failures(snap.failure_logs, matches),
-        "healed": healing.healed_counts(matches),
+        "matches": cycle.retriggers,
+        "job_runs": lambda w: healing.heal_runs(snap.job_runs, w["matches"], snap.now),
+        "failure_logs": lambda w: healing.clear_failures(snap.failure_logs, w["matches"]),
+        "healed": lambda w: healing.healed_counts(w["matches"]),
+        # Carried unchanged so the version holds the whole state.
+        "alert_log": snap.alert_log,
     }
     store.commit(batch_id, store_tables)
     counts = store.table("healed", batch_id)

@@ -20,6 +20,9 @@ from runwatch.plans.cycle import Cycle, monitor_cycle
 from runwatch.plans.cycle import recheck as plan_recheck
 from runwatch.sources.state_store import StateStore, append_new, fresh_folder
 from runwatch.sources.tables import Snapshot
+from runwatch.streaming import alerts as streaming_alerts
+from runwatch.streaming import feeds as streaming_feeds
+from runwatch.streaming import monitor as streaming_monitor
 
 log = logging.getLogger("runwatch.jobs")
 
@@ -515,10 +518,11 @@ def write_cycle_state(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     c = _cycle(spark, root, now)
     store = StateStore(spark, out or fresh_folder(spark, "write_cycle_state"))
     manifest = store.commit(batch_id, {
-        "job_runs": state.upsert_runs(c.snap.job_runs, c.observed_all, now),
-        "failure_logs": state.log_failures(c.snap.failure_logs, c.observed_all, now),
+        "observed": c.observed_all,
+        "job_runs": lambda w: state.upsert_runs(c.snap.job_runs, w["observed"], now),
+        "failure_logs": lambda w: state.log_failures(c.snap.failure_logs, w["observed"], now),
     })
-    return manifest.select("table_name", "rows")
+    return manifest.filter(F.col("table_name").isin("job_runs", "failure_logs")).select("table_name", "rows")
 
 
 def adf_monitor_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None,
@@ -548,3 +552,34 @@ def state_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return audits.state_integrity(snap.job_runs, snap.run_history, snap.failure_logs, snap.incident_log,
                                   snap.alert_log)
+
+
+# ---------------------------------------------------------------------------
+# Streams (run to completion over the landed files; see runwatch.streaming)
+# ---------------------------------------------------------------------------
+
+
+def feed_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streaming_feeds.feed_ingest_stream(spark, root, out)
+
+
+def current_run_state_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streaming_feeds.current_run_state_stream(spark, root, out)
+
+
+def dedupe_alerts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streaming_alerts.dedupe_alerts_stream(spark, root, out)
+
+
+def dedupe_incidents_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return streaming_alerts.dedupe_incidents_stream(spark, root, out)
+
+
+def monitor_stream(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
+                   end: dt.datetime = streaming_monitor.DEFAULT_END, out: str | None = None) -> DataFrame:
+    return streaming_monitor.monitor_stream(spark, root, start, end, out)
+
+
+def recheck_stream(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
+                   end: dt.datetime = streaming_monitor.DEFAULT_END, out: str | None = None) -> DataFrame:
+    return streaming_monitor.recheck_stream(spark, root, start, end, out)

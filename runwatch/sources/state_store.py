@@ -65,11 +65,14 @@ class StateStore:
     def is_committed(self, batch_id: int) -> bool:
         return self.manifest(batch_id) is not None
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> DataFrame:
+    def commit(self, batch_id: int, tables: dict) -> DataFrame:
         """Write ``tables`` as version ``batch_id`` and return its manifest.
 
-        A batch already committed is left as it is.  Each table is written
-        and then counted from the written files; the manifest goes last.
+        A batch already committed is left as it is.  Tables are written in
+        order; a value may be a function of the tables written before it
+        (read back from their files), so later tables never recompute the
+        plans of earlier ones.  Each table is counted from its written
+        files; the manifest goes last.
         """
         existing = self.manifest(batch_id)
         if existing is not None:
@@ -77,11 +80,12 @@ class StateStore:
         # A crashed attempt may have left partial table folders; every
         # attempt writes into its own folder so they are never mixed.
         attempt = f"{self.version_path(batch_id)}/attempt={uuid.uuid4().hex}"
-        rows = []
-        for name, df in tables.items():
+        rows, written_frames = [], {}
+        for name, value in tables.items():
+            df = value(written_frames) if callable(value) else value
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-            written = self.spark.read.parquet(f"{attempt}/{name}").count()
-            rows.append((batch_id, name, written, f"{attempt}/{name}"))
+            written_frames[name] = self.spark.read.parquet(f"{attempt}/{name}")
+            rows.append((batch_id, name, written_frames[name].count(), f"{attempt}/{name}"))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA + ", path string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
         return self.manifest(batch_id)

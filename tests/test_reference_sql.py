@@ -81,3 +81,20 @@ DASHBOARD_CASES = {
 def test_dashboard_matches_reference_sql(spark, sf001, name):
     fn, sql = DASHBOARD_CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+from runwatch.operators import audits, healing  # noqa: E402
+
+STATE_CASES = {
+    "registry_audit": (jobs.registry_audit, registry.REGISTRY_AUDIT_SQL),
+    "slot_in_window": (jobs.slot_in_window, worklist.SLOT_IN_WINDOW_SQL),
+    "slot_anchor": (jobs.slot_anchor, worklist.SLOT_ANCHOR_SQL),
+    "open_failures": (jobs.open_failures, healing.OPEN_FAILURES_SQL),
+    "state_integrity_report": (jobs.state_integrity_report, audits.STATE_INTEGRITY_REPORT_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STATE_CASES))
+def test_state_matches_reference_sql(spark, sf001, name):
+    fn, sql = STATE_CASES[name]
+    assert_same(fn(spark, sf001), sf001, sql)
