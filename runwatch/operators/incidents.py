@@ -240,3 +240,31 @@ def outbox_messages(tickets: DataFrame, adf_alert_rows: DataFrame, dbx_alert_row
         message_id(F.col("kind"), F.col("run_id")).alias("message_id"), "kind", "platform", "instance", "job_id",
         "run_id", local.alias("local_date"), "payload", ts_lit(now).alias("created_at"),
     )
+
+
+def record_incidents(incident_log: DataFrame, requests: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The incident log with the tickets the ticketing system confirmed.
+
+    A request counts as raised when its receipt has HTTP status 201 and a
+    ``result.number`` in its body; the log row carries that number and the
+    receipt time.  Tickets already logged are not added again, so replaying
+    receipts changes nothing.
+    """
+    confirmed = receipts.filter(F.col("http_status") == 201).select(
+        "message_id",
+        F.get_json_object(F.col("body"), "$.result.number").alias("incident"),
+        F.col("received_at").alias("created_dt"),
+    ).filter(F.col("incident").isNotNull())
+    rows = requests.select("message_id", "instance", F.col("job_id").alias("pipeline")).join(
+        confirmed, "message_id", "inner"
+    ).select("instance", "pipeline", "incident", "created_dt")
+    logged = incident_log.select(
+        F.col("instance").alias("_l_inst"), F.col("pipeline").alias("_l_pipe"), F.col("incident").alias("_l_inc")
+    )
+    fresh = rows.join(
+        logged,
+        rows["instance"].eqNullSafe(logged["_l_inst"]) & rows["pipeline"].eqNullSafe(logged["_l_pipe"])
+        & rows["incident"].eqNullSafe(logged["_l_inc"]),
+        "left_anti",
+    ).dropDuplicates(["instance", "pipeline", "incident"])
+    return incident_log.select("instance", "pipeline", "incident", "created_dt").unionByName(fresh)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from runwatch.config import DEFAULT_NOW, DEFAULT_POLICY, Policy
 from runwatch.functions import errors, params, statuses, times
 from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, registry, reports, state, worklist
+from runwatch.plans import publish
 from runwatch.plans.cycle import Cycle, monitor_cycle
 from runwatch.plans.cycle import recheck as plan_recheck
 from runwatch.sources.state_store import StateStore, append_new, fresh_folder
@@ -583,3 +584,53 @@ def monitor_stream(spark: SparkSession, root: str, start: dt.datetime = streamin
 def recheck_stream(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
                    end: dt.datetime = streaming_monitor.DEFAULT_END, out: str | None = None) -> DataFrame:
     return streaming_monitor.recheck_stream(spark, root, start, end, out)
+
+
+# ---------------------------------------------------------------------------
+# Publication of views and dashboard datasets
+# ---------------------------------------------------------------------------
+
+
+def publish_report_views(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Register the work lists and reports as views at one snapshot; rows per view."""
+    return publish.publish_report_views(Snapshot(spark, root, now))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """Write every dashboard dataset from one snapshot as a new version; rows per dataset."""
+    store = StateStore(spark, out or fresh_folder(spark, "dashboard_refresh"))
+    return publish.refresh_dashboard(Snapshot(spark, root, now), store, publish.refresh_version(now))
+
+
+# ---------------------------------------------------------------------------
+# Jobs over inputs that come from outside the monitoring tables
+# ---------------------------------------------------------------------------
+
+
+def record_incidents(spark: SparkSession, root: str, requests: DataFrame, receipts: DataFrame,
+                     out: str | None = None) -> DataFrame:
+    """Append the confirmed tickets of ``requests`` (by ``receipts``) to the incident log; written to ``out``."""
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    new_log = incidents.record_incidents(snap.incident_log, requests, receipts)
+    return _write(new_log, out or f"{fresh_folder(spark, 'record_incidents')}/incident_log")
+
+
+def register_jobs(spark: SparkSession, root: str, new_adf: DataFrame | None = None,
+                  new_databricks: DataFrame | None = None, new_products: DataFrame | None = None,
+                  out: str | None = None) -> DataFrame:
+    """Append new registrations with the registry defaults; writes the three tables.
+
+    Returns the new ``adf_jobs`` registry; the others are under ``out``.
+    """
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    store = StateStore(spark, out or fresh_folder(spark, "register_jobs"))
+    tables = {
+        "adf_jobs": snap.adf_jobs if new_adf is None
+        else registry.register_jobs(snap.adf_jobs, new_adf, registry.ADF_DEFAULTS),
+        "databricks_jobs": snap.databricks_jobs if new_databricks is None
+        else registry.register_jobs(snap.databricks_jobs, new_databricks, registry.DATABRICKS_DEFAULTS),
+        "data_products": snap.data_products if new_products is None
+        else registry.register_jobs(snap.data_products, new_products, {}),
+    }
+    store.commit(1, tables)
+    return store.table("adf_jobs", 1)
