@@ -81,22 +81,7 @@ def canonical_adf(raw: DataFrame) -> DataFrame:
 
 def normalize_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
     """Run-feed rows of raw ADF observations (one per input row)."""
-    df = raw.select(
-        F.lit("ADF").alias("platform"),
-        F.col("data_factory").alias("instance"),
-        F.col("pipeline_name").alias("job_id"),
-        "run_id",
-        F.col("status").alias("raw_status"),
-        statuses.adf_status(F.col("status")).alias("status"),
-        times.iso_time(F.col("run_start")).alias("start_time"),
-        times.iso_time(F.col("run_end")).alias("end_time"),
-        times.iso_time(F.col("last_updated")).alias("last_updated"),
-        "observed_at",
-        F.lit("").alias("error_code"),
-        errors.adf_error(F.col("status"), F.col("message")).alias("error_message"),
-        params.adf_parameters_json(F.col("parameters")).alias("parameters"),
-    )
-    return with_adf_run_urls(df, adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
+    return with_adf_run_urls(_adf_fields(raw), adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
 
 
 def ingest_adf(raw: DataFrame, adf_jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -114,20 +99,40 @@ def ingest_adf(raw: DataFrame, adf_jobs: DataFrame) -> tuple[DataFrame, DataFram
     return good, bad
 
 
+def _adf_fields(raw: DataFrame) -> DataFrame:
+    """Normalised ADF fields of every row, without the registry lookup."""
+    return raw.select(
+        F.lit("ADF").alias("platform"),
+        F.col("data_factory").alias("instance"),
+        F.col("pipeline_name").alias("job_id"),
+        "run_id",
+        F.col("status").alias("raw_status"),
+        statuses.adf_status(F.col("status")).alias("status"),
+        times.iso_time(F.col("run_start")).alias("start_time"),
+        times.iso_time(F.col("run_end")).alias("end_time"),
+        times.iso_time(F.col("last_updated")).alias("last_updated"),
+        "observed_at",
+        F.lit("").alias("error_code"),
+        errors.adf_error(F.col("status"), F.col("message")).alias("error_message"),
+        params.adf_parameters_json(F.col("parameters")).alias("parameters"),
+    )
+
+
 def latest_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
     """Newest observation of every ADF run, normalised.
 
     Rank: greatest parsed last_updated (NULL lowest), then observed_at, then
-    the raw status text.  A late-landed older state never wins.
+    the raw status text.  A late-landed older state never wins.  Rows are
+    normalised before the reduction, so only compact fields are shuffled
+    (failure texts survive only on failed observations).
     """
-    lu = times.iso_time(F.col("last_updated"))
-    picked = raw.groupBy("run_id").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in raw.columns if c != "run_id"]),
-            F.struct(lu.isNotNull(), lu, F.col("observed_at"), F.col("status")),
-        ).alias("r")
-    )
-    return normalize_adf(picked.select("run_id", "r.*"), adf_jobs)
+    rows = _adf_fields(raw)
+    lu = F.col("last_updated")
+    values = [c for c in rows.columns if c != "run_id"]
+    picked = rows.groupBy("run_id").agg(
+        F.max_by(F.struct(*values), F.struct(lu.isNotNull(), lu, F.col("observed_at"), F.col("raw_status"))).alias("r")
+    ).select("run_id", "r.*")
+    return with_adf_run_urls(picked, adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -181,15 +186,15 @@ def latest_databricks(raw: DataFrame) -> DataFrame:
 
     Ended observations (end_time > 0) rank above all others, then the latest
     landing; so a late-landed running state never replaces an ended one.
+    Documents are normalised before the reduction, so task arrays and state
+    objects are never shuffled.
     """
-    ranked = raw.filter(F.col("job_id").isNotNull())
-    picked = ranked.groupBy("run_id").agg(
-        F.max_by(
-            F.struct(*[F.col(c) for c in raw.columns if c != "run_id"]),
-            F.struct(F.coalesce(F.col("end_time") > 0, F.lit(False)), F.col("observed_at")),
-        ).alias("r")
+    rows = normalize_databricks(raw, keep_run_name=True)
+    values = [c for c in rows.columns if c != "run_id"]
+    picked = rows.groupBy("run_id").agg(
+        F.max_by(F.struct(*values), F.struct(F.col("end_time").isNotNull(), F.col("observed_at"))).alias("r")
     )
-    return normalize_databricks(picked.select("run_id", "r.*"), keep_run_name=True)
+    return picked.select("run_id", "r.*").select(*FEED_COLUMNS, "run_name")
 
 
 # ---------------------------------------------------------------------------

@@ -188,10 +188,7 @@ def monitor_cycle(snap: Snapshot, platform: str, store: StateStore, outbox_root:
             snap.alert_log, derived(w).databricks_alerts, snap.now)
     tables["messages"] = lambda w: derived(w).outbox.filter(F.col("platform") == platform)
     manifest = store.commit(batch_id, tables)
-    messages = store.table("messages", batch_id)
-    kinds = ["incident", "adf_alert"] if platform == "ADF" else ["databricks_alert"]
-    for kind in kinds:
-        append_new(snap.spark, f"{outbox_root}/{kind}", messages.filter(F.col("kind") == kind), "message_id", batch_id)
+    append_new(snap.spark, outbox_root, store.table("messages", batch_id), "message_id", batch_id)
     counts = {r["table_name"]: r["rows"] for r in manifest.collect()}
     log.info("%s cycle at %s: %s in %.1fs", platform, snap.now, counts, time.monotonic() - started)
     return store.table("job_runs", batch_id), store.table("failure_logs", batch_id)

@@ -11,12 +11,16 @@ replayed cycle idempotent.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger("runwatch.state")
+
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "batch_id bigint, table_name string, rows bigint"
 
@@ -52,6 +56,9 @@ class StateStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Table paths of versions already resolved; a committed version
+        # never changes, so its paths can be remembered.
+        self._paths: dict[int, dict[str, str]] = {}
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id:012d}"
@@ -80,15 +87,24 @@ class StateStore:
         # A crashed attempt may have left partial table folders; every
         # attempt writes into its own folder so they are never mixed.
         attempt = f"{self.version_path(batch_id)}/attempt={uuid.uuid4().hex}"
-        rows, written_frames = [], {}
+        written_frames: dict[str, DataFrame] = {}
         for name, value in tables.items():
+            started = time.monotonic()
             df = value(written_frames) if callable(value) else value
             df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
             written_frames[name] = self.spark.read.parquet(f"{attempt}/{name}")
-            rows.append((batch_id, name, written_frames[name].count(), f"{attempt}/{name}"))
+            log.info("version %d: %s written in %.2fs", batch_id, name, time.monotonic() - started)
+        # One job counts every written table.
+        counted = None
+        for name, df in written_frames.items():
+            part = df.select(F.lit(name).alias("table_name"))
+            counted = part if counted is None else counted.unionByName(part)
+        counts = {r[0]: r[1] for r in counted.groupBy("table_name").count().collect()}
+        rows = [(batch_id, name, counts.get(name, 0), f"{attempt}/{name}") for name in written_frames]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA + ", path string")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
-        return self.manifest(batch_id)
+        self._paths[batch_id] = {name: path for _, name, _, path in rows}
+        return self.spark.createDataFrame([r[:3] for r in rows], MANIFEST_SCHEMA)
 
     def latest_batch(self) -> int | None:
         pattern = f"{self.root}/v=*/{MANIFEST}"
@@ -101,13 +117,13 @@ class StateStore:
         batch_id = self.latest_batch() if batch_id is None else batch_id
         if batch_id is None:
             raise KeyError(f"no committed version under {self.root}")
-        path_row = (
-            self.spark.read.parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
-            .filter(F.col("table_name") == name).select("path").first()
-        )
-        if path_row is None:
+        if batch_id not in self._paths:
+            manifest = self.spark.read.parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
+            self._paths[batch_id] = {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
+        path = self._paths[batch_id].get(name)
+        if path is None:
             raise KeyError(f"table {name} is not in version {batch_id}")
-        return self.spark.read.parquet(path_row[0])
+        return self.spark.read.parquet(path)
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:

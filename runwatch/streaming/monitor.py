@@ -79,7 +79,8 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
             if _has(store, t, previous)
         }
         snap = base.with_tables(now=now, **state)
-        pending = read_batches(spark, f"{out}/outbox/incident")
+        outbox = read_batches(spark, f"{out}/outbox")
+        pending = None if outbox is None else outbox.filter(F.col("kind") == "incident")
         adf_version = k * 10 + STEP_ADF
         monitor_cycle(snap, "ADF", store, f"{out}/outbox", adf_version, policy, pending=pending)
         snap = snap.with_tables(**{t: store.table(t, adf_version) for t in ("job_runs", "failure_logs")})
