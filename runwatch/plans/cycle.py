@@ -158,21 +158,24 @@ class Cycle:
         return self.adf_retriggers.unionByName(self.databricks_retriggers)
 
 
-def monitor_cycle(snap: Snapshot, platform: str, store: StateStore, outbox_root: str, batch_id: int,
+def monitor_cycle(snap: Snapshot, platform: str | tuple[str, ...], store: StateStore, outbox_root: str, batch_id: int,
                   policy: Policy = DEFAULT_POLICY, pending: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """One committed poll cycle of one platform.
+    """One committed poll cycle of one platform, or of both at once.
 
     The cycle's matched observations are written first; the new run table,
-    the failure log (and for Databricks the alert log) are derived from that
+    the failure log (and with Databricks the alert log) are derived from that
     written table and committed together as version ``batch_id``.  Incident
     requests and alerts are then appended to the outbox with replay-stable
     ids.  Decisions use the state before the cycle.  ``pending`` are
-    incident requests already in the outbox, which count as raised.
+    incident requests already in the outbox, which count as raised.  The two
+    platforms touch disjoint runs, so committing both in one version gives
+    the same rows as an ADF cycle followed by a Databricks cycle.
     Returns the committed (job_runs, failure_logs).
     """
+    platforms = (platform,) if isinstance(platform, str) else tuple(platform)
     started = time.monotonic()
     planned = Cycle(snap, policy)
-    observed = planned.observed((platform,))
+    observed = planned.observed(platforms)
 
     def derived(written: dict) -> Cycle:
         return Cycle(snap.with_tables(incident_log=_with_pending(snap.incident_log, pending)), policy,
@@ -183,14 +186,14 @@ def monitor_cycle(snap: Snapshot, platform: str, store: StateStore, outbox_root:
         "job_runs": lambda w: state.upsert_runs(snap.job_runs, w["observed"], snap.now),
         "failure_logs": lambda w: state.log_failures(snap.failure_logs, w["observed"], snap.now),
     }
-    if platform == "Databricks":
+    if "Databricks" in platforms:
         tables["alert_log"] = lambda w: incidents.record_alerts(
             snap.alert_log, derived(w).databricks_alerts, snap.now)
-    tables["messages"] = lambda w: derived(w).outbox.filter(F.col("platform") == platform)
+    tables["messages"] = lambda w: derived(w).outbox.filter(F.col("platform").isin(*platforms))
     manifest = store.commit(batch_id, tables)
     append_new(snap.spark, outbox_root, store.table("messages", batch_id), "message_id", batch_id)
     counts = {r["table_name"]: r["rows"] for r in manifest.collect()}
-    log.info("%s cycle at %s: %s in %.1fs", platform, snap.now, counts, time.monotonic() - started)
+    log.info("%s cycle at %s: %s in %.1fs", "+".join(platforms), snap.now, counts, time.monotonic() - started)
     return store.table("job_runs", batch_id), store.table("failure_logs", batch_id)
 
 

@@ -140,3 +140,8 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_
         rows = rows.join(known, rows[key] == known["_known"], "left_anti")
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def read_batches_count(spark: SparkSession, path: str) -> int:
+    """Rows appended under ``path`` so far (0 when nothing was written)."""
+    return spark.read.parquet(path).count() if _exists(spark, path) else 0

@@ -32,7 +32,7 @@ DEFAULT_START = dt.datetime(2026, 11, 30, 19, 10, 0)
 DEFAULT_END = dt.datetime(2026, 11, 30, 19, 55, 0)
 POLL = dt.timedelta(minutes=5)
 RECHECK_EVERY = 3  # ticks: fifteen minutes
-STEP_ADF, STEP_DATABRICKS, STEP_RECHECK = 0, 1, 2
+STEP_CYCLES, STEP_RECHECK = 0, 2
 
 
 def ticks(start: dt.datetime, end: dt.datetime) -> list[tuple[int, dt.datetime]]:
@@ -81,14 +81,13 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
         snap = base.with_tables(now=now, **state)
         outbox = read_batches(spark, f"{out}/outbox")
         pending = None if outbox is None else outbox.filter(F.col("kind") == "incident")
-        adf_version = k * 10 + STEP_ADF
-        monitor_cycle(snap, "ADF", store, f"{out}/outbox", adf_version, policy, pending=pending)
-        snap = snap.with_tables(**{t: store.table(t, adf_version) for t in ("job_runs", "failure_logs")})
-        dbx_version = k * 10 + STEP_DATABRICKS
-        monitor_cycle(snap, "Databricks", store, f"{out}/outbox", dbx_version, policy)
-        previous = dbx_version
+        # The ADF and Databricks cycles of a tick touch disjoint runs, so they
+        # are committed as one version.
+        cycle_version = k * 10 + STEP_CYCLES
+        monitor_cycle(snap, ("ADF", "Databricks"), store, f"{out}/outbox", cycle_version, policy, pending=pending)
+        previous = cycle_version
         if with_recheck and k % RECHECK_EVERY == 0:
-            snap = snap.with_tables(**{t: store.table(t, dbx_version)
+            snap = snap.with_tables(**{t: store.table(t, cycle_version)
                                        for t in ("job_runs", "failure_logs", "alert_log")})
             recheck(snap, store, k * 10 + STEP_RECHECK, policy)
             previous = k * 10 + STEP_RECHECK
