@@ -14,9 +14,8 @@ computed without any per-pair join:
   runs.  With candidates numbered by descending start, failure ``i`` takes
   candidate ``i`` if that one starts at or after the failure.
 
-Windows are partitioned by job and ordered by time, so they stream through a
-sorted partition (spilling if needed) instead of pairing every failure with
-every run.
+No failure is ever paired with every run of its job, and no window spans
+more than one job-minute of candidate runs (see :func:`adf_retrigger_matches`).
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_POLICY, Policy
+from runwatch.functions import times
 from runwatch.operators import registry as reg
 from runwatch.sources.tables import date_lit, ts_lit
 
@@ -63,9 +63,23 @@ def _numbered_failures(failures: DataFrame) -> DataFrame:
     return failures.withColumn("i", F.row_number().over(w))
 
 
+def _minute(ts) -> object:
+    """Epoch minute of a timestamp: the bucket that bounds every window below."""
+    return F.floor(times.epoch_seconds(ts) / 60).cast("bigint")
+
+
 def adf_retrigger_matches(failures: DataFrame, latest_adf: DataFrame, job_runs: DataFrame,
                           now: dt.datetime) -> DataFrame:
-    """Earliest successful re-run per open ADF failure, one re-run per failure."""
+    """Earliest successful re-run per open ADF failure, one re-run per failure.
+
+    Candidate ranks are built from one-minute buckets: a window numbers the
+    candidates inside each (job, minute) bucket, and a per-job running sum
+    over the bucket counts (at most one row per minute of the window of
+    interest) offsets them.  The same merged timeline counts, for every
+    failure, the candidates that start strictly before it.  So no window
+    ever holds more than one job-minute of runs, even for a job that owns a
+    large share of the feed, and no failure is paired with candidates.
+    """
     failures = _numbered_failures(failures.filter(F.col("platform") == "ADF"))
     first_failure = failures.groupBy(*GROUP).agg(F.min("failure_time").alias("_first_ft"))
     known = job_runs.select(F.col("job_run_id").alias("_k_run"))
@@ -76,32 +90,44 @@ def adf_retrigger_matches(failures: DataFrame, latest_adf: DataFrame, job_runs:
         .join(first_failure, GROUP, "inner")
         .filter((start >= F.col("_first_ft")) & (lu >= F.col("_first_ft")))
         .join(known, F.col("run_id") == known["_k_run"], "left_anti")
-        .withColumn("j", F.row_number().over(Window.partitionBy(*GROUP).orderBy("start_time", "run_id")))
-    )
-    # p_i - 1 = candidates starting strictly before failure i's time.
-    timeline = failures.select(*GROUP, "i", F.col("failure_time").alias("t"), F.lit(0).alias("kind")).unionByName(
-        candidates.select(*GROUP, F.lit(None).cast("int").alias("i"), F.col("start_time").alias("t"),
-                          F.lit(1).alias("kind"))
-    )
-    running = Window.partitionBy(*GROUP).orderBy("t", "kind", "i").rowsBetween(Window.unboundedPreceding, 0)
-    p = timeline.withColumn("before", F.sum("kind").over(running)).filter(F.col("kind") == 0).select(
-        *GROUP, "i", (F.col("before") + 1).alias("p")
-    )
-    served = p.withColumn(
+        .select(*GROUP, "run_id", "start_time", "end_time", "run_url", "last_updated",
+                _minute(start).alias("bucket"))
+    )
+    # One timeline per (job, minute): candidates (kind 1) and failures (kind 0).
+    # A failure sorts before a candidate of the same instant (equality heals).
+    timeline = candidates.select(
+        *GROUP, "bucket", F.col("start_time").alias("t"), F.lit(1).alias("kind"), F.col("run_id").alias("key"),
+    ).unionByName(failures.select(
+        *GROUP, _minute(F.col("failure_time")).alias("bucket"), F.col("failure_time").alias("t"),
+        F.lit(0).alias("kind"), F.col("job_run_id").alias("key"),
+    ))
+    in_bucket = Window.partitionBy(*GROUP, "bucket").orderBy("t", "kind", "key").rowsBetween(
+        Window.unboundedPreceding, 0)
+    timeline = timeline.withColumn("seen", F.sum("kind").over(in_bucket))
+    # Candidates per bucket, offset by all earlier buckets of the job.
+    buckets = timeline.groupBy(*GROUP, "bucket").agg(F.sum("kind").alias("n"))
+    offsets = buckets.withColumn(
+        "before", F.sum("n").over(Window.partitionBy(*GROUP).orderBy("bucket").rowsBetween(
+            Window.unboundedPreceding, -1))
+    ).select(*GROUP, "bucket", F.coalesce(F.col("before"), F.lit(0)).alias("before"))
+    ranked = timeline.join(offsets, [*GROUP, "bucket"], "inner").withColumn("rank", F.col("before") + F.col("seen"))
+    # Candidate number j, and p = 1 + candidates starting strictly before the failure.
+    numbered = ranked.filter(F.col("kind") == 1).select(*GROUP, F.col("key").alias("run_id"), F.col("rank").alias("j"))
+    p = ranked.filter(F.col("kind") == 0).select(F.col("key").alias("job_run_id"), (F.col("rank") + 1).alias("p"))
+    served = failures.join(p, "job_run_id", "inner").withColumn(
         "a", F.col("i") + F.max(F.col("p") - F.col("i")).over(
             Window.partitionBy(*GROUP).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
         )
     )
-    assigned = failures.join(served, [*GROUP, "i"], "inner")
-    chosen = candidates.select(
+    chosen = candidates.join(numbered, [*GROUP, "run_id"], "inner").select(
         *GROUP, "j", F.col("run_id").alias("new_run_id"), F.col("start_time").alias("new_start_time"),
         F.col("end_time").alias("new_end_time"), F.col("run_url").alias("new_run_url"),
         F.col("last_updated").alias("_new_lu"),
     )
-    matched = assigned.join(chosen, (assigned["instance"] == chosen["instance"]) & (assigned["job_id"] == chosen["job_id"])
-                            & (assigned["a"] == chosen["j"]), "inner")
+    matched = served.join(chosen, (served["instance"] == chosen["instance"]) & (served["job_id"] == chosen["job_id"])
+                          & (served["a"] == chosen["j"]), "inner")
     return matched.filter(F.col("_new_lu") >= F.col("failure_time")).select(
-        F.lit("ADF").alias("platform"), assigned["instance"], assigned["job_id"],
+        F.lit("ADF").alias("platform"), served["instance"], served["job_id"],
         F.col("job_run_id").alias("failed_run_id"), "failure_time",
         "new_run_id", "new_start_time", "new_end_time", "new_run_url",
     )

@@ -138,3 +138,33 @@ def test_eleventh_newest_success_heals_nothing(spark):
                                     "start_time timestamp_ntz, end_time timestamp_ntz, last_updated timestamp_ntz, run_url string")
     runs = spark.createDataFrame([("100",)], "job_run_id string")
     assert healing.databricks_retrigger_matches(f, c, runs).count() == 0
+
+
+@pytest.mark.parametrize("seed", [3, 7, 11, 19])
+def test_random_cases_equal_sequential_model(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = dt.datetime(2026, 11, 30, 9, 0)
+    fail_rows, cand_rows, model_fails, model_cands = [], [], [], []
+    for job in range(6):
+        jid = f"p{job}"
+        for k in range(rng.randint(1, 6)):
+            ft = base + dt.timedelta(seconds=rng.randint(0, 600))
+            fail_rows.append(("ADF", "f", jid, f"F{job}-{k}", ft))
+            model_fails.append(dict(instance="f", job_id=jid, job_run_id=f"F{job}-{k}", failure_time=ft))
+        for k in range(rng.randint(0, 12)):
+            st = base + dt.timedelta(seconds=rng.choice([rng.randint(0, 900), 120, 300]))
+            status = rng.choice(["Succeeded", "Succeeded", "Failed"])
+            cand_rows.append(("f", jid, f"R{job}-{k:02d}", status, st, st, st + dt.timedelta(minutes=1), "u"))
+            model_cands.append(dict(instance="f", job_id=jid, run_id=f"R{job}-{k:02d}", raw_status=status,
+                                    start_time=st, last_updated=st + dt.timedelta(minutes=1)))
+    f = spark.createDataFrame(fail_rows, "platform string, instance string, job_id string, job_run_id string, "
+                                         "failure_time timestamp_ntz")
+    c = spark.createDataFrame(cand_rows, "instance string, job_id string, run_id string, raw_status string, "
+                                         "start_time timestamp_ntz, end_time timestamp_ntz, last_updated timestamp_ntz, "
+                                         "run_url string")
+    runs = spark.createDataFrame([(r[3],) for r in fail_rows], "job_run_id string")
+    got = {r.failed_run_id: r.new_run_id for r in healing.adf_retrigger_matches(f, c, runs, DEFAULT_NOW).collect()}
+    want = greedy_adf(model_fails, model_cands, {r[3] for r in fail_rows}, DEFAULT_NOW)
+    assert got == want and len(want) > 0
