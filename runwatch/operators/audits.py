@@ -94,3 +94,28 @@ UNION ALL SELECT 'incident_log', 'second_same_day',
             SELECT DISTINCT instance, pipeline, CAST(created_dt + INTERVAL 330 MINUTE AS DATE) FROM incident_log))
 UNION ALL SELECT 'alert_log', 'repeat_run_id',
        (SELECT count(*) - count(DISTINCT coalesce(run_id, chr(0))) FROM alert_log)"""
+
+
+def _as_of_now(sql: str, table: str) -> str:
+    return sql.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE observed_at <= TIMESTAMP '2026-11-30 19:55:00')")
+
+
+def _state_drift_sql() -> str:
+    from runwatch.operators import feeds
+
+    adf = _as_of_now(feeds.LATEST_ADF_OBSERVATION_SQL, "adf_runs")
+    dbx = _as_of_now(feeds.LATEST_DATABRICKS_OBSERVATION_SQL, "databricks_runs")
+    return f"""
+WITH adf AS ({adf}
+), dbx AS ({dbx}
+), observed AS (
+    SELECT 'ADF' AS platform, run_id, status, end_time FROM adf
+    UNION ALL SELECT 'Databricks', run_id, status, end_time FROM dbx
+), runs AS (SELECT DISTINCT ON (job_run_id) job_run_id, status, end_time FROM job_runs)
+SELECT o.platform, r.job_run_id, r.status AS stored_status, o.status AS observed_status,
+       r.end_time AS stored_end_time, o.end_time AS observed_end_time
+FROM runs r JOIN observed o ON o.run_id = r.job_run_id
+WHERE r.status IS DISTINCT FROM o.status OR r.end_time IS DISTINCT FROM o.end_time"""
+
+
+STATE_DRIFT_SQL = _state_drift_sql()

@@ -388,3 +388,28 @@ SELECT CAST(run_id AS VARCHAR) AS run_id, CAST(job_id AS VARCHAR) AS job_id, wor
                     'No failure message available') END AS error_message,
        run_page_url AS run_url, observed_at
 FROM outcomes"""
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH a AS (SELECT *, {_ISO('run_start')} AS s, {_ISO('last_updated')} AS lu FROM adf_runs),
+adf AS (
+    SELECT 'repeat' AS defect, (SELECT count(*) FROM adf_runs)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM adf_runs)) AS rows
+    UNION ALL SELECT 'bad_start', count(*) FILTER (WHERE run_start IS NOT NULL AND s IS NULL) FROM a
+    UNION ALL SELECT 'bad_last_updated', count(*) FILTER (WHERE lu IS NULL) FROM a
+    UNION ALL SELECT 'late', count(*) FILTER (WHERE observed_at > lu + INTERVAL 60 MINUTE) FROM a
+    UNION ALL SELECT 'null_parameters', count(*) FILTER (WHERE parameters IS NULL) FROM a
+), d AS (SELECT *, {_OBJ_SQL} AS obj FROM databricks_runs),
+dbx AS (
+    SELECT 'repeat' AS defect, (SELECT count(*) FROM databricks_runs)
+        - (SELECT count(*) FROM (SELECT DISTINCT * FROM databricks_runs)) AS rows
+    UNION ALL SELECT 'null_job_id', count(*) FILTER (WHERE job_id IS NULL) FROM d
+    UNION ALL SELECT 'no_state', count(*) FILTER (WHERE coalesce(obj.life_cycle_state, '') = '') FROM d
+    UNION ALL SELECT 'bad_start', count(*) FILTER (WHERE coalesce(start_time, 0) <= 0) FROM d
+    UNION ALL SELECT 'bad_parameters', count(*) FILTER (WHERE job_parameters IS NOT NULL
+        AND NOT coalesce(json_valid(job_parameters), FALSE)) FROM d
+)
+SELECT 'adf_runs' AS feed, defect, CAST(rows AS BIGINT) AS rows,
+       CAST(rows AS DOUBLE) / (SELECT count(*) FROM adf_runs) AS share FROM adf WHERE rows > 0
+UNION ALL
+SELECT 'databricks_runs', defect, CAST(rows AS BIGINT),
+       CAST(rows AS DOUBLE) / (SELECT count(*) FROM databricks_runs) FROM dbx WHERE rows > 0"""

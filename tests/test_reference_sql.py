@@ -55,6 +55,7 @@ FEED_CASES = {
     "task_error_summary": (jobs.task_error_summary, feeds.TASK_ERROR_SUMMARY_SQL),
     "databricks_error_message": (jobs.databricks_error_message, feeds.DATABRICKS_ERROR_MESSAGE_SQL),
     "latest_databricks_observation": (jobs.latest_databricks_observation, feeds.LATEST_DATABRICKS_OBSERVATION_SQL),
+    "feed_quality_report": (jobs.feed_quality_report, feeds.FEED_QUALITY_REPORT_SQL),
 }
 
 
@@ -91,6 +92,7 @@ STATE_CASES = {
     "slot_anchor": (jobs.slot_anchor, worklist.SLOT_ANCHOR_SQL),
     "open_failures": (jobs.open_failures, healing.OPEN_FAILURES_SQL),
     "state_integrity_report": (jobs.state_integrity_report, audits.STATE_INTEGRITY_REPORT_SQL),
+    "state_drift": (jobs.state_drift, audits.STATE_DRIFT_SQL),
 }
 
 
