@@ -413,3 +413,40 @@ SELECT 'adf_runs' AS feed, defect, CAST(rows AS BIGINT) AS rows,
 UNION ALL
 SELECT 'databricks_runs', defect, CAST(rows AS BIGINT),
        CAST(rows AS DOUBLE) / (SELECT count(*) FROM databricks_runs) FROM dbx WHERE rows > 0"""
+
+_MASKED_JSON_SQL = """CASE WHEN parameters IS NULL OR cardinality(parameters) = 0 THEN '{}' ELSE
+    CAST(to_json(map_from_entries(list_sort(list_transform(map_entries(parameters), lambda e: {'key': e.key,
+        'value': CASE WHEN regexp_matches(lower(e.key), 'password|secret|token|api_key|apikey|auth|credential')
+                      THEN '***MASKED***' ELSE e.value END})))) AS VARCHAR) END"""
+
+PARAMETERS_JSON_SQL = f"""
+SELECT run_id, {_MASKED_JSON_SQL} AS parameters
+FROM (SELECT DISTINCT ON (run_id, list_sort(map_entries(parameters))) run_id, parameters FROM adf_runs)"""
+
+def _adf_rows_sql(source: str, where: str = "TRUE") -> str:
+    """Normalised ADF rows of ``source`` (a relation with the adf_runs columns), in SQL."""
+    return f"""
+WITH rows AS ({source}),
+parts AS (
+    SELECT data_factory, trim(pipeline_name) AS pipeline, subscription_id, resource_group,
+           row_number() OVER (PARTITION BY data_factory, trim(pipeline_name)
+                              ORDER BY subscription_id ASC NULLS LAST, resource_group ASC NULLS LAST) AS rn
+    FROM adf_jobs
+)
+SELECT 'ADF' AS platform, r.data_factory AS instance, r.pipeline_name AS job_id, r.run_id, r.status AS raw_status,
+       CASE r.status WHEN 'Succeeded' THEN 'SUCCESS' WHEN 'Failed' THEN 'FAILURE'
+                     WHEN 'InProgress' THEN 'RUNNING' WHEN 'In progress' THEN 'RUNNING' ELSE upper(r.status) END AS status,
+       {_ISO('r.run_start')} AS start_time, {_ISO('r.run_end')} AS end_time, {_ISO('r.last_updated')} AS last_updated,
+       r.observed_at, '' AS error_code,
+       CASE WHEN r.status = 'Failed' THEN
+           CASE WHEN r.message IS NULL THEN 'Error message not provided by ADF.' WHEN r.message = '' THEN NULL
+                ELSE r.message END END AS error_message,
+       {_MASKED_JSON_SQL.replace('parameters', 'r.parameters')} AS parameters,
+       'https://adf.azure.com/monitoring/pipelineruns/' || r.run_id || '?factory=/subscriptions/' || p.subscription_id
+       || '/resourceGroups/' || p.resource_group || '/providers/Microsoft.DataFactory/factories/' || r.data_factory
+           AS run_url
+FROM rows r LEFT JOIN parts p ON p.data_factory = r.data_factory AND p.pipeline = r.pipeline_name AND p.rn = 1
+WHERE {where}"""
+
+
+INGEST_ADF_RUNS_SQL = _adf_rows_sql("SELECT DISTINCT * FROM adf_runs", f"{_ISO('r.last_updated')} IS NOT NULL")

@@ -116,3 +116,40 @@ def observed_runs(*parts: DataFrame) -> DataFrame:
         ).alias("r")
     )
     return picked.select("run_id", "r.*").select(*OBSERVED_COLUMNS, *EXTRA_COLUMNS)
+
+
+def _match_adf_slot_runs_sql() -> str:
+    """Reference SQL (DuckDB, clock 2026-11-30 19:55:00) for ADF slot matching."""
+    from runwatch.operators import feeds, worklist
+
+    now = "TIMESTAMP '2026-11-30 19:55:00'"
+    observed = feeds._adf_rows_sql(f"SELECT * FROM adf_runs WHERE observed_at <= {now}")
+    return f"""
+WITH obs AS ({observed}
+), latest AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id
+        ORDER BY last_updated DESC NULLS LAST, observed_at DESC, raw_status DESC) AS rn FROM obs) WHERE rn = 1
+), due AS (
+    SELECT DISTINCT data_factory AS instance, pipeline_name AS job_id, schedule FROM ({worklist.ADF_DUE_SLOTS_SQL})
+), anchored AS (
+    SELECT *, CASE WHEN len(string_split(schedule, ':')) = 2 THEN
+        CASE WHEN TIMESTAMP '2026-11-30 00:00:00' + to_milliseconds({schedule.slot_ms_sql('schedule')}) <= {now}
+             THEN TIMESTAMP '2026-11-30 00:00:00' + to_milliseconds({schedule.slot_ms_sql('schedule')})
+             ELSE TIMESTAMP '2026-11-29 00:00:00' + to_milliseconds({schedule.slot_ms_sql('schedule')}) END END AS anchor
+    FROM due
+), candidates AS (
+    SELECT a.instance, a.job_id, a.schedule, a.anchor, l.run_id, l.status, l.start_time, l.end_time, l.error_code,
+           l.error_message, l.parameters, l.run_url, l.last_updated
+    FROM anchored a JOIN latest l ON l.instance = a.instance AND l.job_id = a.job_id
+    WHERE l.last_updated BETWEEN {now} - INTERVAL 2 DAY AND {now}
+      AND (a.anchor IS NULL OR (l.start_time IS NOT NULL AND l.start_time >= a.anchor))
+), picked AS (
+    SELECT *, row_number() OVER (PARTITION BY instance, job_id, schedule ORDER BY last_updated DESC, run_id DESC) AS k
+    FROM candidates
+)
+SELECT 'ADF' AS platform, instance, job_id, schedule, anchor, run_id, status, start_time, end_time, error_code,
+       error_message, parameters, run_url
+FROM picked WHERE k = 1"""
+
+
+MATCH_ADF_SLOT_RUNS_SQL = _match_adf_slot_runs_sql()

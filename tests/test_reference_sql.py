@@ -38,7 +38,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-from runwatch.operators import feeds  # noqa: E402
+from runwatch.operators import feeds, matching  # noqa: E402
 
 FEED_CASES = {
     "adf_status_map": (jobs.adf_status_map, feeds.ADF_STATUS_MAP_SQL),
@@ -56,6 +56,9 @@ FEED_CASES = {
     "databricks_error_message": (jobs.databricks_error_message, feeds.DATABRICKS_ERROR_MESSAGE_SQL),
     "latest_databricks_observation": (jobs.latest_databricks_observation, feeds.LATEST_DATABRICKS_OBSERVATION_SQL),
     "feed_quality_report": (jobs.feed_quality_report, feeds.FEED_QUALITY_REPORT_SQL),
+    "parameters_json": (jobs.parameters_json, feeds.PARAMETERS_JSON_SQL),
+    "ingest_adf_runs": (jobs.ingest_adf_runs, feeds.INGEST_ADF_RUNS_SQL),
+    "match_adf_slot_runs": (jobs.match_adf_slot_runs, matching.MATCH_ADF_SLOT_RUNS_SQL),
 }
 
 
