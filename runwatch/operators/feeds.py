@@ -135,6 +135,22 @@ def latest_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
     return with_adf_run_urls(picked, adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
 
 
+def merge_latest_adf(previous: DataFrame, raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
+    """``latest_adf`` of (the rows behind ``previous``) plus ``raw``.
+
+    The newest observation is a maximum over a rank, so it can be maintained
+    incrementally: only the new rows are normalised, and the reduction runs
+    over one row per known run plus the new rows.
+    """
+    rows = previous.select(*[c for c in FEED_COLUMNS if c != "run_url"]).unionByName(_adf_fields(raw))
+    lu = F.col("last_updated")
+    values = [c for c in rows.columns if c != "run_id"]
+    picked = rows.groupBy("run_id").agg(
+        F.max_by(F.struct(*values), F.struct(lu.isNotNull(), lu, F.col("observed_at"), F.col("raw_status"))).alias("r")
+    ).select("run_id", "r.*")
+    return with_adf_run_urls(picked, adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Databricks
 # ---------------------------------------------------------------------------
@@ -197,6 +213,16 @@ def latest_databricks(raw: DataFrame) -> DataFrame:
     return picked.select("run_id", "r.*").select(*FEED_COLUMNS, "run_name")
 
 
+def merge_latest_databricks(previous: DataFrame, raw: DataFrame) -> DataFrame:
+    """``latest_databricks`` of (the rows behind ``previous``) plus ``raw``."""
+    rows = previous.select(*FEED_COLUMNS, "run_name").unionByName(normalize_databricks(raw, keep_run_name=True))
+    values = [c for c in rows.columns if c != "run_id"]
+    picked = rows.groupBy("run_id").agg(
+        F.max_by(F.struct(*values), F.struct(F.col("end_time").isNotNull(), F.col("observed_at"))).alias("r")
+    )
+    return picked.select("run_id", "r.*").select(*FEED_COLUMNS, "run_name")
+
+
 # ---------------------------------------------------------------------------
 # Feed quality
 # ---------------------------------------------------------------------------

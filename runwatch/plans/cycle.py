@@ -27,12 +27,16 @@ log = logging.getLogger("runwatch.cycle")
 class Cycle:
     """Derived frames of one cycle at ``snap.now``."""
 
-    def __init__(self, snap: Snapshot, policy: Policy = DEFAULT_POLICY, observed: DataFrame | None = None):
+    def __init__(self, snap: Snapshot, policy: Policy = DEFAULT_POLICY, observed: DataFrame | None = None,
+                 latest: dict[str, DataFrame] | None = None):
         self.snap = snap
         self.now = snap.now
         self.policy = policy
         # Observations already matched and written by this cycle, if any.
         self._observed = observed
+        # Newest observations maintained incrementally by the caller, if any.
+        if latest:
+            self.__dict__.update({f"latest_{k}": v for k, v in latest.items()})
 
     # -- feeds as of now --------------------------------------------------
     @cached_property
@@ -159,7 +163,8 @@ class Cycle:
 
 
 def monitor_cycle(snap: Snapshot, platform: str | tuple[str, ...], store: StateStore, outbox_root: str, batch_id: int,
-                  policy: Policy = DEFAULT_POLICY, pending: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+                  policy: Policy = DEFAULT_POLICY, pending: DataFrame | None = None,
+                  latest: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """One committed poll cycle of one platform, or of both at once.
 
     The cycle's matched observations are written first; the new run table,
@@ -174,18 +179,22 @@ def monitor_cycle(snap: Snapshot, platform: str | tuple[str, ...], store: StateS
     """
     platforms = (platform,) if isinstance(platform, str) else tuple(platform)
     started = time.monotonic()
-    planned = Cycle(snap, policy)
-    observed = planned.observed(platforms)
+    latest = latest or {}
+    tables: dict = {f"latest_{k}": v for k, v in latest.items()}
+
+    def planned(written: dict) -> DataFrame:
+        known = {k: written[f"latest_{k}"] for k in latest}
+        return Cycle(snap, policy, latest=known).observed(platforms)
 
     def derived(written: dict) -> Cycle:
         return Cycle(snap.with_tables(incident_log=_with_pending(snap.incident_log, pending)), policy,
                      observed=written["observed"])
 
-    tables = {
-        "observed": observed,
+    tables.update({
+        "observed": planned,
         "job_runs": lambda w: state.upsert_runs(snap.job_runs, w["observed"], snap.now),
         "failure_logs": lambda w: state.log_failures(snap.failure_logs, w["observed"], snap.now),
-    }
+    })
     if "Databricks" in platforms:
         tables["alert_log"] = lambda w: incidents.record_alerts(
             snap.alert_log, derived(w).databricks_alerts, snap.now)
@@ -206,9 +215,14 @@ def _with_pending(incident_log: DataFrame, pending: DataFrame | None) -> DataFra
     ))
 
 
-def recheck(snap: Snapshot, store: StateStore, batch_id: int, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The self-healing pass, committed as version ``batch_id``; returns the healed counts."""
-    cycle = Cycle(snap, policy)
+def recheck(snap: Snapshot, store: StateStore, batch_id: int, policy: Policy = DEFAULT_POLICY,
+            latest: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The self-healing pass, committed as version ``batch_id``; returns the healed counts.
+
+    ``latest`` optionally gives the newest observations (``adf`` /
+    ``databricks``) already maintained by the caller.
+    """
+    cycle = Cycle(snap, policy, latest=latest)
     store_tables = {
         "matches": cycle.retriggers,
         "job_runs": lambda w: healing.heal_runs(snap.job_runs, w["matches"], snap.now),
@@ -221,12 +235,3 @@ def recheck(snap: Snapshot, store: StateStore, batch_id: int, policy: Policy = D
     counts = store.table("healed", batch_id)
     log.info("recheck at %s: %s", snap.now, counts.collect())
     return counts
-
-
-def at(snap: Snapshot, now: dt.datetime, store: StateStore | None = None, batch_id: int | None = None,
-       tables: tuple[str, ...] = ("job_runs", "failure_logs")) -> Snapshot:
-    """The snapshot moved to ``now``, with state tables from a committed version."""
-    overrides = {}
-    if store is not None and batch_id is not None:
-        overrides = {t: store.table(t, batch_id) for t in tables}
-    return snap.with_tables(now=now, **overrides)

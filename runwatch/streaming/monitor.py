@@ -6,7 +6,10 @@ observations up to their ``now`` and the state the previous tick committed.
 A tick's state version id is derived from ``k``, so a replayed or resumed
 run recomputes nothing that was committed and never commits a tick twice.
 A tick with no new observations still runs, since slots open and runs age
-with the clock.  The self-healing pass runs every third tick (15 minutes),
+with the clock.  The newest observation per run is maintained from tick to
+tick: a tick reduces only the rows landed since the previous tick's clock
+together with the previous tick's newest-observation tables, which are
+committed with the tick's version.  The self-healing pass runs every third tick (15 minutes),
 after that tick's cycles, as the single writer of the same state.
 """
 
@@ -20,9 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_POLICY, Policy
+from runwatch.operators import feeds
 from runwatch.plans.cycle import monitor_cycle, recheck
 from runwatch.sources.state_store import StateStore, fresh_folder
-from runwatch.sources.tables import SCHEMAS, Snapshot, column_names
+from runwatch.sources.tables import SCHEMAS, Snapshot, column_names, ts_lit
 from runwatch.streaming.feeds import _run, _start
 from runwatch.streaming.sources import feed_stream, read_batches, write_batch
 
@@ -71,9 +75,26 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
     })
     limit = min(end, clock()) if clock else end
     previous: int | None = None
+    latest_version: int | None = None
+    last_now: dt.datetime | None = None
     for k, now in ticks(start, end):
         if now > limit:
             break
+        landed_adf = base.table("adf_runs").filter(_landed_between(last_now, now))
+        landed_dbx = base.table("databricks_runs").filter(_landed_between(last_now, now))
+        if latest_version is None:
+            latest = {
+                "adf": lambda w, rows=landed_adf: feeds.latest_adf(rows, base.adf_jobs),
+                "databricks": lambda w, rows=landed_dbx: feeds.latest_databricks(rows),
+            }
+        else:
+            prev_adf = store.table("latest_adf", latest_version)
+            prev_dbx = store.table("latest_databricks", latest_version)
+            latest = {
+                "adf": lambda w, p=prev_adf, rows=landed_adf: feeds.merge_latest_adf(p, rows, base.adf_jobs),
+                "databricks": lambda w, p=prev_dbx, rows=landed_dbx: feeds.merge_latest_databricks(p, rows),
+            }
+        last_now = now
         state = {} if previous is None else {
             t: store.table(t, previous) for t in ("job_runs", "failure_logs", "alert_log")
             if _has(store, t, previous)
@@ -84,17 +105,26 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
         # The ADF and Databricks cycles of a tick touch disjoint runs, so they
         # are committed as one version.
         cycle_version = k * 10 + STEP_CYCLES
-        monitor_cycle(snap, ("ADF", "Databricks"), store, f"{out}/outbox", cycle_version, policy, pending=pending)
-        previous = cycle_version
+        monitor_cycle(snap, ("ADF", "Databricks"), store, f"{out}/outbox", cycle_version, policy, pending=pending,
+                      latest=latest)
+        previous = latest_version = cycle_version
         if with_recheck and k % RECHECK_EVERY == 0:
             snap = snap.with_tables(**{t: store.table(t, cycle_version)
                                        for t in ("job_runs", "failure_logs", "alert_log")})
-            recheck(snap, store, k * 10 + STEP_RECHECK, policy)
+            recheck(snap, store, k * 10 + STEP_RECHECK, policy, latest={
+                "adf": store.table("latest_adf", cycle_version),
+                "databricks": store.table("latest_databricks", cycle_version)})
             previous = k * 10 + STEP_RECHECK
         log.info("tick %d at %s committed as version %d", k, now, previous)
     return previous
 
 
+def _landed_between(after: dt.datetime | None, until: dt.datetime):
+    """Rows landed in (after, until]: each tick merges only what landed since the last."""
+    cond = F.col("observed_at") <= ts_lit(until)
+    return cond if after is None else cond & (F.col("observed_at") > ts_lit(after))
+
+
 def _has(store: StateStore, table: str, version: int) -> bool:
     try:
         store.table(table, version)

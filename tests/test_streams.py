@@ -84,8 +84,16 @@ def test_incident_stream_raises_one_request_per_pipeline_day(spark, landing):
 def test_monitor_stream_resumes_to_the_same_state(spark):
     root = data_dir("sf0.001")
     start, end = dt.datetime(2026, 11, 30, 19, 40), dt.datetime(2026, 11, 30, 19, 50)
-    whole = monitor.monitor_stream(spark, root, start, end)
+    whole_out = fresh_folder(spark, "whole")
+    whole = monitor.monitor_stream(spark, root, start, end, out=whole_out)
     out = fresh_folder(spark, "resume")
     monitor.monitor_stream(spark, root, start, dt.datetime(2026, 11, 30, 19, 45), out=out)
     resumed = monitor.monitor_stream(spark, root, start, end, out=out)
     _same(whole.drop("created_datetime", "modified_datetime"), resumed.drop("created_datetime", "modified_datetime"))
+    # The newest observations kept from tick to tick equal a full reduction.
+    from runwatch.sources.state_store import StateStore
+
+    store = StateStore(spark, f"{whole_out}/state")
+    snap = Snapshot(spark, root, end)
+    _same(store.table("latest_adf", 20), feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs))
+    _same(store.table("latest_databricks", 20), feeds.latest_databricks(snap.feed("databricks_runs")))
