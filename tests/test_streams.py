@@ -97,3 +97,24 @@ def test_monitor_stream_resumes_to_the_same_state(spark):
     snap = Snapshot(spark, root, end)
     _same(store.table("latest_adf", 20), feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs))
     _same(store.table("latest_databricks", 20), feeds.latest_databricks(snap.feed("databricks_runs")))
+
+
+def test_monitor_stream_equals_separate_platform_cycles(spark):
+    from runwatch.plans.cycle import monitor_cycle
+    from runwatch.sources.state_store import StateStore
+
+    root = data_dir("sf0.01")
+    start, end = dt.datetime(2026, 11, 30, 19, 45), dt.datetime(2026, 11, 30, 19, 55)
+    streamed = monitor.monitor_stream(spark, root, start, end)
+    store = StateStore(spark, fresh_folder(spark, "separate"))
+    snap = Snapshot(spark, root, start)
+    version = 0
+    for k in (1, 2):
+        snap = snap.with_tables(now=start + dt.timedelta(minutes=5 * k))
+        for platform in ("ADF", "Databricks"):
+            version += 1
+            runs, failures = monitor_cycle(snap, platform, store, fresh_folder(spark, "outbox"), version)
+            snap = snap.with_tables(job_runs=runs, failure_logs=failures,
+                                    alert_log=store.table("alert_log", version) if platform == "Databricks"
+                                    else snap.alert_log)
+    _same(streamed, snap.job_runs)
