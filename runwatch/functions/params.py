@@ -7,7 +7,7 @@ VARIANT and flattened with array and map functions, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MASK = "***MASKED***"
@@ -55,62 +55,71 @@ def _variant_text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def parameter_entries(text: Column) -> Column:
-    """Flatten raw ``job_parameters`` JSON to (key, value) entries, unmasked.
+def _item_entry(item: Column, i: Column) -> Column:
+    fields = F.try_variant_get(item, "$", "map<string,variant>")
+    named = F.coalesce(
+        *[F.nullif(F.try_variant_get(item, f"$.{name}", "string"), F.lit("")) for name in NAME_FIELDS],
+        F.concat(F.lit("param_"), i.cast("string")),
+    )
+    only_field = F.when(F.size(fields) == 1, _variant_text(F.map_values(fields)[0]))
+    value = F.coalesce(
+        F.try_variant_get(item, "$.value", "string"),
+        F.try_variant_get(item, "$.default", "string"),
+        only_field,
+    )
+    return F.when(
+        fields.isNotNull(), F.struct(named.alias("key"), value.alias("value"))
+    ).otherwise(
+        F.struct(F.concat(F.lit("param_"), i.cast("string")).alias("key"), _variant_text(item).alias("value"))
+    )
+
+
+_ENTRY_TYPE = "array<struct<key:string,value:string>>"
+
+
+def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: raw ``job_parameters`` JSON of column ``text`` flattened to
+    (key, value) entries, unmasked.
 
     Object: its members.  Scalar: key 'value'.  Array item i: an object gives
     key = first non-empty of name / key / parameter_key / parameterKey, else
     'param_<i>', and value = value, else default, else the only field; any
     other item gives 'param_<i>'.  A repeated key keeps its last value.
     NULL, JSON null, [], {} and broken text give an empty list.
-    """
-    doc = F.try_parse_json(text)
-    as_object = F.try_variant_get(doc, "$", "map<string,variant>")
-    as_array = F.try_variant_get(doc, "$", "array<variant>")
-    kind = F.schema_of_variant(doc)
 
-    object_entries = F.transform(
-        F.map_entries(as_object),
-        lambda e: F.struct(e["key"].alias("key"), _variant_text(e["value"]).alias("value")),
+    The document is parsed once per row: each step is its own projection,
+    so Spark keeps the parsed value instead of re-parsing it for every use.
+    """
+    staged = (
+        df.withColumn("_pdoc", F.try_parse_json(F.col(text)))
+        .withColumn("_pobj", F.try_variant_get(F.col("_pdoc"), "$", "map<string,variant>"))
+        .withColumn("_parr", F.try_variant_get(F.col("_pdoc"), "$", "array<variant>"))
+        .withColumn("_pitems", F.transform(F.col("_parr"), _item_entry))
     )
-
-    def item_entry(item: Column, i: Column) -> Column:
-        fields = F.try_variant_get(item, "$", "map<string,variant>")
-        named = F.coalesce(
-            *[F.nullif(F.try_variant_get(item, f"$.{name}", "string"), F.lit("")) for name in NAME_FIELDS],
-            F.concat(F.lit("param_"), i.cast("string")),
-        )
-        only_field = F.when(F.size(fields) == 1, _variant_text(F.map_values(fields)[0]))
-        value = F.coalesce(
-            F.try_variant_get(item, "$.value", "string"),
-            F.try_variant_get(item, "$.default", "string"),
-            only_field,
-        )
-        return F.when(
-            fields.isNotNull(), F.struct(named.alias("key"), value.alias("value"))
-        ).otherwise(
-            F.struct(F.concat(F.lit("param_"), i.cast("string")).alias("key"), _variant_text(item).alias("value"))
-        )
-
-    array_entries = F.transform(as_array, item_entry)
+    items = F.col("_pitems")
     last_wins = F.filter(
-        array_entries,
+        items,
         lambda e, j: ~F.exists(
-            F.slice(array_entries, j + 2, F.greatest(F.size(array_entries) - j - 1, F.lit(0))),
+            F.slice(items, j + 2, F.greatest(F.size(items) - j - 1, F.lit(0))),
             lambda later: later["key"] == e["key"],
         ),
     )
+    object_entries = F.transform(
+        F.map_entries(F.col("_pobj")),
+        lambda e: F.struct(e["key"].alias("key"), _variant_text(e["value"]).alias("value")),
+    )
+    doc = F.col("_pdoc")
     scalar = F.array(F.struct(F.lit("value").alias("key"), _variant_text(doc).alias("value")))
-    empty = F.array().cast("array<struct<key:string,value:string>>")
-    return (
-        F.when(doc.isNull() | F.is_variant_null(doc), empty)
-        .when(as_object.isNotNull(), object_entries)
-        .when(as_array.isNotNull(), last_wins)
-        .when(kind.isNotNull(), scalar)
-        .otherwise(empty)
+    entries = (
+        F.when(doc.isNull() | F.is_variant_null(doc), F.array().cast(_ENTRY_TYPE))
+        .when(F.col("_pobj").isNotNull(), object_entries)
+        .when(F.col("_parr").isNotNull(), last_wins)
+        .otherwise(scalar)
     )
+    return staged.withColumn(out, entries.cast(_ENTRY_TYPE)).drop("_pdoc", "_pobj", "_parr", "_pitems")
 
 
-def databricks_parameters_json(text: Column) -> Column:
-    """Masked parameters as compact JSON with sorted keys; '' when there are none."""
-    return masked_json(parameter_entries(text), "")
+def with_databricks_parameters_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: masked parameters as compact JSON with sorted keys, '' when none."""
+    entries = with_parameter_entries(df, text, "_pentries")
+    return entries.withColumn(out, masked_json(F.col("_pentries"), "")).drop("_pentries")

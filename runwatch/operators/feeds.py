@@ -160,10 +160,10 @@ def with_databricks_state(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_obj", obj).withColumn("_outcome", statuses.databricks_outcome(F.col("_obj")))
 
 
-def normalize_databricks(raw: DataFrame, keep_run_name: bool = False) -> DataFrame:
-    """Run-feed rows of raw Databricks observations with a job id."""
+def _databricks_fields(raw: DataFrame) -> DataFrame:
+    """Normalised Databricks fields of rows with a job id, parameters still raw text."""
     df = with_databricks_state(raw.filter(F.col("job_id").isNotNull()))
-    cols = [
+    return df.select(
         F.lit("Databricks").alias("platform"),
         F.col("workspace_id").alias("instance"),
         F.col("job_id").cast("string").alias("job_id"),
@@ -176,12 +176,20 @@ def normalize_databricks(raw: DataFrame, keep_run_name: bool = False) -> DataFra
         "observed_at",
         errors.databricks_error_code(F.col("_obj"), F.col("_outcome")).alias("error_code"),
         errors.databricks_error(F.col("_obj"), F.col("tasks")).alias("error_message"),
-        params.databricks_parameters_json(F.col("job_parameters")).alias("parameters"),
+        "job_parameters",
         F.col("run_page_url").alias("run_url"),
-    ]
-    if keep_run_name:
-        cols.append(F.col("run_name"))
-    return df.select(*cols)
+        "run_name",
+    )
+
+
+def _finish_databricks(df: DataFrame, keep_run_name: bool) -> DataFrame:
+    out = params.with_databricks_parameters_json(df, "job_parameters", "parameters")
+    return out.select(*FEED_COLUMNS, *(["run_name"] if keep_run_name else []))
+
+
+def normalize_databricks(raw: DataFrame, keep_run_name: bool = False) -> DataFrame:
+    """Run-feed rows of raw Databricks observations with a job id."""
+    return _finish_databricks(_databricks_fields(raw), keep_run_name)
 
 
 def ingest_databricks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -202,20 +210,22 @@ def latest_databricks(raw: DataFrame) -> DataFrame:
 
     Ended observations (end_time > 0) rank above all others, then the latest
     landing; so a late-landed running state never replaces an ended one.
-    Documents are normalised before the reduction, so task arrays and state
-    objects are never shuffled.
+    Documents are reduced to compact fields before the shuffle (task arrays
+    and state objects never move); parameter JSON is parsed for the winning
+    observation only.
     """
-    rows = normalize_databricks(raw, keep_run_name=True)
+    rows = _databricks_fields(raw)
     values = [c for c in rows.columns if c != "run_id"]
     picked = rows.groupBy("run_id").agg(
         F.max_by(F.struct(*values), F.struct(F.col("end_time").isNotNull(), F.col("observed_at"))).alias("r")
     )
-    return picked.select("run_id", "r.*").select(*FEED_COLUMNS, "run_name")
+    return _finish_databricks(picked.select("run_id", "r.*"), keep_run_name=True)
 
 
 def merge_latest_databricks(previous: DataFrame, raw: DataFrame) -> DataFrame:
     """``latest_databricks`` of (the rows behind ``previous``) plus ``raw``."""
-    rows = previous.select(*FEED_COLUMNS, "run_name").unionByName(normalize_databricks(raw, keep_run_name=True))
+    new = normalize_databricks(raw, keep_run_name=True)
+    rows = previous.select(*FEED_COLUMNS, "run_name").unionByName(new)
     values = [c for c in rows.columns if c != "run_id"]
     picked = rows.groupBy("run_id").agg(
         F.max_by(F.struct(*values), F.struct(F.col("end_time").isNotNull(), F.col("observed_at"))).alias("r")

@@ -156,7 +156,8 @@ def run_error_code(spark: SparkSession, root: str) -> DataFrame:
 def normalize_parameters(spark: SparkSession, root: str) -> DataFrame:
     runs = Snapshot(spark, root, DEFAULT_NOW).databricks_runs
     texts = runs.select("job_parameters").filter(F.col("job_parameters").isNotNull()).distinct()
-    entries = texts.select("job_parameters", F.explode(params.parameter_entries(F.col("job_parameters"))).alias("e"))
+    entries = params.with_parameter_entries(texts, "job_parameters", "entries").select(
+        "job_parameters", F.explode("entries").alias("e"))
     return entries.select(
         "job_parameters",
         F.col("e.key").alias("param_key"),

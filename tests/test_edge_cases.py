@@ -76,7 +76,7 @@ def test_minute_boundaries_and_long_running(spark):
 
 
 def _entries(spark, text):
-    row = spark.createDataFrame([(text,)], "t string").select(params.parameter_entries(F.col("t")).alias("e")).first()
+    row = params.with_parameter_entries(spark.createDataFrame([(text,)], "t string"), "t", "e").first()
     return {e["key"]: e["value"] for e in row["e"]}
 
 
