@@ -24,19 +24,27 @@ EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 def iso_time(text: Column) -> Column:
     """ISO-8601 text to a UTC timestamp cut to milliseconds; NULL when unparsable.
 
-    The text is validated once against ``ISO_PATTERN``; the date and time
-    then sit at fixed positions.  The fraction is cut to three digits before
-    the cast, so the result is truncated, never rounded.  Impossible dates
-    (31 November, hour 25) fail the cast and give NULL.
+    The text is validated once against ``ISO_PATTERN``; after that every part
+    sits at a fixed position from the start (date, time, fraction) or the end
+    (zone), so no further pattern matching is needed.  The fraction is cut to
+    three digits before the cast, so the result is truncated, never rounded.
+    Impossible dates (31 November, hour 25) fail the cast and give NULL.
     """
-    fraction = F.rpad(F.substring(F.regexp_extract(text, r"^.{19}\.(\d+)", 1), 1, 3), 3, "0")
-    local_text = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), fraction)
+    n = F.length(text)
+    ends_z = F.substring(text, -1, 1) == "Z"
+    sign = F.substring(text, -6, 1)
+    has_offset = sign.isin("+", "-") & (n >= 25)
+    zone_len = F.when(ends_z, F.lit(1)).when(has_offset, F.lit(6)).otherwise(F.lit(0))
+    fraction_len = F.least(F.lit(3), n - zone_len - F.lit(20))
+    fraction = F.when(F.substring(text, 20, 1) == ".", text.substr(F.lit(21), fraction_len)).otherwise(F.lit(""))
+    local_text = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."),
+                          F.rpad(fraction, 3, "0"))
     local = local_text.try_cast("timestamp_ntz")
-    zone = F.regexp_extract(text, r"([+-]\d{2}:\d{2})$", 1)
-    offset_minutes = F.when(zone == "", F.lit(0)).otherwise(
-        F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    )
+    offset_minutes = F.when(
+        has_offset,
+        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
+        * (F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")),
+    ).otherwise(F.lit(0))
     parsed = F.timestamp_add("MINUTE", -offset_minutes, local)
     return F.when(text.rlike(ISO_PATTERN), parsed).cast("timestamp_ntz")
 
