@@ -30,8 +30,6 @@ from runwatch.functions import times
 from runwatch.operators import registry as reg
 from runwatch.sources.tables import date_lit, ts_lit
 
-MATCH_COLUMNS = ["platform", "instance", "job_id", "failed_run_id", "failure_time", "new_run_id", "new_start_time",
-                 "new_end_time", "new_run_url"]
 GROUP = ["instance", "job_id"]
 
 

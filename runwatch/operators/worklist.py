@@ -20,11 +20,6 @@ from runwatch.functions import schedule, statuses, times
 from runwatch.operators import registry as reg
 from runwatch.sources.tables import date_lit
 
-ADF_COLUMNS = [
-    "subscription_id", "tenant_id", "resource_group", "data_factory", "pipeline_name",
-    "data_product", "status", "run_id", "schedule",
-]
-DATABRICKS_COLUMNS = ["job_id", "workspace_id", "data_product", "status", "run_id", "schedule"]
 
 
 def slot_in_window(slots: DataFrame, now: dt.datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:

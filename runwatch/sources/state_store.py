@@ -41,7 +41,7 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/runwatch/{job}/{uuid.uuid4().hex}"
 
 
-def _exists(spark: SparkSession, path: str, schema: str | None = None) -> bool:
+def path_exists(spark: SparkSession, path: str, schema: str | None = None) -> bool:
     try:
         reader = spark.read.schema(schema) if schema else spark.read
         reader.parquet(path).limit(0).collect()
@@ -65,7 +65,7 @@ class StateStore:
 
     def manifest(self, batch_id: int) -> DataFrame | None:
         path = f"{self.version_path(batch_id)}/{MANIFEST}"
-        if not _exists(self.spark, path, MANIFEST_SCHEMA):
+        if not path_exists(self.spark, path, MANIFEST_SCHEMA):
             return None
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
@@ -108,7 +108,7 @@ class StateStore:
 
     def latest_batch(self) -> int | None:
         pattern = f"{self.root}/v=*/{MANIFEST}"
-        if not _exists(self.spark, pattern, MANIFEST_SCHEMA):
+        if not path_exists(self.spark, pattern, MANIFEST_SCHEMA):
             return None
         row = self.spark.read.schema(MANIFEST_SCHEMA).parquet(pattern).agg(F.max("batch_id")).first()
         return None if row is None else row[0]
@@ -133,9 +133,9 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_
     is not written again, so a replay appends nothing.
     """
     target = f"{path.rstrip('/')}/batch={batch_id:012d}"
-    if _exists(spark, target):
+    if path_exists(spark, target):
         return spark.read.parquet(target)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         known = spark.read.parquet(path).select(F.col(key).alias("_known"))
         rows = rows.join(known, rows[key] == known["_known"], "left_anti")
     rows.write.mode("errorifexists").parquet(target)
@@ -144,4 +144,4 @@ def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_
 
 def read_batches_count(spark: SparkSession, path: str) -> int:
     """Rows appended under ``path`` so far (0 when nothing was written)."""
-    return spark.read.parquet(path).count() if _exists(spark, path) else 0
+    return spark.read.parquet(path).count() if path_exists(spark, path) else 0
