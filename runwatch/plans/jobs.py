@@ -85,6 +85,7 @@ def parameters_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_adf_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Newest observation of every ADF run, the state later steps rely on."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return feeds.latest_adf(snap.adf_runs, snap.adf_jobs).select(
         "run_id", "instance", "job_id", "status", "start_time", "end_time", "last_updated", "observed_at",
@@ -93,6 +94,7 @@ def latest_adf_observation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Defect counts of both raw feeds (repeats, bad times, late rows, missing ids, broken JSON)."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return feeds.feed_quality(snap.adf_runs, snap.databricks_runs)
 
@@ -102,6 +104,7 @@ def _distinct_databricks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def databricks_status_object(spark: SparkSession, root: str) -> DataFrame:
+    """Which state object each Databricks document uses, and its fields."""
     df = _distinct_databricks(spark, root)
     obj = F.col("_obj")
     return df.select(
@@ -116,15 +119,18 @@ def databricks_status_object(spark: SparkSession, root: str) -> DataFrame:
 
 
 def databricks_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """One upstream outcome per Databricks observation from life cycle and result state."""
     return _distinct_databricks(spark, root).select("run_id", "observed_at", F.col("_outcome").alias("outcome"))
 
 
 def databricks_status_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each Databricks outcome and the stored status it maps to."""
     df = _distinct_databricks(spark, root).select(F.col("_outcome").alias("outcome")).distinct()
     return df.select("outcome", statuses.databricks_status(F.col("outcome")).alias("status"))
 
 
 def epoch_time_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct Databricks epoch value and the UTC time it denotes."""
     runs = Snapshot(spark, root, DEFAULT_NOW).databricks_runs
     values = runs.select(F.explode(F.array("start_time", "end_time")).alias("epoch_ms"))
     return values.filter(F.col("epoch_ms").isNotNull()).distinct().select(
@@ -133,6 +139,7 @@ def epoch_time_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def databricks_error_message(spark: SparkSession, root: str) -> DataFrame:
+    """Best failure text of each failed Databricks observation."""
     df = _distinct_databricks(spark, root)
     return df.filter(errors.is_databricks_failure(F.col("_obj"))).select(
         "run_id", "observed_at", errors.databricks_error(F.col("_obj"), F.col("tasks")).alias("error_message")
@@ -140,6 +147,7 @@ def databricks_error_message(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The first three failed task messages of each multi-task Databricks observation."""
     df = _distinct_databricks(spark, root).select(
         "run_id", "observed_at", errors.task_errors(F.col("tasks")).alias("summary")
     )
@@ -147,6 +155,7 @@ def task_error_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_error_code(spark: SparkSession, root: str) -> DataFrame:
+    """Termination code of failed or timed-out Databricks observations, else ''."""
     df = _distinct_databricks(spark, root)
     return df.select(
         "run_id", "observed_at", errors.databricks_error_code(F.col("_obj"), F.col("_outcome")).alias("error_code")
@@ -154,6 +163,7 @@ def run_error_code(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Databricks job parameters of any JSON shape as masked name/value rows."""
     runs = Snapshot(spark, root, DEFAULT_NOW).databricks_runs
     texts = runs.select("job_parameters").filter(F.col("job_parameters").isNotNull()).distinct()
     entries = params.with_parameter_entries(texts, "job_parameters", "entries").select(
@@ -166,6 +176,7 @@ def normalize_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_databricks_observation(spark: SparkSession, root: str) -> DataFrame:
+    """Newest known state of every Databricks run."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return feeds.latest_databricks(snap.databricks_runs).select(
         "run_id", "job_id", "instance", "status", "start_time", "end_time", "error_code", "error_message",
@@ -179,72 +190,86 @@ def latest_databricks_observation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tracked_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations actively monitored on their platform."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return registry.tracked_jobs(snap.adf_jobs, snap.databricks_jobs)
 
 
 def schedule_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked job's schedule split into daily UTC slots, with validity."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return registry.schedule_slots(snap.adf_jobs, snap.databricks_jobs)
 
 
 def unify_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Both registries as one job list with trimmed ids."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return registry.unify_jobs(snap.adf_jobs, snap.databricks_jobs)
 
 
 def registry_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Registration defects that silently stop monitoring or routing."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return registry.registry_audit(snap.adf_jobs, snap.databricks_jobs, snap.data_products)
 
 
 def duplicate_registrations(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs registered more than once, and how their copies differ."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return registry.duplicate_registrations(snap.adf_jobs, snap.databricks_jobs)
 
 
 def slot_in_window(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Whether each valid slot time is open at ``now``."""
     snap = Snapshot(spark, root, now)
     return worklist.slot_in_window(registry.schedule_slots(snap.adf_jobs, snap.databricks_jobs), now, policy)
 
 
 def slot_anchor(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The latest occurrence of each slot at or before ``now``."""
     snap = Snapshot(spark, root, now)
     return worklist.slot_anchor(registry.schedule_slots(snap.adf_jobs, snap.databricks_jobs), now)
 
 
 def adf_due_slots(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """ADF slots open now with no run logged for them today."""
     snap = Snapshot(spark, root, now)
     return worklist.adf_due_slots(snap.adf_jobs, snap.job_runs, now)
 
 
 def databricks_due_slots(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Databricks slots open now with no run logged for them today."""
     snap = Snapshot(spark, root, now)
     return worklist.databricks_due_slots(snap.databricks_jobs, snap.job_runs, now)
 
 
 def adf_active_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Logged ADF runs still queued or running that must be polled again."""
     snap = Snapshot(spark, root, now)
     return worklist.adf_active_runs(snap.adf_jobs, snap.job_runs, now)
 
 
 def databricks_active_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Logged Databricks runs still queued or running that must be polled again."""
     snap = Snapshot(spark, root, now)
     return worklist.databricks_active_runs(snap.databricks_jobs, snap.job_runs, now)
 
 
 def adf_work_list(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The ADF poll work list: due slots and active runs."""
     snap = Snapshot(spark, root, now)
     return worklist.adf_work_list(snap.adf_jobs, snap.job_runs, now)
 
 
 def databricks_work_list(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The Databricks poll work list: due slots and active runs."""
     snap = Snapshot(spark, root, now)
     return worklist.databricks_work_list(snap.databricks_jobs, snap.job_runs, now)
 
 
 def missed_slots(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Yesterday's slots of tracked jobs that never got a run logged."""
     snap = Snapshot(spark, root, now)
     return worklist.missed_slots(snap.adf_jobs, snap.databricks_jobs, snap.job_runs, now)
 
@@ -255,20 +280,24 @@ def missed_slots(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW)
 
 
 def local_times(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end and failure times of logged runs in India time, with the report date."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return reports.local_times(snap.job_runs, snap.failure_logs)
 
 
 def local_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged schedule slot as an India time of day."""
     return reports.local_slot(Snapshot(spark, root, DEFAULT_NOW).job_runs)
 
 
 def duration_minutes(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Duration of every live and archived run in minutes, active runs up to ``now``."""
     snap = Snapshot(spark, root, now)
     return reports.duration_minutes(snap.job_runs, snap.run_history, now)
 
 
 def long_running_flag(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Long-running flag of every report row against its registered estimate."""
     snap = Snapshot(spark, root, now)
     return reports.long_running_flag(snap.job_runs, snap.run_history, snap.adf_jobs, snap.databricks_jobs, now)
 
@@ -280,16 +309,19 @@ def runs_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW)
 
 
 def failures_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Logged failures and the week's failed history in India time, with durations."""
     snap = Snapshot(spark, root, now)
     return reports.failures_report(snap.failure_logs, snap.run_history, now)
 
 
 def jobs_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Every registered job with a flag telling whether it has not started today."""
     snap = Snapshot(spark, root, now)
     return reports.jobs_report(snap.adf_jobs, snap.databricks_jobs, snap.job_runs, now)
 
 
 def status_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The status vocabulary and its labels."""
     return reports.status_dimension(Snapshot(spark, root, DEFAULT_NOW).job_statuses)
 
 
@@ -300,33 +332,40 @@ def _runs_and_jobs(spark: SparkSession, root: str, now: dt.datetime):
 
 def run_details(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, platforms=None,
                 data_products=None, status=None, days=None) -> DataFrame:
+    """One row per run of the week with platform, product, local times, duration and flag."""
     return dashboard.run_details(*_runs_and_jobs(spark, root, now), now, platforms=platforms,
                                  data_products=data_products, status=status, days=days)
 
 
 def status_kpis(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, day: dt.date | None = None) -> DataFrame:
+    """Running, completed, failed and not-started counts of one day, with subtotals."""
     return dashboard.status_kpis(*_runs_and_jobs(spark, root, now), now, day=day)
 
 
 def long_running_panel(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, k: int = 20) -> DataFrame:
+    """The ``k`` flagged runs with the largest overrun against their estimate."""
     return dashboard.long_running_panel(*_runs_and_jobs(spark, root, now), now, k=k)
 
 
 def daily_trends(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Runs, failures and failure rate per report date, platform and product."""
     return dashboard.daily_trends(*_runs_and_jobs(spark, root, now), now)
 
 
 def failure_rate_by_owner(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Failures and failure rate per data product and its owner."""
     snap = Snapshot(spark, root, now)
     return dashboard.failure_rate_by_owner(snap.job_runs, snap.run_history, snap.adf_jobs, snap.databricks_jobs,
                                            snap.data_products, now)
 
 
 def job_health_scorecard(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Per job: runs, success rate, mean duration, long runs and latest status."""
     return dashboard.job_health_scorecard(*_runs_and_jobs(spark, root, now), now)
 
 
 def error_signature_summary(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The week's failures grouped by error signature."""
     snap = Snapshot(spark, root, now)
     return dashboard.error_signature_summary(snap.failure_logs, snap.run_history, now)
 
@@ -377,14 +416,17 @@ def _cycle(spark: SparkSession, root: str, now: dt.datetime) -> Cycle:
 
 
 def match_adf_slot_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The upstream ADF run answering each due slot."""
     return _cycle(spark, root, now).matched_adf.select(*matching.OBSERVED_COLUMNS)
 
 
 def match_databricks_slot_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The upstream Databricks run answering each due slot."""
     return _cycle(spark, root, now).matched_databricks.select(*matching.OBSERVED_COLUMNS)
 
 
 def refresh_active_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The current upstream state of every logged run still queued or running."""
     c = _cycle(spark, root, now)
     return c.refreshed_adf.unionByName(c.refreshed_databricks).select(*matching.OBSERVED_COLUMNS)
 
@@ -397,36 +439,44 @@ def upsert_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW,
 
 
 def log_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """The failure log with the cycle's newly seen failures; written to ``out``."""
     c = _cycle(spark, root, now)
     new_log = state.log_failures(c.snap.failure_logs, c.observed_all, now)
     return _write(new_log, out or f"{fresh_folder(spark, 'log_failures')}/failure_logs")
 
 
 def new_adf_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """ADF runs seen failed in this cycle that the run table did not hold as failed."""
     return _cycle(spark, root, now).new_adf_failures
 
 
 def incident_policy(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Incident setting and product of each new ADF failure's registration."""
     return _cycle(spark, root, now).incident_policy
 
 
 def route_owner(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Owner routing (assignee, configuration item, contact) of each new ADF failure."""
     return _cycle(spark, root, now).routed
 
 
 def decide_incidents(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Per new ADF failure: disabled, duplicate or create, one incident per pipeline per day."""
     return _cycle(spark, root, now).decisions
 
 
 def incident_payloads(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Ticket requests of the failures that create an incident."""
     return _cycle(spark, root, now).incident_payloads
 
 
 def adf_alerts(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The chat alert of every new registered ADF failure."""
     return _cycle(spark, root, now).adf_alerts
 
 
 def databricks_alerts(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """One chat alert per failed Databricks run not yet alerted."""
     return _cycle(spark, root, now).databricks_alerts
 
 
@@ -459,24 +509,29 @@ OUTBOX_COLUMNS = ["message_id", "kind", "platform", "instance", "job_id", "run_i
 
 
 def open_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Today's failed runs of tracked jobs that a re-run might have fixed."""
     return _cycle(spark, root, now).open_failures
 
 
 def adf_retrigger_matches(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The earliest later successful re-run of each open ADF failure, one per failure."""
     return _cycle(spark, root, now).adf_retriggers
 
 
 def databricks_retrigger_matches(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """The newest successful re-run among each job's ten newest runs, one per failure."""
     return _cycle(spark, root, now).databricks_retriggers
 
 
 def heal_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """The live run table with healed failures rewritten as successes; written to ``out``."""
     c = _cycle(spark, root, now)
     healed = healing.heal_runs(c.snap.job_runs, c.retriggers, now)
     return _write(healed, out or f"{fresh_folder(spark, 'heal_runs')}/job_runs")
 
 
 def clear_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
+    """The failure log without the healed failures; written to ``out``."""
     c = _cycle(spark, root, now)
     cleared = healing.clear_failures(c.snap.failure_logs, c.retriggers)
     return _write(cleared, out or f"{fresh_folder(spark, 'clear_failures')}/failure_logs")
@@ -490,6 +545,7 @@ def recheck_cycle(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW
 
 
 def unresolved_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Today's failures no re-run fixed, with owner product and age in minutes."""
     c = _cycle(spark, root, now)
     return healing.unresolved_failures(c.open_failures, c.retriggers, c.snap.adf_jobs, c.snap.databricks_jobs, now)
 
@@ -546,11 +602,13 @@ def databricks_monitor_cycle(spark: SparkSession, root: str, now: dt.datetime =
 
 
 def state_drift(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Logged runs whose stored status or end time disagrees with the newest observation."""
     c = _cycle(spark, root, now)
     return audits.state_drift(c.snap.job_runs, c.latest_adf, c.latest_databricks)
 
 
 def state_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violation counts of key, repeat and overlap checks of the state tables."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
     return audits.state_integrity(snap.job_runs, snap.run_history, snap.failure_logs, snap.incident_log,
                                   snap.alert_log)
@@ -562,28 +620,34 @@ def state_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_ingest_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream both feeds into the normalised run feed (rejects to a quarantine)."""
     return streaming_feeds.feed_ingest_stream(spark, root, out)
 
 
 def current_run_state_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Maintain the newest state of every run from the feed streams."""
     return streaming_feeds.current_run_state_stream(spark, root, out)
 
 
 def dedupe_alerts_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Alert once per failed Databricks run straight from the feed stream."""
     return streaming_alerts.dedupe_alerts_stream(spark, root, out)
 
 
 def dedupe_incidents_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """At most one incident request per ADF pipeline per local day from the stream."""
     return streaming_alerts.dedupe_incidents_stream(spark, root, out)
 
 
 def monitor_stream(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
                    end: dt.datetime = streaming_monitor.DEFAULT_END, out: str | None = None) -> DataFrame:
+    """Poll cycles every five minutes over the feed streams; the final run table."""
     return streaming_monitor.monitor_stream(spark, root, start, end, out)
 
 
 def recheck_stream(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
                    end: dt.datetime = streaming_monitor.DEFAULT_END, out: str | None = None) -> DataFrame:
+    """The monitoring stream with healing every fifteen minutes; healed totals."""
     return streaming_monitor.recheck_stream(spark, root, start, end, out)
 
 
