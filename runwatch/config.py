@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-# The reference clock of the bundled monitoring snapshot.
+# The clock at which the bundled monitoring snapshot was taken.
 DEFAULT_NOW = dt.datetime(2026, 11, 30, 19, 55, 0)
 
 

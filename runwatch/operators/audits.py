@@ -69,7 +69,7 @@ def state_integrity(job_runs: DataFrame, run_history: DataFrame, failure_logs: D
     return out
 
 
-# Reference SQL (DuckDB, tables as views): the integrity checks stated directly.
+# Independent SQL statement (DuckDB, tables as views): the integrity checks stated directly.
 STATE_INTEGRITY_REPORT_SQL = """
 SELECT 'job_runs' AS table_name, 'duplicate_run_id' AS "check",
        (SELECT count(*) - count(DISTINCT coalesce(job_run_id, chr(0))) FROM job_runs) AS violations

@@ -250,7 +250,7 @@ def error_signature_summary(failure_logs: DataFrame, run_history: DataFrame, now
     )
 
 
-# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00, local
+# Independent SQL statement (DuckDB, tables as views, clock 2026-11-30 19:55:00, local
 # date 2026-12-01): independent statements of the dashboard measures.
 _RUN_DETAILS_ALL_SQL = f"""
 WITH rows AS (

@@ -288,7 +288,7 @@ def feed_quality(adf_runs: DataFrame, databricks_runs: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views): independent statements of the
+# Independent SQL statement (DuckDB, tables as views): independent statements of the
 # feed queries, used by the tests.
 _ISO = times.iso_time_sql
 

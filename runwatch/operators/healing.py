@@ -214,7 +214,7 @@ def unresolved_failures(failures: DataFrame, matches: DataFrame, adf_jobs: DataF
     )
 
 
-# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00).
+# Independent SQL statement (DuckDB, tables as views, clock 2026-11-30 19:55:00).
 OPEN_FAILURES_SQL = """
 WITH tracked AS (
     SELECT 'ADF' AS platform, trim(data_factory) AS instance, trim(pipeline_name) AS job_id

@@ -119,7 +119,7 @@ def observed_runs(*parts: DataFrame) -> DataFrame:
 
 
 def _match_adf_slot_runs_sql() -> str:
-    """Reference SQL (DuckDB, clock 2026-11-30 19:55:00) for ADF slot matching."""
+    """Independent SQL statement (DuckDB, clock 2026-11-30 19:55:00) for ADF slot matching."""
     from runwatch.operators import feeds, worklist
 
     now = "TIMESTAMP '2026-11-30 19:55:00'"

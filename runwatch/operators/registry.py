@@ -200,7 +200,7 @@ def register_jobs(registry: DataFrame, new: DataFrame, defaults: dict) -> DataFr
     return registry.unionByName(filled.select(*registry.columns))
 
 
-# Reference SQL (DuckDB, tables as views): independent statements of the
+# Independent SQL statement (DuckDB, tables as views): independent statements of the
 # registry queries, used by the tests.
 TRACKED_JOBS_SQL = """
 SELECT 'ADF' AS platform, trim(data_factory) AS instance, trim(pipeline_name) AS job_id, data_product, schedule

@@ -185,7 +185,7 @@ def status_dimension(job_statuses: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB, tables as views, default clock 2026-11-30 19:55:00):
+# Independent SQL statement (DuckDB, tables as views, default clock 2026-11-30 19:55:00):
 # independent statements of what the reports return, used by the tests.
 _NOW = "TIMESTAMP '2026-11-30 19:55:00'"
 _LIVE_DURATION_SQL = (

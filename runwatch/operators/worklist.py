@@ -1,6 +1,6 @@
 """The poll work list: schedule slots that are due now and runs still active.
 
-The reference polls every job in a loop; here the work list is one
+Instead of polling every job in a loop, the work list is one
 set-based plan: the registry is exploded to slots, filtered by the window
 (pure arithmetic on the clock literal), and anti-joined against today's
 logged runs.  The registry side is small and bounded by the number of
@@ -167,7 +167,7 @@ def missed_slots(adf_jobs: DataFrame, databricks_jobs: DataFrame, job_runs: Data
     )
 
 
-# Reference SQL (DuckDB, tables as views, clock 2026-11-30 19:55:00, that is
+# Independent SQL statement (DuckDB, tables as views, clock 2026-11-30 19:55:00, that is
 # 71,700,000 ms after midnight): independent statements used by the tests.
 _NOW_MS = 71_700_000
 

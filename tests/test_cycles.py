@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from reference_compare import bag, spark_rows
+from sql_compare import bag, spark_rows
 from runwatch.operators import healing, state
 from runwatch.plans import jobs
 from runwatch.plans.cycle import Cycle, recheck

@@ -1,7 +1,7 @@
 """Slot matching, refresh and the cycle's state changes equal plain Python models.
 
 The inputs (due slots, active runs, newest observations) come from the
-operators checked against reference SQL; the models below restate the
+operators checked against independent SQL; the models below restate the
 matching rules row by row.
 """
 

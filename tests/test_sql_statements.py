@@ -7,7 +7,7 @@ import pytest
 from runwatch.operators import registry, reports, worklist
 from runwatch.plans import jobs
 
-from reference_compare import assert_same
+from sql_compare import assert_same
 
 CASES = {
     "runs_report": (jobs.runs_report, reports.RUNS_REPORT_SQL),
@@ -33,7 +33,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_its_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
 
@@ -63,7 +63,7 @@ FEED_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(FEED_CASES))
-def test_feed_matches_reference_sql(spark, sf001, name):
+def test_feed_matches_its_sql(spark, sf001, name):
     fn, sql = FEED_CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
 
@@ -82,7 +82,7 @@ DASHBOARD_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(DASHBOARD_CASES))
-def test_dashboard_matches_reference_sql(spark, sf001, name):
+def test_dashboard_matches_its_sql(spark, sf001, name):
     fn, sql = DASHBOARD_CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
 
@@ -100,6 +100,6 @@ STATE_CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(STATE_CASES))
-def test_state_matches_reference_sql(spark, sf001, name):
+def test_state_matches_its_sql(spark, sf001, name):
     fn, sql = STATE_CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from reference_compare import bag, spark_rows
+from sql_compare import bag, spark_rows
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds
 from runwatch.sources.state_store import fresh_folder
