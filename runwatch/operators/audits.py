@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.operators.feeds import row_hash
+
 
 def state_drift(job_runs: DataFrame, latest_adf: DataFrame, latest_dbx: DataFrame) -> DataFrame:
     """Logged runs whose stored status or end time disagrees with the newest observation."""
@@ -51,7 +53,7 @@ def state_integrity(job_runs: DataFrame, run_history: DataFrame, failure_logs: D
         ("job_runs", "duplicate_run_id", _beyond_first(job_runs, "job_run_id")),
         ("job_runs", "null_run_id", job_runs.agg(F.count_if(F.col("job_run_id").isNull()).alias("v"))),
         ("job_runs", "also_in_history", _count_semi(job_runs, run_history, "job_run_id", "job_run_id")),
-        ("run_history", "exact_repeat", _beyond_first(run_history, *run_history.columns)),
+        ("run_history", "exact_repeat", _beyond_first(run_history.select(row_hash(run_history).alias("_h")), "_h")),
         ("failure_logs", "repeat_run_id", _beyond_first(failure_logs, "job_run_id")),
         ("failure_logs", "orphan", failure_logs.join(known, failure_logs["job_run_id"].eqNullSafe(known["_k"]),
                                                      "left_anti").agg(F.count(F.lit(1)).alias("v"))),

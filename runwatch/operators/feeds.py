@@ -237,38 +237,50 @@ def merge_latest_databricks(previous: DataFrame, raw: DataFrame) -> DataFrame:
 # Feed quality
 # ---------------------------------------------------------------------------
 
+def row_hash(df: DataFrame) -> Column:
+    """SHA-256 of a whole row in canonical form (map entries in key order).
+
+    Grouping on it finds exact repeats while shuffling 32-byte keys instead
+    of whole rows with their long failure texts.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(field.name)
+        if field.dataType.typeName() == "map":
+            c = F.array_sort(F.map_entries(c))
+        cols.append(c.alias(field.name))
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
 def feed_quality(adf_runs: DataFrame, databricks_runs: DataFrame) -> DataFrame:
     """Defect counts of both raw feeds, with their share of the feed's rows.
 
-    Each feed is grouped once on the whole row, so repeats and per-row
-    defects come out of one aggregation.
+    Per-row defects are flags summed in one aggregation; repeats are the
+    rows minus the distinct row hashes, so only hashes are shuffled.
     """
-    adf = (
-        adf_runs.withColumn("parameters_null", F.col("parameters").isNull())
-        .withColumn("parameters", params.sorted_entries(F.col("parameters")))
-        .groupBy(*adf_runs.columns, "parameters_null").count()
-    )
     start = times.iso_time(F.col("run_start"))
     lu = times.iso_time(F.col("last_updated"))
-    n = F.col("count")
-    adf_defects = adf.agg(
-        F.sum(n).alias("total"),
-        F.sum(n - 1).alias("repeat"),
-        F.sum(F.when(F.col("run_start").isNotNull() & start.isNull(), n).otherwise(0)).alias("bad_start"),
-        F.sum(F.when(lu.isNull(), n).otherwise(0)).alias("bad_last_updated"),
-        F.sum(F.when(F.col("observed_at") > F.timestamp_add("MINUTE", F.lit(60), lu), n).otherwise(0)).alias("late"),
-        F.sum(F.when(F.col("parameters_null"), n).otherwise(0)).alias("null_parameters"),
+
+    def flag(cond) -> Column:
+        return F.sum(F.coalesce(cond, F.lit(False)).cast("bigint"))
+
+    adf_defects = adf_runs.withColumn("_h", row_hash(adf_runs)).agg(
+        F.count(F.lit(1)).alias("total"),
+        (F.count(F.lit(1)) - F.count_distinct("_h")).alias("repeat"),
+        flag(F.col("run_start").isNotNull() & start.isNull()).alias("bad_start"),
+        flag(lu.isNull()).alias("bad_last_updated"),
+        flag(F.col("observed_at") > F.timestamp_add("MINUTE", F.lit(60), lu)).alias("late"),
+        flag(F.col("parameters").isNull()).alias("null_parameters"),
     )
-    dbx = with_databricks_state(databricks_runs.groupBy(*databricks_runs.columns).count())
+    dbx = with_databricks_state(databricks_runs.withColumn("_h", row_hash(databricks_runs)))
     dbx_defects = dbx.agg(
-        F.sum(n).alias("total"),
-        F.sum(n - 1).alias("repeat"),
-        F.sum(F.when(F.col("job_id").isNull(), n).otherwise(0)).alias("null_job_id"),
-        F.sum(F.when(F.coalesce(F.col("_obj")["life_cycle_state"], F.lit("")) == "", n).otherwise(0)).alias("no_state"),
-        F.sum(F.when(F.coalesce(F.col("start_time"), F.lit(0)) <= 0, n).otherwise(0)).alias("bad_start"),
-        F.sum(
-            F.when(F.col("job_parameters").isNotNull() & F.try_parse_json(F.col("job_parameters")).isNull(), n).otherwise(0)
-        ).alias("bad_parameters"),
+        F.count(F.lit(1)).alias("total"),
+        (F.count(F.lit(1)) - F.count_distinct("_h")).alias("repeat"),
+        flag(F.col("job_id").isNull()).alias("null_job_id"),
+        flag(F.coalesce(F.col("_obj")["life_cycle_state"], F.lit("")) == "").alias("no_state"),
+        flag(F.coalesce(F.col("start_time"), F.lit(0)) <= 0).alias("bad_start"),
+        flag(F.col("job_parameters").isNotNull() & F.try_parse_json(F.col("job_parameters")).isNull())
+        .alias("bad_parameters"),
     )
 
     def unpivot(df: DataFrame, feed: str, names: list[str]) -> DataFrame:
