@@ -99,16 +99,22 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_quality(snap.adf_runs, snap.databricks_runs)
 
 
-def _distinct_databricks(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.with_databricks_state(Snapshot(spark, root, DEFAULT_NOW).databricks_runs.dropDuplicates())
+def _per_document(spark: SparkSession, root: str, *outputs) -> DataFrame:
+    """One row of ``outputs`` per distinct Databricks document.
+
+    The outputs are projected first and de-duplicated on the document's row
+    hash, so only the small projected columns are shuffled.
+    """
+    runs = Snapshot(spark, root, DEFAULT_NOW).databricks_runs
+    state = feeds.with_databricks_state(runs.withColumn("_h", feeds.row_hash(runs)))
+    return state.select("_h", *outputs).dropDuplicates(["_h"]).drop("_h")
 
 
 def databricks_status_object(spark: SparkSession, root: str) -> DataFrame:
     """Which state object each Databricks document uses, and its fields."""
-    df = _distinct_databricks(spark, root)
     obj = F.col("_obj")
-    return df.select(
-        "run_id", "observed_at",
+    return _per_document(
+        spark, root, "run_id", "observed_at",
         statuses.status_source(F.col("status"), F.col("state")).alias("source"),
         obj["life_cycle_state"].alias("life_cycle_state"),
         obj["result_state"].alias("result_state"),
@@ -120,12 +126,13 @@ def databricks_status_object(spark: SparkSession, root: str) -> DataFrame:
 
 def databricks_outcome(spark: SparkSession, root: str) -> DataFrame:
     """One upstream outcome per Databricks observation from life cycle and result state."""
-    return _distinct_databricks(spark, root).select("run_id", "observed_at", F.col("_outcome").alias("outcome"))
+    return _per_document(spark, root, "run_id", "observed_at", F.col("_outcome").alias("outcome"))
 
 
 def databricks_status_map(spark: SparkSession, root: str) -> DataFrame:
     """Each Databricks outcome and the stored status it maps to."""
-    df = _distinct_databricks(spark, root).select(F.col("_outcome").alias("outcome")).distinct()
+    runs = feeds.with_databricks_state(Snapshot(spark, root, DEFAULT_NOW).databricks_runs)
+    df = runs.select(F.col("_outcome").alias("outcome")).distinct()
     return df.select("outcome", statuses.databricks_status(F.col("outcome")).alias("status"))
 
 
@@ -140,25 +147,23 @@ def epoch_time_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def databricks_error_message(spark: SparkSession, root: str) -> DataFrame:
     """Best failure text of each failed Databricks observation."""
-    df = _distinct_databricks(spark, root)
-    return df.filter(errors.is_databricks_failure(F.col("_obj"))).select(
-        "run_id", "observed_at", errors.databricks_error(F.col("_obj"), F.col("tasks")).alias("error_message")
-    )
+    failed = errors.is_databricks_failure(F.col("_obj"))
+    rows = _per_document(spark, root, "run_id", "observed_at", failed.alias("_failed"),
+                         errors.databricks_error(F.col("_obj"), F.col("tasks")).alias("error_message"))
+    return rows.filter(F.col("_failed")).drop("_failed")
 
 
 def task_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """The first three failed task messages of each multi-task Databricks observation."""
-    df = _distinct_databricks(spark, root).select(
-        "run_id", "observed_at", errors.task_errors(F.col("tasks")).alias("summary")
-    )
-    return df.filter(F.col("summary").isNotNull())
+    rows = _per_document(spark, root, "run_id", "observed_at", errors.task_errors(F.col("tasks")).alias("summary"))
+    return rows.filter(F.col("summary").isNotNull())
 
 
 def run_error_code(spark: SparkSession, root: str) -> DataFrame:
     """Termination code of failed or timed-out Databricks observations, else ''."""
-    df = _distinct_databricks(spark, root)
-    return df.select(
-        "run_id", "observed_at", errors.databricks_error_code(F.col("_obj"), F.col("_outcome")).alias("error_code")
+    return _per_document(
+        spark, root, "run_id", "observed_at",
+        errors.databricks_error_code(F.col("_obj"), F.col("_outcome")).alias("error_code"),
     )
 
 
