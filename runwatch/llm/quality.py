@@ -23,7 +23,7 @@ OTHER = ""
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 50
-MAX_CLASS_DISTANCE = 0.35
+MAX_CLASS_DISTANCE = 0.32
 MAX_WORD_DISTANCE = 0.6
 
 _WORDS = sorted({w for own in COMMON_WORDS.values() for w in own.split()})
