@@ -9,9 +9,9 @@ The overlap of a candidate pair is then counted per cut of the order and
 summed per pair.
 
 Copies are one class with one set.  In large groups of near copies pairs are
-not spelled out: every member is compared with the member that has the fewest
-shingles of its own, and further pairs only where a link is still possible
-between parts that are not yet connected.
+not spelled out: every member is compared with a central one.  Members that
+this leaves unconnected are then compared with those that share one of their
+rarest shingles, as any similar set must.
 """
 
 from __future__ import annotations
@@ -157,9 +157,13 @@ def _overlaps(pairs: DataFrame, slices: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _possible(percent: int, most_shared):
-    """Whether sets of n_a and n_b shingles can be similar if they share ``most_shared`` at most."""
-    return 100 * most_shared >= percent * (F.col("n_a") + F.col("n_b") - most_shared)
+def _rarest(slices: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of ``docs`` (doc, n, ...), as many as a similar set can lack and one more, with their places."""
+    own = slices.join(docs.select("doc"), "doc", "left_semi").dropDuplicates(["doc", "cut"]).select("doc", F.explode("shingles").alias("shingle"))
+    frequency = own.groupBy("shingle").agg(F.count("*").alias("docs"))
+    order = Window.partitionBy("doc").orderBy("docs", "shingle")
+    ranked = own.join(frequency, "shingle").withColumn("place", F.row_number().over(order)).join(docs, "doc")
+    return ranked.filter((F.col("docs") > 1) & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)).drop("docs")
 
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -185,44 +189,35 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
 
     a = few.select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"))
     b = few.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"))
-    pairs = a.join(b, "key").filter("a < b").filter(_possible(percent, F.least("n_a", "n_b"))).drop("key").distinct()
+    pairs = a.join(b, "key").filter("a < b").drop("key").distinct()
     if crowded.isEmpty():
         return written(_overlaps(written(pairs, "pairs"), slices, percent), "links")
 
-    # Shingles that no other member of a crowd has can't be in any overlap.
-    alone = (
-        slices.join(crowded.select("doc").distinct(), "doc", "left_semi").select("doc", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc").alias("doc"))
-        .filter("docs = 1").groupBy("doc").agg(F.count("*").alias("alone"))
-    )
-    crowd = crowded.join(alone, "doc", "left").select("key", "doc", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common"))
-    centre = crowd.groupBy("key").agg(F.min(F.struct((F.col("n") - F.col("common")).alias("alone"), "doc", "n", "common")).alias("centre"))
-    # Nobody in the group has fewer shingles of its own than the centre.
-    crowd = written(
-        crowd.join(centre, "key")
-        .filter(100 * F.col("common") >= percent * (F.col("n") + F.col("centre.alone")))
-        .select("key", "doc", "n", "common", "centre"), "crowd")
-    stars = crowd.filter("doc != centre.doc").select(
+    # The centre of a group is the member with most company over all its fragments: it differs least from the others.
+    company = crowded.join(sizes, "key").groupBy("doc").agg(F.sum("members").alias("company"))
+    centre = crowded.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", "doc", "n")).alias("centre"))
+    crowded = written(crowded.join(centre, "key").select("key", "doc", "n", "centre"), "centred")
+    first = F.col("doc") < F.col("centre.doc")
+    stars = crowded.filter("doc != centre.doc").select(
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"),
-        F.when(F.col("doc") < F.col("centre.doc"), F.col("n")).otherwise(F.col("centre.n")).alias("n_a"),
-        F.when(F.col("doc") < F.col("centre.doc"), F.col("centre.n")).otherwise(F.col("n")).alias("n_b"),
-        F.least("common", "centre.common").alias("most"))
-    stars = stars.filter(_possible(percent, F.col("most"))).drop("most")
+        F.when(first, F.col("n")).otherwise(F.col("centre.n")).alias("n_a"), F.when(first, F.col("centre.n")).otherwise(F.col("n")).alias("n_b"))
     links = written(_overlaps(written(pairs.unionByName(stars).distinct(), "pairs"), slices, percent), "links")
 
-    # What is left: members outside their centre's component against members of other components.
+    # Members that did not end up with their centre may still be similar to others.
     part = components(links).withColumnRenamed("node", "doc")
-    placed = crowd.join(part, "doc", "left").select(
-        "key", "doc", "n", "common", F.coalesce("component", "doc").alias("component"), F.col("centre.doc").alias("centre"))
-    centres = placed.filter("doc = centre").select("key", F.col("component").alias("main"))
-    placed = written(placed.join(centres, "key", "left"), "placed")
-    outside = placed.filter("main is null or component != main").select(
-        "key", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("common").alias("c_a"), F.col("component").alias("p_a"))
-    others = placed.filter("doc != centre").select(
-        "key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("c_b"), F.col("component").alias("p_b"))
+    placed = crowded.join(part, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    centres = placed.filter("doc = centre.doc").select("key", F.col("component").alias("main"))
+    outside = placed.join(centres, "key").filter("component != main").select("doc").distinct()
+    rare = written(
+        _rarest(slices, placed.select("doc", "n", "component").distinct(), percent).join(outside.withColumn("outside", F.lit(True)), "doc", "left"), "rare")
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "component", "place")]
+    # Of two similar sets, the rarest shingles up to this place have one in common.
+    least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     rest = (
-        outside.join(others, "key").filter("p_a != p_b").filter(_possible(percent, F.least("c_a", "c_b")))
-        .select("a", "b", "n_a", "n_b").distinct()
+        rare.filter("outside").select("shingle", *side("a")).join(rare.select("shingle", *side("b")), "shingle")
+        .filter("component_a != component_b")
+        .filter((F.col("place_a") <= F.col("n_a") - least + 1) & (F.col("place_b") <= F.col("n_b") - least + 1))
+        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "n_a", "n_b").distinct()
     )
     return links.unionByName(written(_overlaps(written(rest, "rest"), slices, percent), "links"))
 
