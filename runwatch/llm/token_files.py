@@ -14,7 +14,9 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +31,8 @@ from runwatch.sources.state_store import fresh_folder
 
 SEGMENT_IDS = 1_000_000
 CACHED_PIECES = 1_000_000
-# A tokenizer that cuts at white space gives the same ids for a text as for these pieces one by one.
-_PIECE = re.compile(r"[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
+# A tokenizer that cuts before white space and after runs of letters gives the same ids for a text as for these pieces.
+_PIECE = re.compile(r"[ \t\n\r]*[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]++(?![^\W\d_])|[ \t\n\r]*[^ \t\n\r]+|[ \t\n\r]+")
 _OTHER_SPACE = re.compile(r"[^\S \t\n\r]")
 
 SEGMENTS = "shard int, segment int, n_docs long, n_ids long, width int, doc_ids array<long>, bounds binary, ids binary"
@@ -74,31 +76,35 @@ class Bounds:
         return (high << self.low) + lows @ (1 << np.arange(self.low))
 
 
-class Encoder:
-    """Encodes texts with a file of the tokenizers library, remembering the ids of pieces that come again."""
+class Encoder(dict):
+    """Encodes texts with a file of the tokenizers library; a dictionary of the pieces met so far and their ids."""
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._known: dict[str, bytes] = {}
+        self.width, self._type = (2, "H") if self._tokenizer.get_vocab_size() <= 1 << 16 else (4, "I")
         self._whole = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> bytes:
+        ids = array(self._type, self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text, ``width`` bytes each."""
-        pieces = [[t] if _OTHER_SPACE.search(t) or any(w in t for w in self._whole) else _PIECE.findall(t) for t in texts]
-        known = self._known
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = list({p for own in pieces for p in own}.difference(known))
-        known.update(zip(new, self._ids(new)))
-        for own in pieces:
-            yield b"".join(map(known.__getitem__, own))
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self._ids(piece)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text, little-endian and ``width`` bytes each."""
+        if _OTHER_SPACE.search(text) or any(token in text for token in self._whole):
+            return self._ids(text)
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return b"".join(map(self.__getitem__, _PIECE.findall(text)))
 
 
 @lru_cache(maxsize=1)
@@ -122,15 +128,13 @@ def _segments(tokenizer: str, end_id: int):
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), "bounds": [pack_bounds(ends)], "ids": [b"".join(ids)]})
 
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            for start in range(0, len(texts), 500):
-                for doc_id, own in zip(batch["doc_id"].slice(start, 500).to_pylist(), encode.encode(texts[start : start + 500])):
-                    doc_ids.append(doc_id)
-                    ids.append(own + end)
-                    size += len(ids[-1]) // encode.width
-                    if size >= SEGMENT_IDS:
-                        yield packed()
-                        doc_ids, ids, size, segment = [], [], 0, segment + 1
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                doc_ids.append(doc_id)
+                ids.append(encode.encode(text.as_py() or "") + end)
+                size += len(ids[-1]) // encode.width
+                if size >= SEGMENT_IDS:
+                    yield packed()
+                    doc_ids, ids, size, segment = [], [], 0, segment + 1
         if ids:
             yield packed()
 
