@@ -92,9 +92,9 @@ def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     """
     staged = (
         df.withColumn("_pdoc", F.try_parse_json(F.col(text)))
-        .withColumn("_pobj", F.try_variant_get(F.col("_pdoc"), "$", "map<string,variant>"))
+        .withColumn("_pobj", F.map_entries(F.from_json(F.col(text), "map<string,string>")))
         .withColumn("_parr", F.try_variant_get(F.col("_pdoc"), "$", "array<variant>"))
-        .withColumn("_pitems", F.transform(F.col("_parr"), _item_entry))
+        .withColumn("_pitems", F.coalesce("_pobj", F.transform(F.col("_parr"), _item_entry)))
     )
     items = F.col("_pitems")
     last_wins = F.filter(
@@ -104,16 +104,11 @@ def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
             lambda later: later["key"] == e["key"],
         ),
     )
-    object_entries = F.transform(
-        F.map_entries(F.col("_pobj")),
-        lambda e: F.struct(e["key"].alias("key"), _variant_text(e["value"]).alias("value")),
-    )
     doc = F.col("_pdoc")
     scalar = F.array(F.struct(F.lit("value").alias("key"), _variant_text(doc).alias("value")))
     entries = (
-        F.when(doc.isNull() | F.is_variant_null(doc), F.array().cast(_ENTRY_TYPE))
-        .when(F.col("_pobj").isNotNull(), object_entries)
-        .when(F.col("_parr").isNotNull(), last_wins)
+        F.when(items.isNotNull(), last_wins)  # first: an object that repeats a key has no variant form
+        .when(doc.isNull() | F.is_variant_null(doc), F.array().cast(_ENTRY_TYPE))
         .otherwise(scalar)
     )
     return staged.withColumn(out, entries.cast(_ENTRY_TYPE)).drop("_pdoc", "_pobj", "_parr", "_pitems")

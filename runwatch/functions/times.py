@@ -49,33 +49,24 @@ def iso_time(text: Column) -> Column:
     return F.when(text.rlike(ISO_PATTERN), parsed).cast("timestamp_ntz")
 
 
-# Epoch values at or above this are read as microseconds: as milliseconds
-# they would lie after the year 5138, as microseconds they start in 1973.
-MICROS_THRESHOLD = 100_000_000_000_000
+# Units in a millisecond.
+EPOCH_UNITS = {"us": 1000, "ms": 1}
 
 
-def epoch_millis(value: Column) -> Column:
-    """Epoch milliseconds of an epoch value given in milliseconds or microseconds."""
-    return F.when(value >= MICROS_THRESHOLD, F.floor(value / 1000).cast("bigint")).otherwise(value)
+def epoch_time(value: Column, unit: str = "us") -> Column:
+    """Epoch time in ``unit`` to a UTC timestamp, cut to whole milliseconds.
 
-
-def epoch_time(value: Column) -> Column:
-    """Epoch time to a UTC timestamp at millisecond precision.
-
-    Zero, negative or NULL give NULL.  Landed run documents carry either
-    milliseconds or microseconds; the magnitude tells which (see
-    ``MICROS_THRESHOLD``), so 1714567890123 and 1714567890123000 both give
-    2024-05-01 12:51:30.123.
+    Landed run documents carry microseconds (``us``), the jobs API sends
+    milliseconds (``ms``).  Zero, negative or NULL give NULL.
     """
-    return F.when(value > 0, F.timestamp_add("MILLISECOND", epoch_millis(value), F.expr(EPOCH_NTZ))).cast(
-        "timestamp_ntz"
-    )
+    millis = F.floor(value.cast("decimal(20,0)") / EPOCH_UNITS[unit]).cast("bigint")
+    return F.when(value > 0, F.timestamp_add("MILLISECOND", millis, F.expr(EPOCH_NTZ))).cast("timestamp_ntz")
 
 
 def epoch_time_sql(value: str) -> str:
-    """The rule of :func:`epoch_time` as a DuckDB SQL expression."""
-    millis = f"(CASE WHEN {value} >= {MICROS_THRESHOLD} THEN {value} // 1000 ELSE {value} END)"
-    return f"(CASE WHEN {value} > 0 THEN make_timestamp({millis} * 1000) END)"
+    """The rule of :func:`epoch_time` for microseconds as a DuckDB SQL expression."""
+    return f"(CASE WHEN {value} > 0 THEN make_timestamp({value} // 1000 * 1000) END)"
+
 
 
 def shift_minutes(ts: Column, minutes: int) -> Column:

@@ -249,7 +249,7 @@ def row_hash(df: DataFrame) -> Column:
         if field.dataType.typeName() == "map":
             c = F.array_sort(F.map_entries(c))
         cols.append(c.alias(field.name))
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
 
 
 def feed_quality(adf_runs: DataFrame, databricks_runs: DataFrame) -> DataFrame:
@@ -279,7 +279,8 @@ def feed_quality(adf_runs: DataFrame, databricks_runs: DataFrame) -> DataFrame:
         flag(F.col("job_id").isNull()).alias("null_job_id"),
         flag(F.coalesce(F.col("_obj")["life_cycle_state"], F.lit("")) == "").alias("no_state"),
         flag(F.coalesce(F.col("start_time"), F.lit(0)) <= 0).alias("bad_start"),
-        flag(F.col("job_parameters").isNotNull() & F.try_parse_json(F.col("job_parameters")).isNull())
+        flag(F.col("job_parameters").isNotNull() & F.try_parse_json(F.col("job_parameters")).isNull()
+             & F.from_json(F.col("job_parameters"), "map<string,string>").isNull())
         .alias("bad_parameters"),
     )
 

@@ -105,7 +105,7 @@ def decide_incidents(policy_rows: DataFrame, failures: DataFrame, incident_log:
     enabled = F.coalesce(F.col("incident_creation") == 1, F.lit(False))
     decision = (
         F.when(~enabled, F.lit("disabled"))
-        .when(F.col("existing").isNotNull(), F.lit("duplicate"))
+        .when(F.col("_e_inst").isNotNull(), F.lit("duplicate"))  # also while its ticket number is pending
         .when(F.col("run_id") == F.col("_first_run"), F.lit("create"))
         .otherwise(F.lit("duplicate"))
     )
@@ -266,5 +266,5 @@ def record_incidents(incident_log: DataFrame, requests: DataFrame, receipts: Dat
         rows["instance"].eqNullSafe(logged["_l_inst"]) & rows["pipeline"].eqNullSafe(logged["_l_pipe"])
         & rows["incident"].eqNullSafe(logged["_l_inc"]),
         "left_anti",
-    ).dropDuplicates(["instance", "pipeline", "incident"])
+    ).groupBy("instance", "pipeline", "incident").agg(F.min("created_dt").alias("created_dt"))
     return incident_log.select("instance", "pipeline", "incident", "created_dt").unionByName(fresh)

@@ -186,6 +186,22 @@ ADF_DEFAULTS = {"job_type": "ADF", "is_tracking": "Y", "incident_creation": 1}
 DATABRICKS_DEFAULTS = {"job_type": "Databricks", "is_tracking": "Y"}
 
 
+def requested_rows(requests: DataFrame, registry: DataFrame, names: dict[str, str], keys: list[str]) -> DataFrame:
+    """Registrations asked for and not yet in ``registry``, one per key.
+
+    ``names`` maps the registry's columns to those of the requests.  Ids are
+    compared and stored without blanks around them; of several requests for
+    one id the smallest row counts.
+    """
+    rows = requests.select(*(F.trim(F.col(old)).alias(new) if new in keys else F.col(old).alias(new) for new, old in names.items()))
+    known = registry.select(*(F.trim(F.col(k)).alias(k) for k in keys))
+    others = [c for c in rows.columns if c not in keys]
+    return (
+        rows.dropna(subset=keys).join(known, keys, "left_anti")
+        .groupBy(*keys).agg(F.min(F.struct(*others)).alias("row")).select(*keys, "row.*")
+    )
+
+
 def register_jobs(registry: DataFrame, new: DataFrame, defaults: dict) -> DataFrame:
     """Registry with new registrations appended; omitted columns take the defaults."""
     filled = new

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_NOW, DEFAULT_POLICY, Policy
 from runwatch.functions import errors, params, statuses, times
-from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, registry, reports, state, worklist
+from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, oversight, registry, reports, state, worklist
 from runwatch.plans import publish
 from runwatch.plans.cycle import Cycle, monitor_cycle
 from runwatch.plans.cycle import recheck as plan_recheck
 from runwatch.sources.state_store import StateStore, append_new, fresh_folder
-from runwatch.sources.tables import Snapshot
+from runwatch.sources.tables import Snapshot, read_table
 from runwatch.streaming import alerts as streaming_alerts
 from runwatch.streaming import feeds as streaming_feeds
 from runwatch.streaming import monitor as streaming_monitor
@@ -136,12 +136,12 @@ def databricks_status_map(spark: SparkSession, root: str) -> DataFrame:
     return df.select("outcome", statuses.databricks_status(F.col("outcome")).alias("status"))
 
 
-def epoch_time_parse(spark: SparkSession, root: str) -> DataFrame:
+def epoch_time_parse(spark: SparkSession, root: str, unit: str = "us") -> DataFrame:
     """Every distinct Databricks epoch value and the UTC time it denotes."""
     runs = Snapshot(spark, root, DEFAULT_NOW).databricks_runs
     values = runs.select(F.explode(F.array("start_time", "end_time")).alias("epoch_ms"))
     return values.filter(F.col("epoch_ms").isNotNull()).distinct().select(
-        "epoch_ms", times.epoch_time(F.col("epoch_ms")).alias("parsed")
+        "epoch_ms", times.epoch_time(F.col("epoch_ms"), unit).alias("parsed")
     )
 
 
@@ -565,13 +565,16 @@ ARCHIVE_NOW = dt.datetime(2026, 12, 1, 0, 10, 0)
 def archive_runs(spark: SparkSession, root: str, now: dt.datetime = ARCHIVE_NOW, out: str | None = None) -> DataFrame:
     """Move runs logged before yesterday into the history.
 
-    Writes the appended history rows and the remaining live table as one
-    version under ``out``; returns the appended rows.
+    Writes the appended rows, the history that holds them and the remaining
+    live table as one version under ``out``; returns the appended rows.
     """
     snap = Snapshot(spark, root, now)
     appended, remaining = state.archive_runs(snap.job_runs, snap.failure_logs, snap.run_history, now)
     store = StateStore(spark, out or fresh_folder(spark, "archive_runs"))
-    store.commit(1, {"run_history_appended": appended, "job_runs": remaining})
+    store.commit(1, {
+        "run_history_appended": appended, "job_runs": remaining,
+        "run_history": lambda w: snap.run_history.unionByName(w["run_history_appended"].select(*snap.run_history.columns)),
+    })
     return store.table("run_history_appended", 1)
 
 
@@ -673,34 +676,52 @@ def dashboard_refresh(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
 
 
 # ---------------------------------------------------------------------------
-# Jobs over inputs that come from outside the monitoring tables
+# Follow-up of failures, confirmed tickets and new registrations
 # ---------------------------------------------------------------------------
 
 
-def record_incidents(spark: SparkSession, root: str, requests: DataFrame, receipts: DataFrame,
-                     out: str | None = None) -> DataFrame:
-    """Append the confirmed tickets of ``requests`` (by ``receipts``) to the incident log; written to ``out``."""
+def owner_escalations(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, threshold_minutes: int = 240) -> DataFrame:
+    """Failures unresolved for too long, per data product and local day, with their owner."""
+    snap = Snapshot(spark, root, now)
+    return oversight.owner_escalations(snap.failure_logs, snap.adf_jobs, snap.databricks_jobs, snap.data_products, now, threshold_minutes)
+
+
+def monitor_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per poll cycle, how stale final run states were when first stored."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
-    new_log = incidents.record_incidents(snap.incident_log, requests, receipts)
+    return oversight.monitor_latency(snap.job_runs, snap.run_history, snap.failure_logs,
+                                     latest_adf_observation(spark, root), latest_databricks_observation(spark, root))
+
+
+def record_incidents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Append the tickets that the ticketing system confirmed to the incident log; written to ``out``."""
+    replies = read_table(spark, root, "ticket_replies")
+    requests = replies.select("message_id", F.col("data_factory").alias("instance"), F.col("pipeline_name").alias("job_id")).distinct()
+    new_log = incidents.record_incidents(read_table(spark, root, "incident_log"), requests, replies)
     return _write(new_log, out or f"{fresh_folder(spark, 'record_incidents')}/incident_log")
 
 
-def register_jobs(spark: SparkSession, root: str, new_adf: DataFrame | None = None,
-                  new_databricks: DataFrame | None = None, new_products: DataFrame | None = None,
-                  out: str | None = None) -> DataFrame:
-    """Append new registrations with the registry defaults; writes the three tables.
+def register_jobs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Add the requested jobs and products that are not registered yet, with the registry's defaults.
 
-    Returns the new ``adf_jobs`` registry; the others are under ``out``.
+    Writes the three registries as one version under ``out`` and returns the
+    pipelines' one, without its credentials.
     """
-    snap = Snapshot(spark, root, DEFAULT_NOW)
-    store = StateStore(spark, out or fresh_folder(spark, "register_jobs"))
-    tables = {
-        "adf_jobs": snap.adf_jobs if new_adf is None
-        else registry.register_jobs(snap.adf_jobs, new_adf, registry.ADF_DEFAULTS),
-        "databricks_jobs": snap.databricks_jobs if new_databricks is None
-        else registry.register_jobs(snap.databricks_jobs, new_databricks, registry.DATABRICKS_DEFAULTS),
-        "data_products": snap.data_products if new_products is None
-        else registry.register_jobs(snap.data_products, new_products, {}),
+    asked = read_table(spark, root, "new_registrations")
+    same = {c: c for c in ("job_name", "data_product", "schedule", "job_type", "is_tracking", "estimated_duration")}
+    plans = {
+        "adf_jobs": ("adf_job", ["data_factory", "pipeline_name"], registry.ADF_DEFAULTS, {
+            "data_factory": "instance_name", "pipeline_name": "job_id", **same,
+            **{c: c for c in ("incident_creation", "subscription_id", "tenant_id", "resource_group")}}),
+        "databricks_jobs": ("databricks_job", ["workspace_id", "job_id"], registry.DATABRICKS_DEFAULTS, {
+            "workspace_id": "instance_name", "job_id": "job_id", **same}),
+        "data_products": ("data_product", ["data_product"], {}, {c: c for c in ("data_product", "poc", "poc_mudid", "cmdb_ci")}),
     }
+    tables = {}
+    for name, (kind, keys, defaults, names) in plans.items():
+        known = read_table(spark, root, name)
+        new = registry.requested_rows(asked.filter(F.col("kind") == kind), known, names, keys)
+        tables[name] = registry.register_jobs(known, new, defaults)
+    store = StateStore(spark, out or fresh_folder(spark, "register_jobs"))
     store.commit(1, tables)
-    return store.table("adf_jobs", 1)
+    return store.table("adf_jobs", 1).drop("ciid", "client_secret")

@@ -67,7 +67,9 @@ class StateStore:
         path = f"{self.version_path(batch_id)}/{MANIFEST}"
         if not path_exists(self.spark, path, MANIFEST_SCHEMA):
             return None
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+        # A crash while the manifest was written leaves a folder without rows.
+        return None if manifest.isEmpty() else manifest
 
     def is_committed(self, batch_id: int) -> bool:
         return self.manifest(batch_id) is not None
@@ -102,7 +104,7 @@ class StateStore:
         counts = {r[0]: r[1] for r in counted.groupBy("table_name").count().collect()}
         rows = [(batch_id, name, counts.get(name, 0), f"{attempt}/{name}") for name in written_frames]
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA + ", path string")
-        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
         self._paths[batch_id] = {name: path for _, name, _, path in rows}
         return self.spark.createDataFrame([r[:3] for r in rows], MANIFEST_SCHEMA)
 
@@ -129,17 +131,16 @@ class StateStore:
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
     """Append ``rows`` to the table at ``path`` skipping keys already there.
 
-    Each batch writes its own folder ``batch=<id>``; a batch already written
-    is not written again, so a replay appends nothing.
+    Each batch writes into its own folder ``batch=<id>``.  After a crash the
+    batch is given again: rows that were written then are skipped like all
+    others, so each key arrives once.
     """
     target = f"{path.rstrip('/')}/batch={batch_id:012d}"
-    if path_exists(spark, target):
-        return spark.read.parquet(target)
     if path_exists(spark, path):
         known = spark.read.parquet(path).select(F.col(key).alias("_known"))
         rows = rows.join(known, rows[key] == known["_known"], "left_anti")
-    rows.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    rows.write.mode("append").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def read_batches_count(spark: SparkSession, path: str) -> int:

@@ -61,6 +61,15 @@ SCHEMAS: dict[str, str] = {
     ),
     "incident_log": "instance string, pipeline string, incident string, created_dt timestamp_ntz",
     "alert_log": "job_id string, run_id string, workspace_id string, created_dt timestamp_ntz",
+    "ticket_replies": (
+        "message_id string, data_factory string, pipeline_name string, run_id string, http_status int, "
+        "body string, received_at timestamp_ntz"
+    ),
+    "new_registrations": (
+        "kind string, instance_name string, job_id string, job_name string, data_product string, schedule string, "
+        "job_type string, is_tracking string, estimated_duration int, incident_creation int, subscription_id string, "
+        "tenant_id string, resource_group string, poc string, poc_mudid string, cmdb_ci string"
+    ),
 }
 
 TABLES = tuple(SCHEMAS)

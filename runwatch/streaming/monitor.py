@@ -68,7 +68,12 @@ def landed(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end: dt.datetime, with_recheck: bool,
               clock: Callable[[], dt.datetime] | None = None, policy: Policy = DEFAULT_POLICY) -> int | None:
-    """Run every tick up to ``min(end, clock())``; returns the last committed version."""
+    """Run every tick up to ``min(end, clock())``; returns the last committed version.
+
+    Ticks committed by an earlier run are passed over, but for the last,
+    whose outbox or recheck may be missing.  The first new tick then reduces
+    all landed rows again, as some may have landed late in the meantime.
+    """
     store = StateStore(spark, f"{out}/state")
     base = Snapshot(spark, root, start, overrides={
         "adf_runs": landed(spark, out, "adf_runs"), "databricks_runs": landed(spark, out, "databricks_runs"),
@@ -77,9 +82,12 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
     previous: int | None = None
     latest_version: int | None = None
     last_now: dt.datetime | None = None
+    done = (store.latest_batch() or 0) // 10
     for k, now in ticks(start, end):
         if now > limit:
             break
+        if k < done:
+            continue
         landed_adf = base.table("adf_runs").filter(_landed_between(last_now, now))
         landed_dbx = base.table("databricks_runs").filter(_landed_between(last_now, now))
         if latest_version is None:
@@ -115,6 +123,8 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
                 "adf": store.table("latest_adf", cycle_version),
                 "databricks": store.table("latest_databricks", cycle_version)})
             previous = k * 10 + STEP_RECHECK
+        if k == done:
+            latest_version = last_now = None
         log.info("tick %d at %s committed as version %d", k, now, previous)
     return previous
 

@@ -58,7 +58,7 @@ def test_times(spark):
     for bad in ["", "N/A", "2026-13-01T00:00:00Z", "2026-11-31T00:00:00Z", "2026-11-30T25:00:00Z",
                 "2026-11-30T10:61:00Z", " 2026-11-30T06:00:00Z"]:
         assert _one(spark, times.iso_time, bad) is None, bad
-    assert _one(spark, times.epoch_time, 1714567890123, "bigint") == dt.datetime(2024, 5, 1, 12, 51, 30, 123000)
+    assert _one(spark, lambda c: times.epoch_time(c, "ms"), 1714567890123, "bigint") == dt.datetime(2024, 5, 1, 12, 51, 30, 123000)
     assert _one(spark, times.epoch_time, 1714567890123000, "bigint") == dt.datetime(2024, 5, 1, 12, 51, 30, 123000)
     assert _one(spark, times.epoch_time, 0, "bigint") is None
     assert _one(spark, times.epoch_time, -1, "bigint") is None

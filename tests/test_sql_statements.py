@@ -38,7 +38,7 @@ def test_matches_its_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-from runwatch.operators import feeds, matching  # noqa: E402
+from runwatch.operators import feeds, matching, oversight  # noqa: E402
 
 FEED_CASES = {
     "adf_status_map": (jobs.adf_status_map, feeds.ADF_STATUS_MAP_SQL),
@@ -47,6 +47,7 @@ FEED_CASES = {
     "adf_run_url": (jobs.adf_run_url, feeds.ADF_RUN_URL_SQL),
     "mask_parameters": (jobs.mask_parameters, feeds.MASK_PARAMETERS_SQL),
     "epoch_time_parse": (jobs.epoch_time_parse, feeds.EPOCH_TIME_PARSE_SQL),
+    "owner_escalations": (jobs.owner_escalations, oversight.OWNER_ESCALATIONS_SQL),
     "latest_adf_observation": (jobs.latest_adf_observation, feeds.LATEST_ADF_OBSERVATION_SQL),
     "databricks_status_object": (jobs.databricks_status_object, feeds.DATABRICKS_STATUS_OBJECT_SQL),
     "databricks_outcome": (jobs.databricks_outcome, feeds.DATABRICKS_OUTCOME_SQL),
