@@ -9,7 +9,7 @@ The overlap of a candidate pair is then counted per cut of the order and
 summed per pair.
 
 Copies are one class with one set.  In large groups of near copies pairs are
-not spelled out: every member is compared with a central one.  Members that
+not spelled out: every member is compared with one central one.  Members that
 this leaves unconnected are then compared with those that share one of their
 rarest shingles, as any similar set must.
 """
@@ -50,17 +50,17 @@ def size_levels(percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(starts[:-1], np.int64), np.array(differ, np.int64)
 
 
-def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the fragments of each set, and the set each key belongs to.
+def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the fragments of each set, the set each key belongs to, and how many fragments that set fills.
 
     ``hashes`` holds the sorted shingles of all sets, set ``i`` from
     ``offsets[i]``.  Each set is cut for its own size level, and for the one
-    below if that can hold a partner.
+    below if that can hold a partner; there the number is negative.
     """
     n = np.diff(offsets)
     starts, differ = size_levels(percent, 1 << int(max(n, default=1)).bit_length())
     level = np.searchsorted(starts, np.maximum(n, 1), side="right") - 1
-    keys, owners = [], []
+    keys, owners, fills = [], [], []
     for down in (0, 1):
         at = level - down
         wanted = (n > 0) & (at >= 0) & (differ[at] > 0)
@@ -79,13 +79,15 @@ def fragment_keys(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tupl
         owners.append(owner[first])
         # Empty fragments can be the only ones that a pair shares if few others are left.
         filled = np.bincount(owner[first], minlength=len(n))
+        fills.append(filled[owner[first]] * (1 - 2 * down))
         for i in np.flatnonzero(wanted & (filled <= differ[at])).tolist():
             empty = np.setdiff1d(np.arange(cuts[i]), part[first][owner[first] == i].astype(np.int64))
             keys.append(mix(mix(empty.astype(np.uint64) + (np.uint64(at[i]) << np.uint64(40)))))
             owners.append(np.full(len(empty), i))
+            fills.append(np.full(len(empty), filled[i] * (1 - 2 * down)))
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(fills)
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -117,12 +119,12 @@ def _fragments(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, offsets, whole in _sets(batch["text"], size):
-                keys, owner = fragment_keys(hashes, offsets, percent)
+                keys, owner, filled = fragment_keys(hashes, offsets, percent)
                 _, once = np.unique(whole, return_index=True)  # copies have the same fragments
                 first = np.zeros(len(whole), bool)
                 first[once] = True
                 kept = first[owner]
-                yield pa.record_batch({"key": _signed(keys[kept]), "same": _signed(whole[owner[kept]])})
+                yield pa.record_batch({"key": _signed(keys[kept]), "same": _signed(whole[owner[kept]]), "filled": pa.array(filled[kept].astype(np.int32))})
 
     return run
 
@@ -169,14 +171,14 @@ def _rarest(slices: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes that connect every pair of similar sets, directly or through others."""
     fragments = map_arrow(
-        docs.filter("doc_id is not null and text is not null").select("text"), _fragments(size, percent), "key long, same long")
+        docs.filter("doc_id is not null and text is not null").select("text"), _fragments(size, percent), "key long, same long, filled int")
     group = Window.partitionBy("key")
     shared = (
         fragments.withColumn("low", F.min("same").over(group)).withColumn("high", F.max("same").over(group))
-        .filter("low < high").select("key", "same").distinct()
+        .filter("low < high").select("key", "same", "filled").distinct()
     )
     members = written(
-        written(shared, "shared").join(classes, "same").select("key", F.col("same").alias("doc"), "first_id", F.col("n_shingles").alias("n")),
+        written(shared, "shared").join(classes, "same").select("key", F.col("same").alias("doc"), "first_id", "filled", F.col("n_shingles").alias("n")),
         "members")
     wanted = members.select(F.col("first_id").alias("doc_id")).distinct()
     slices = written(
@@ -185,11 +187,18 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
 
     sizes = members.groupBy("key").agg(F.count("*").alias("members"))
     crowded = written(members.join(sizes.filter(F.col("members") > CROWD), "key").select("key", "doc", "n"), "crowded")
-    few = members.join(sizes.filter(F.col("members") <= CROWD), "key").select("key", "doc", "n")
-
-    a = few.select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"))
-    b = few.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"))
-    pairs = a.join(b, "key").filter("a < b").drop("key").distinct()
+    few = members.join(sizes.filter(F.col("members") <= CROWD), "key").select("key", "doc", "n", "filled")
+
+    a = few.select("key", F.col("doc").alias("a"), F.col("n").alias("n_a"), F.col("filled").alias("filled_a"))
+    b = few.select("key", F.col("doc").alias("b"), F.col("n").alias("n_b"), F.col("filled").alias("filled_b"))
+    # Each shingle that two sets differ in spoils one fragment at most; a pair that also shares a crowd is compared there.
+    differ = F.floor((100 - percent) * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    pairs = (
+        a.join(b, "key").filter("a < b and (filled_a > 0 or filled_b > 0)")
+        .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .groupBy("a", "b", "n_a", "n_b", "filled_a").agg(F.count("*").alias("alike"))
+        .filter(F.col("alike") >= F.abs("filled_a") - differ).select("a", "b", "n_a", "n_b").distinct()
+    )
     if crowded.isEmpty():
         return written(_overlaps(written(pairs, "pairs"), slices, percent), "links")
 
@@ -198,7 +207,8 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
     centre = crowded.join(company, "doc").groupBy("key").agg(F.max(F.struct("company", "doc", "n")).alias("centre"))
     crowded = written(crowded.join(centre, "key").select("key", "doc", "n", "centre"), "centred")
     first = F.col("doc") < F.col("centre.doc")
-    stars = crowded.filter("doc != centre.doc").select(
+    best = crowded.groupBy("doc", "n").agg(F.max("centre").alias("centre"))
+    stars = best.filter("doc != centre.doc").select(
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"),
         F.when(first, F.col("n")).otherwise(F.col("centre.n")).alias("n_a"), F.when(first, F.col("centre.n")).otherwise(F.col("n")).alias("n_b"))
     links = written(_overlaps(written(pairs.unionByName(stars).distinct(), "pairs"), slices, percent), "links")
