@@ -145,10 +145,11 @@ def _slices(size: int):
 
 def _overlaps(pairs: DataFrame, slices: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b, n_a, n_b), those whose sets are similar enough."""
-    left = slices.select(F.col("doc").alias("a"), "cut", F.col("shingles").alias("of_a"))
-    right = slices.select(F.col("doc").alias("b"), "cut", F.col("shingles").alias("of_b"))
+    left = slices.select(F.col("doc").alias("a"), "cut", F.col("shingles").alias("of_a")).join(broadcast_if_small(pairs), "a")
+    right = slices.select(F.col("doc").alias("b"), "cut", F.col("shingles").alias("of_b")).join(
+        broadcast_if_small(pairs.select("b")), "b", "left_semi")
     partial = (
-        pairs.join(left, "a").join(right, ["b", "cut"])
+        left.join(right, ["b", "cut"])
         .select("a", "b", "n_a", "n_b", "cut", F.size(F.array_intersect("of_a", "of_b")).cast("long").alias("shared"))
         .groupBy("a", "b", "n_a", "n_b", "cut").agg(F.first("shared").alias("shared"))  # a repeated row has its slices again
     )
@@ -161,7 +162,8 @@ def _overlaps(pairs: DataFrame, slices: DataFrame, percent: int) -> DataFrame:
 
 def _rarest(slices: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of ``docs`` (doc, n, ...), as many as a similar set can lack and one more, with their places."""
-    own = slices.join(docs.select("doc"), "doc", "left_semi").dropDuplicates(["doc", "cut"]).select("doc", F.explode("shingles").alias("shingle"))
+    docs = broadcast_if_small(written(docs, "docs"))
+    own = slices.join(docs, "doc", "left_semi").dropDuplicates(["doc", "cut"]).select("doc", F.explode("shingles").alias("shingle"))
     frequency = own.groupBy("shingle").agg(F.count("*").alias("docs"))
     order = Window.partitionBy("doc").orderBy("docs", "shingle")
     ranked = own.join(frequency, "shingle").withColumn("place", F.row_number().over(order)).join(docs, "doc")
