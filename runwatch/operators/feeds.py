@@ -13,10 +13,13 @@ need a window over a whole job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.functions import errors, params, statuses, times
+from runwatch.sources.tables import ts_lit
 
 FEED_COLUMNS = [
     "platform", "instance", "job_id", "run_id", "raw_status", "status", "start_time", "end_time",
@@ -118,6 +121,29 @@ def _adf_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def of_runs(raw: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Observations of the runs that the one column of ``run_ids`` names."""
+    wanted = run_ids.select(F.col(run_ids.columns[0]).cast("string").alias("_w_run")).distinct()
+    return raw.join(wanted, raw["run_id"].cast("string").eqNullSafe(wanted["_w_run"]), "left_semi")
+
+
+def of_jobs(raw: DataFrame, jobs: DataFrame, instance: str, job: str) -> DataFrame:
+    """All observations of the runs that were ever seen under one of ``jobs`` (instance, job_id).
+
+    Runs are picked by id, so the newest observation of each stays the same
+    as in the whole feed even if a run changed its job.
+    """
+    wanted = jobs.select(F.col("instance").alias("_w_inst"), F.col("job_id").alias("_w_job")).distinct()
+    seen = raw.join(
+        wanted, (raw[instance] == wanted["_w_inst"]) & (raw[job].cast("string") == wanted["_w_job"]), "left_semi")
+    return of_runs(raw, seen.select("run_id"))
+
+
+def updated_since(raw: DataFrame, since: dt.datetime) -> DataFrame:
+    """ADF observations updated at ``since`` or later: the newest one of every run updated since is among them."""
+    return raw.filter(times.iso_time(F.col("last_updated")) >= ts_lit(since))
+
+
 def latest_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
     """Newest observation of every ADF run, normalised.
 

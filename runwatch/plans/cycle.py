@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,17 +36,25 @@ class Cycle:
         # Observations already matched and written by this cycle, if any.
         self._observed = observed
         # Newest observations maintained incrementally by the caller, if any.
-        if latest:
-            self.__dict__.update({f"latest_{k}": v for k, v in latest.items()})
-
-    # -- feeds as of now --------------------------------------------------
-    @cached_property
-    def latest_adf(self) -> DataFrame:
-        return feeds.latest_adf(self.snap.feed("adf_runs"), self.snap.adf_jobs)
-
-    @cached_property
-    def latest_databricks(self) -> DataFrame:
-        return feeds.latest_databricks(self.snap.feed("databricks_runs"))
+        self._latest = latest or {}
+
+    # -- newest observations as of now ------------------------------------
+    # Each step reduces only the part of the feed that it can use, unless the
+    # caller maintains the newest observations.
+    def newest_adf(self, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if "adf" in self._latest:
+            return self._latest["adf"]
+        return feeds.latest_adf(part(self.snap.feed("adf_runs")), self.snap.adf_jobs)
+
+    def newest_databricks(self, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if "databricks" in self._latest:
+            return self._latest["databricks"]
+        return feeds.latest_databricks(part(self.snap.feed("databricks_runs")))
+
+    def newest_of_runs(self, run_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Newest ADF and Databricks observations of the runs that the one column of ``run_ids`` names."""
+        return (self.newest_adf(lambda feed: feeds.of_runs(feed, run_ids)),
+                self.newest_databricks(lambda feed: feeds.of_runs(feed, run_ids)))
 
     # -- work list --------------------------------------------------------
     @cached_property
@@ -67,23 +76,29 @@ class Cycle:
     # -- matching ---------------------------------------------------------
     @cached_property
     def matched_adf(self) -> DataFrame:
-        return matching.match_adf_slot_runs(self.adf_due, self.latest_adf, self.now, self.policy)
+        since = self.now - dt.timedelta(days=self.policy.adf_lookback_days)
+        latest = self.newest_adf(lambda feed: feeds.updated_since(feed, since))
+        return matching.match_adf_slot_runs(self.adf_due, latest, self.now, self.policy)
 
     @cached_property
     def matched_databricks(self) -> DataFrame:
-        return matching.match_databricks_slot_runs(self.databricks_due, self.latest_databricks, self.now)
+        jobs = self.databricks_due.select(F.col("workspace_id").alias("instance"), "job_id")
+        latest = self.newest_databricks(lambda feed: feeds.of_jobs(feed, jobs, "workspace_id", "job_id"))
+        return matching.match_databricks_slot_runs(self.databricks_due, latest, self.now)
 
     @cached_property
     def refreshed_adf(self) -> DataFrame:
         active = self.adf_active.select(
             F.col("data_factory").alias("instance"), F.col("pipeline_name").alias("job_id"), "run_id"
         )
-        return matching.refresh_active_runs(active, self.latest_adf, "ADF")
+        latest = self.newest_adf(lambda feed: feeds.of_runs(feed, active.select("run_id")))
+        return matching.refresh_active_runs(active, latest, "ADF")
 
     @cached_property
     def refreshed_databricks(self) -> DataFrame:
         active = self.databricks_active.select(F.col("workspace_id").alias("instance"), "job_id", "run_id")
-        return matching.refresh_active_runs(active, self.latest_databricks, "Databricks")
+        latest = self.newest_databricks(lambda feed: feeds.of_runs(feed, active.select("run_id")))
+        return matching.refresh_active_runs(active, latest, "Databricks")
 
     def observed(self, platforms: tuple[str, ...] = ("ADF", "Databricks")) -> DataFrame:
         if self._observed is not None:
@@ -150,12 +165,15 @@ class Cycle:
 
     @cached_property
     def adf_retriggers(self) -> DataFrame:
-        return healing.adf_retrigger_matches(self.open_failures, self.latest_adf, self.snap.job_runs, self.now)
+        jobs = self.open_failures.filter(F.col("platform") == "ADF")
+        latest = self.newest_adf(lambda feed: feeds.of_jobs(feed, jobs, "data_factory", "pipeline_name"))
+        return healing.adf_retrigger_matches(self.open_failures, latest, self.snap.job_runs, self.now)
 
     @cached_property
     def databricks_retriggers(self) -> DataFrame:
-        return healing.databricks_retrigger_matches(self.open_failures, self.latest_databricks, self.snap.job_runs,
-                                                    self.policy)
+        jobs = self.open_failures.filter(F.col("platform") == "Databricks")
+        latest = self.newest_databricks(lambda feed: feeds.of_jobs(feed, jobs, "workspace_id", "job_id"))
+        return healing.databricks_retrigger_matches(self.open_failures, latest, self.snap.job_runs, self.policy)
 
     @cached_property
     def retriggers(self) -> DataFrame:

@@ -439,7 +439,8 @@ def refresh_active_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAU
 def upsert_runs(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW, out: str | None = None) -> DataFrame:
     """The new live run table after merging the cycle's observations; written to ``out``."""
     c = _cycle(spark, root, now)
-    new_runs = state.upsert_runs(c.snap.job_runs, c.observed_all, now)
+    observed = _write(c.observed_all, f"{fresh_folder(spark, 'upsert_runs')}/observed")  # used more than once below
+    new_runs = state.upsert_runs(c.snap.job_runs, observed, now)
     return _write(new_runs, out or f"{fresh_folder(spark, 'upsert_runs')}/job_runs")
 
 
@@ -612,7 +613,7 @@ def databricks_monitor_cycle(spark: SparkSession, root: str, now: dt.datetime =
 def state_drift(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Logged runs whose stored status or end time disagrees with the newest observation."""
     c = _cycle(spark, root, now)
-    return audits.state_drift(c.snap.job_runs, c.latest_adf, c.latest_databricks)
+    return audits.state_drift(c.snap.job_runs, *c.newest_of_runs(c.snap.job_runs.select("job_run_id")))
 
 
 def state_integrity_report(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds, healing
+from runwatch.plans.cycle import Cycle
 from runwatch.sources.tables import Snapshot
 
 
@@ -65,12 +66,13 @@ def test_retriggers_equal_sequential_model(spark, scale):
     known = {r[0] for r in snap.job_runs.select("job_run_id").collect()}
     fails = _rows(failures)
 
-    adf = healing.adf_retrigger_matches(failures, latest_adf, snap.job_runs, now)
+    cycle = Cycle(snap)  # reduces only the feeds of jobs with an open failure; the models see every run
+    adf = cycle.adf_retriggers
     got_adf = {r["failed_run_id"]: r["new_run_id"] for r in _rows(adf)}
     want_adf = greedy_adf([f for f in fails if f["platform"] == "ADF"], _rows(latest_adf), known, now)
     assert got_adf == want_adf
 
-    dbx = healing.databricks_retrigger_matches(failures, latest_dbx, snap.job_runs)
+    dbx = cycle.databricks_retriggers
     got_dbx = {r["failed_run_id"]: r["new_run_id"] for r in _rows(dbx)}
     want_dbx = greedy_databricks([f for f in fails if f["platform"] == "Databricks"], _rows(latest_dbx), known)
     assert got_dbx == want_dbx

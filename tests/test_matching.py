@@ -12,7 +12,7 @@ import datetime as dt
 import pytest
 
 from conftest import data_dir
-from runwatch.operators import matching, state
+from runwatch.operators import feeds, matching, state
 from runwatch.plans.cycle import Cycle
 from runwatch.sources.tables import Snapshot
 
@@ -61,7 +61,9 @@ def model_databricks(due, latest, now):
 def test_cycle_matches_models(spark, scale, now):
     snap = Snapshot(spark, data_dir(scale), now)
     c = Cycle(snap)
-    latest_adf, latest_dbx = _rows(c.latest_adf), _rows(c.latest_databricks)
+    # The cycle reduces parts of the feeds only; the models see every run.
+    latest_adf = _rows(feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs))
+    latest_dbx = _rows(feeds.latest_databricks(snap.feed("databricks_runs")))
 
     got = {(r["instance"], r["job_id"], r["schedule"]): r["run_id"] for r in _rows(c.matched_adf)}
     assert got == model_adf(_rows(c.adf_due), latest_adf, now)
