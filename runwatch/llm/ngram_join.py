@@ -164,10 +164,12 @@ def _rarest(slices: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of ``docs`` (doc, n, ...), as many as a similar set can lack and one more, with their places."""
     docs = broadcast_if_small(written(docs, "docs"))
     own = slices.join(docs, "doc", "left_semi").dropDuplicates(["doc", "cut"]).select("doc", F.explode("shingles").alias("shingle"))
-    frequency = own.groupBy("shingle").agg(F.count("*").alias("docs"))
-    order = Window.partitionBy("doc").orderBy("docs", "shingle")
-    ranked = own.join(frequency, "shingle").withColumn("place", F.row_number().over(order)).join(docs, "doc")
-    return ranked.filter((F.col("docs") > 1) & (F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)).drop("docs")
+    frequency = own.groupBy("shingle").agg(F.count("*").alias("docs")).filter("docs > 1")
+    # Shingles of one document come first in its order: they take up places, but need no row.
+    group = Window.partitionBy("doc")
+    ranked = own.join(frequency, "shingle").join(docs, "doc").withColumn(
+        "place", F.col("n") - F.count("*").over(group) + F.row_number().over(group.orderBy("docs", "shingle")))
+    return ranked.filter(F.col("place") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1).drop("docs")
 
 
 def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -219,9 +221,12 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
     part = components(links).withColumnRenamed("node", "doc")
     placed = crowded.join(part, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     centres = placed.filter("doc = centre.doc").select("key", F.col("component").alias("main"))
-    outside = placed.join(centres, "key").filter("component != main").select("doc").distinct()
+    apart = written(placed.join(centres, "key").filter("component != main").select("key", "doc"), "apart")
+    outside = apart.select("doc").distinct()
+    # Groups that hang together need no second look.
+    open_groups = placed.join(apart.select("key").distinct(), "key", "left_semi")
     rare = written(
-        _rarest(slices, placed.select("doc", "n", "component").distinct(), percent).join(outside.withColumn("outside", F.lit(True)), "doc", "left"), "rare")
+        _rarest(slices, open_groups.select("doc", "n", "component").distinct(), percent).join(outside.withColumn("outside", F.lit(True)), "doc", "left"), "rare")
     side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("doc", "n", "component", "place")]
     # Of two similar sets, the rarest shingles up to this place have one in common.
     least = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
