@@ -22,6 +22,9 @@ ASIDE = set("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = set(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer header "
     "menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Those of them for what readers write, which can be longer than the article.
+READERS = set("comment comments disqus replies".split())
+HOLDS = ("has-", "with-", "without-", "no-")
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 # Labelled blocks: words and share of linked words of the block, the one before and the one after; marked as aside; main text.
@@ -34,61 +37,113 @@ LABELLED = [
 ]
 
 
+class _Part:
+    """An article, a main element or one marked as aside, with the unlinked words that it holds."""
+
+    def __init__(self, within: _Part | None, aside: bool = False, firm: bool = False, article: bool = False, main: bool = False):
+        self.within, self.aside, self.firm, self.article, self.main = within, aside, firm, article, main
+        self.words = self.unsure = self.plain = 0  # all; outside firm asides; outside all asides
+        self.longest = self.plain_article = 0  # longest article outside firm asides, and outside all asides
+
+    def add_to_outer(self) -> None:
+        outer = self.within
+        outer.words += self.words
+        outer.main |= self.main
+        if self.aside and self.firm:
+            return
+        outer.unsure += self.unsure
+        outer.longest = max(outer.longest, self.unsure if self.article else self.longest)
+        if not self.aside:
+            outer.plain += self.plain
+            outer.plain_article = max(outer.plain_article, self.plain if self.article else self.plain_article)
+
+    def wraps_page(self) -> bool:
+        """Whether this aside holds what the page, or the part around it, is about."""
+        outer = self.within
+        if self.main:
+            return True
+        if self.firm:
+            return not outer.plain_article and 10 * self.words > 9 * outer.words
+        if self.longest >= outer.longest and self.longest > outer.plain and 10 * self.longest > outer.unsure:
+            return True
+        return not outer.plain_article and 2 * self.unsure > outer.unsure and self.unsure > 2 * outer.plain
+
+
 class _Blocks(HTMLParser):
     """Collects text blocks as [text, words, linked words, marked as aside]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[list] = []
-        self._open: list[tuple[str, bool, bool]] = []  # element, hidden, aside
-        self._parts: list[tuple[str, bool]] = []
+        self._parts = [_Part(None)]
+        self._open: list[tuple[str, bool, _Part]] = [("", False, self._parts[0])]  # element, hidden, innermost part
+        self._pieces: list[tuple[str, bool]] = []
         self._links = 0
         self._articles = 0
 
     def _end_block(self) -> None:
-        text = " ".join("".join(part for part, _ in self._parts).split())
+        text = " ".join("".join(piece for piece, _ in self._pieces).split())
         if text:
-            linked = sum(len(part.split()) for part, link in self._parts if link)
-            self.found.append([text, text.count(" ") + 1, linked, any(aside for _, _, aside in self._open)])
-        self._parts = []
+            linked = sum(len(piece.split()) for piece, link in self._pieces if link)
+            n, part = text.count(" ") + 1, self._open[-1][2]
+            self.found.append([text, n, linked, part])
+            part.words += max(0, n - linked)
+        self._pieces = []
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_block()
         if tag == "br":
-            self._parts.append((" ", False))
+            self._pieces.append((" ", False))
         if tag in VOID:
             return
         if tag == "a":
             self._links += 1
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in v.lower().replace("-", " ").replace("_", " ").split()}
-        hidden = tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
+        # A name like has-sidebar tells what an element holds, not what it is.
+        named = {w for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().replace("_", "-").split()
+                 if not name.startswith(HOLDS) for w in name.split("-")} & ASIDE_WORDS
+        _, hidden, part = self._open[-1]
+        hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         # The header of an article holds its title.
-        aside = tag in ASIDE and not (tag == "header" and self._articles) or bool(named & ASIDE_WORDS) and tag not in ("html", "body", "article", "main")
+        element = tag in ASIDE and not (tag == "header" and self._articles)
+        aside = element or bool(named) and tag not in ("html", "body", "article", "main")
         self._articles += tag == "article"
+        if aside or tag in ("article", "main"):
+            part = _Part(part, aside, element and tag != "form" or bool(named & READERS), tag == "article", tag == "main")
+            self._parts.append(part)
         if tag in BLOCKS or hidden or aside:
-            self._open.append((tag, hidden, aside))
+            self._open.append((tag, hidden, part))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._end_block()
         if tag == "a":
             self._links = max(0, self._links - 1)
-        for i in range(len(self._open) - 1, -1, -1):
+        for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
-                self._articles -= sum(t == "article" for t, _, _ in self._open[i:])
-                del self._open[i:]
+                self._close(i)
                 break
 
+    def _close(self, i: int) -> None:
+        self._articles -= sum(t == "article" for t, _, _ in self._open[i:])
+        del self._open[i:]
+
     def handle_data(self, data):
-        if not any(hidden for _, hidden, _ in self._open):
-            self._parts.append((data, self._links > 0))
+        if not self._open[-1][1]:
+            self._pieces.append((data, self._links > 0))
 
     def blocks(self, html: str) -> list[list]:
         self.feed(html)
         self.close()
         self._end_block()
-        return self.found
+        for part in self._parts:
+            part.unsure = part.plain = part.words
+        for part in self._parts[:0:-1]:  # inner ones first
+            part.add_to_outer()
+        outside = {self._parts[0]: False}
+        for part in self._parts[1:]:
+            outside[part] = outside[part.within] or part.aside and not part.wraps_page()
+        return [[text, n, linked, outside[part]] for text, n, linked, part in self.found]
 
 
 def features(blocks: list[list]) -> list[tuple[float, ...]]:
@@ -129,8 +184,10 @@ def extract(pages: DataFrame) -> DataFrame:
     """Main text of each page of (page_id, url, html): page_id, url, text, n_chars.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    reader comments are left out.  White space within a block becomes one
-    blank.  A null page is empty.
+    reader comments are left out.  An element marked as one of these that
+    holds the page's article, or most of its text, only wraps the page and
+    counts as unmarked.  White space within a block becomes one blank.  A null
+    page is empty.
     """
     tree = train(pages.sparkSession)
 

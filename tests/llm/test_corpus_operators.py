@@ -178,6 +178,24 @@ def test_main_text_of_pages(spark):
     assert found[2]["text"] == found[3]["text"] == "" and found[None]["text"] == "unclosed text & more"
 
 
+def marked_blocks(html):
+    return {text: aside for text, _, _, aside in pages._Blocks().blocks(html)}
+
+
+@pytest.mark.parametrize("opening", ['<div class="content has-sidebar">', '<div class="page-sidebar-left">', "<form action=/>", '<form><div id="widget-area">'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_do_not_mark_the_article(opening, inner):
+    text, side, notice = "The story goes on for a while. " * 9, "Other stories that readers liked", "We use cookies on all of these pages"
+    found = marked_blocks(f'<div class="notice">{notice}</div>{opening}<{inner}><p>{text}</{inner}><div class="sidebar">{side}</div>')
+    assert found == {notice: True, text.strip(): False, side: True}
+
+
+def test_asides_longer_than_the_article_stay_marked():
+    story, long = "A short story of seven words.", "I have read this and have much to say. " * 9
+    for aside in ('<div id="comments"><article>{}</article></div>', '<div class="related">{}</div>', "<footer>{}</footer>"):
+        assert marked_blocks(f"<main><article>{story}</article>{aside.format(long)}</main>") == {story: False, long.strip(): True}
+
+
 def test_bundled_pages_give_their_article(spark):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001/pages.parquet")
     for r in pages.extract(table).join(table.select("page_id", "html"), "page_id").collect():
