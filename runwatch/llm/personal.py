@@ -43,7 +43,8 @@ _STEPS = (
     (re.compile(rf"\bplus\s+(?={_SPELLED}|[0-9])", re.IGNORECASE), lambda m: "+"),
     (re.compile(rf"{_SPELLED}(?:[\s,-]+(?=(?:{_SPELLED}|[0-9]\b)))?", re.IGNORECASE), lambda m: _DIGITS[re.match("[a-z]+", m[0].lower())[0]]),
 )
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|@|[.])\s*[\])}}>]|(?:{_SPELLED}[\s,-]+){{4}}", re.IGNORECASE)
+# What at least one of the steps needs to change a text.
+_HINT = re.compile(rf"\b(?:dot|{'|'.join(_DIGITS)})\b|\bplus\s+[0-9]|[\[({{<]\s*(?:at|@|[.])\s*[\])}}>]", re.IGNORECASE)
 _BEYOND_LATIN = re.compile("[^\\x00-ɏ]")
 
 
@@ -96,10 +97,12 @@ class Rewritten:
     """A text after some rewriting, with the source span of each of its characters."""
 
     def __init__(self, text: str):
-        kept = [(p, i) for i, c in enumerate(text) if (p := _character(c))] if _BEYOND_LATIN.search(text) else list(zip(text, range(len(text))))
-        self.text = "".join(p for p, _ in kept)
-        self.start = [i for _, i in kept]
-        self.end = [i + 1 for _, i in kept]
+        self.text, self.start = text, list(range(len(text)))
+        if _BEYOND_LATIN.search(text):
+            kept = [(p, i) for i, c in enumerate(text) if (p := _character(c))]
+            self.text = "".join(p for p, _ in kept)
+            self.start = [i for _, i in kept]
+        self.end = [i + 1 for i in self.start]
 
     def apply(self, pattern: re.Pattern, replacement) -> None:
         parts, start, end, at = [], [], [], 0
