@@ -118,7 +118,7 @@ class Rewritten:
 
 
 def disguised(text: str, base: list[Span]) -> list[Span]:
-    """Identifiers that show only after undoing disguises, and overlap none of ``base``."""
+    """Identifiers that show only after undoing disguises, those that reach beyond a span of ``base`` included."""
     if not _HINT.search(text) and not _BEYOND_LATIN.search(text):
         return []
     plain = Rewritten(text)
@@ -127,7 +127,7 @@ def disguised(text: str, base: list[Span]) -> list[Span]:
     if plain.text == text:
         return []
     found = [(kind, plain.start[a], plain.end[b - 1]) for kind, a, b in find(plain.text)]
-    return [s for s in found if not any(a < s[2] and s[1] < b for _, a, b in base)]
+    return [s for s in found if not any(a <= s[1] and s[2] <= b for _, a, b in base)]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Lookalike letters, wide and foreign digits, invisible characters, spelled
     digits and written-out at and dot are undone in a copy of the text that
     remembers where each character came from, so disguised identifiers are
-    reported at their place in the source.  Null texts are empty.
+    reported at their place in the source.  One that is plainly written in part
+    is reported whole, beside its plain part.  Null texts are empty.
 
     Returns per row: doc_id, n_email, n_ip, n_card, n_phone and base_sha256
     (plainly written ones), spans (all) and n_disguised.
