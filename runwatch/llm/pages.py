@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -16,7 +17,7 @@ from runwatch.llm.tables import map_arrow
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
-HIDDEN = set("head script style noscript template svg canvas iframe object select textarea button".split())
+HIDDEN = set("head title script style noscript template svg canvas iframe object select textarea button".split())
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
 ASIDE = set("nav header footer aside form menu dialog".split())
 ASIDE_WORDS = set(
@@ -25,6 +26,20 @@ ASIDE_WORDS = set(
 # Those of them for what readers write, which can be longer than the article.
 READERS = set("comment comments disqus replies".split())
 HOLDS = ("has-", "with-", "without-", "no-")
+# Elements that the start of another one ends, if their end tag was left out, and the elements beyond which it doesn't.
+_CELLS, _ROWS = ("td", "th"), ("td", "th", "tr")
+_GROUPS = (*_ROWS, "caption", "thead", "tbody", "tfoot")
+ENDED_BY = {
+    "li": (("li",), {"ul", "ol", "menu"}), "dt": (("dt", "dd"), {"dl"}), "dd": (("dt", "dd"), {"dl"}),
+    "td": (_CELLS, {"table"}), "th": (_CELLS, {"table"}), "tr": ((*_ROWS, "caption"), {"table"}),
+    "thead": (_GROUPS, {"table"}), "tbody": (_GROUPS, {"table"}), "tfoot": (_GROUPS, {"table"}),
+    "option": (("option",), {"select", "datalist"}), "optgroup": (("option", "optgroup"), {"select"}),
+}
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li "
+    "main menu nav ol p pre section summary table ul".split())
+PARAGRAPH_WITHIN = {"button", "caption", "object", "table", "td", "template", "th"}
+IN_HEAD = set("base head link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
 # Labelled blocks: words and share of linked words of the block, the one before and the one after; marked as aside; main text.
@@ -79,7 +94,7 @@ class _Blocks(HTMLParser):
         self._open: list[tuple[str, bool, _Part]] = [("", False, self._parts[0])]  # element, hidden, innermost part
         self._pieces: list[tuple[str, bool]] = []
         self._links = 0
-        self._articles = 0
+        self._count = Counter()  # of open elements
 
     def _end_block(self) -> None:
         text = " ".join("".join(piece for piece, _ in self._pieces).split())
@@ -93,6 +108,7 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self._end_block()
+        self._end_implied(tag)
         if tag == "br":
             self._pieces.append((" ", False))
         if tag in VOID:
@@ -105,30 +121,52 @@ class _Blocks(HTMLParser):
         _, hidden, part = self._open[-1]
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
         # The header of an article holds its title.
-        element = tag in ASIDE and not (tag == "header" and self._articles)
+        element = tag in ASIDE and not (tag == "header" and self._count["article"])
         aside = element or bool(named) and tag not in ("html", "body", "article", "main")
-        self._articles += tag == "article"
         if aside or tag in ("article", "main"):
             part = _Part(part, aside, element and tag != "form" or bool(named & READERS), tag == "article", tag == "main")
             self._parts.append(part)
         if tag in BLOCKS or hidden or aside:
             self._open.append((tag, hidden, part))
+            self._count[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self._end_block()
         if tag == "a":
             self._links = max(0, self._links - 1)
+        if self._count[tag]:
+            self._close(next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag))
+
+    def _end_implied(self, tag: str) -> None:
+        """Closes what the start of ``tag`` ends."""
+        if self._open[-1][0] == "head" and tag not in IN_HEAD or self._count["head"] and tag == "body":
+            self.handle_endtag("head")
+        if tag in ENDS_PARAGRAPH:
+            self._end_nearest(("p",), PARAGRAPH_WITHIN)
+        if tag in ENDED_BY:
+            self._end_nearest(*ENDED_BY[tag])
+
+    def _end_nearest(self, tags: tuple[str, ...], within: set[str]) -> None:
+        """Closes the outermost open element of ``tags`` inside the nearest of ``within``."""
+        if not any(self._count[t] for t in tags):
+            return
+        found = 0
         for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i][0] == tag:
-                self._close(i)
+            if self._open[i][0] in within:
                 break
+            if self._open[i][0] in tags:
+                found = i
+        if found:
+            self._close(found)
 
     def _close(self, i: int) -> None:
-        self._articles -= sum(t == "article" for t, _, _ in self._open[i:])
+        self._count.subtract(t for t, _, _ in self._open[i:])
         del self._open[i:]
 
     def handle_data(self, data):
+        if self._open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         if not self._open[-1][1]:
             self._pieces.append((data, self._links > 0))
 

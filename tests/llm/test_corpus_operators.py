@@ -196,6 +196,20 @@ def test_asides_longer_than_the_article_stay_marked():
         assert marked_blocks(f"<main><article>{story}</article>{aside.format(long)}</main>") == {story: False, long.strip(): True}
 
 
+@pytest.mark.parametrize(("html", "expected"), [
+    ("<html><head><meta charset=utf-8><title>T</title><body><p>One two.", {"One two.": False}),
+    ("<head><title>T</title><style>p{}</style><p>One two.<p>Three.", {"One two.": False, "Three.": False}),
+    ("<head><title>T</title>One two.", {"One two.": False}),
+    ("<title>T</title><p>One two.", {"One two.": False}),
+    ("<p class=ad>Buy this.<p>One two three.<div>Four.</div>", {"Buy this.": True, "One two three.": False, "Four.": False}),
+    ("<ul><li class=ad>Buy<ul><li>now</ul><li>One two three four.</ul>", {"Buy": True, "now": True, "One two three four.": False}),
+    ("<table><tr class=ad><td>Buy<tr><td class=ad>this<td>One two three four.</table>", {"Buy": True, "this": True, "One two three four.": False}),
+    ("<dl><dt hidden>No<dd>One two.</dl>", {"One two.": False}),
+])
+def test_elements_end_without_end_tags(html, expected):
+    assert marked_blocks(html) == expected
+
+
 def test_bundled_pages_give_their_article(spark):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001/pages.parquet")
     for r in pages.extract(table).join(table.select("page_id", "html"), "page_id").collect():
