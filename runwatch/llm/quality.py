@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.llm.tables import map_arrow, written
 from runwatch.llm.words import Chunk, Words, chunks, cut, is_space, lowered, mix, span_hashes, words
 
-# Frequent function words of each language that has a reference of its own.
+# Frequent function words of some languages; those of others are taken from the corpus.
 COMMON_WORDS = {
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "en": "the of and to in a is that for it as was with be by on not he this are or his from at",
@@ -20,6 +21,9 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par sur pas au avec",
 }
 OTHER = ""
+FREQUENT_WORDS = 20
+# A language with fewer texts has no reference of its own.
+LEAST_TEXTS = 5
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 50
@@ -87,8 +91,35 @@ def _lists(table: np.ndarray) -> pa.Array:
         pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.ravel().astype(np.int64)))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each word, given by its hash, occurs in the texts of each language."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            found = words(chunk)
+            langs = np.array(batch["lang"].slice(chunk.row, chunk.rows).to_pylist(), object)
+            row = np.repeat(np.arange(chunk.rows), np.diff(found.first))
+            for lang in set(langs):
+                word, n = np.unique(found.hash[(langs == lang)[row]], return_counts=True)
+                yield pa.record_batch({"lang": pa.array([lang] * len(word), pa.string()), "word": word.view(np.int64), "n": n.astype(np.int64)})
+
+
+def frequent_words(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Sorted hashes of the most frequent words of each language of ``docs`` that has enough texts and no list above."""
+    langs = docs.filter(~F.col("lang").isin(OTHER, *COMMON_WORDS)).groupBy("lang").count().filter(F.col("count") >= LEAST_TEXTS)
+    found = {r["lang"]: [] for r in langs.collect()}  # a row for each language
+    if not found:
+        return {}
+    counts = map_arrow(docs.filter(F.col("lang").isin(*found)).select("text", "lang"), _count_words, "lang string, word long, n long")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    counts = counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("place", place).filter(F.col("place") <= FREQUENT_WORDS)
+    for r in counts.collect():
+        found[r["lang"]].append(r["word"])
+    return {lang: np.sort(np.array(own, np.int64).view(np.uint64)) for lang, own in found.items()}
+
+
+def _measure(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     keys, word = _word_keys()
+    rest = len(keys) + FREQUENT_WORDS
     for batch in batches:
         for chunk in chunks(batch["text"]):
             rows, chars = chunk.rows, chunk.chars
@@ -97,23 +128,28 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row = np.repeat(np.arange(rows), np.diff(chunk.offsets))
             classes = _histogram(row, np.where(chars < 128, _CLASS_OF[np.minimum(chars, 127)], 7), rows, _CLASSES)
             at = np.minimum(np.searchsorted(keys, found.hash), len(keys) - 1)
-            common = np.where(keys[at] == found.hash, word[at], len(keys))
+            common = np.where(keys[at] == found.hash, word[at], rest)
             in_row = np.repeat(np.arange(rows), np.diff(found.first))
+            langs = np.array(batch["lang"].slice(chunk.row, rows).to_pylist() if frequent else [], object)
+            for lang in frequent.keys() & set(langs):
+                own = frequent[lang]
+                mine = np.flatnonzero((langs == lang)[in_row] & (common == rest) & np.isin(found.hash, own))
+                common[mine] = len(keys) + np.searchsorted(own, found.hash[mine])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].slice(chunk.row, rows), "lang": batch["lang"].slice(chunk.row, rows),
                 "n_words": np.diff(found.first).astype(np.int64),
                 "word_chars": np.bincount(in_row, weights=found.end - found.start, minlength=rows).astype(np.int64),
                 "n_symbols": classes[:, 5].astype(np.int64), "n_dup_lines": _repeated_lines(chunk, exact).astype(np.int64),
                 "n_repeat_words": _repeated_words(found, exact(found.start, found.end), rows).astype(np.int64),
-                "classes": _lists(classes), "common": _lists(_histogram(in_row, common, rows, len(keys) + 1))})
+                "classes": _lists(classes), "common": _lists(_histogram(in_row, common, rows, rest + 1))})
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _totals(batches: Iterator[pa.RecordBatch], known: set[str]) -> Iterator[pa.RecordBatch]:
     """Histogram sums per language that has a reference, and over all texts, for each batch."""
     for batch in batches:
-        langs = np.array([x if x in COMMON_WORDS else OTHER for x in batch["lang"].to_pylist()], object)
+        langs = np.array([x if x in known else OTHER for x in batch["lang"].to_pylist()], object)
         table = np.hstack([_matrix(batch[c]) for c in ("classes", "common")])
-        for lang in (*COMMON_WORDS, OTHER):
+        for lang in {*langs, OTHER}:
             own = table if lang == OTHER else table[langs == lang]
             if len(own):
                 yield pa.record_batch({"lang": [lang], "sums": _lists(own.sum(axis=0, keepdims=True))})
@@ -165,16 +201,22 @@ def assess(docs: DataFrame, min_words: int = MIN_WORDS, max_class: float = MAX_C
     of them in repeated five-word windows.  A text of ``min_words`` or more
     is also dropped if its character classes or its common words are
     distributed too unlike all texts of its language (of the whole corpus, if
-    the language is null or has no list of common words).  Null texts have no
-    words.  Returns the statistics, base_failed, kept and both distances.
+    the language is null or has fewer than LEAST_TEXTS texts).  Null texts have
+    no words.  Returns the statistics, base_failed, kept and both distances.
     """
+    frequent = frequent_words(docs)
+    known = {*COMMON_WORDS, *frequent}
     measured = written(
-        map_arrow(docs.select("doc_id", "text", "lang"), _measure,
+        map_arrow(docs.select("doc_id", "text", "lang"), partial(_measure, frequent=frequent),
                   _MEASURES.replace("doc_id long", "doc_id long, lang string") + ", classes array<long>, common array<long>"), "measured")
-    sums = map_arrow(measured.select("lang", "classes", "common"), _totals, "lang string, sums array<long>")
+    sums = map_arrow(measured.select("lang", "classes", "common"), partial(_totals, known=known), "lang string, sums array<long>")
     sums = sums.select("lang", F.posexplode("sums").alias("at", "n")).groupBy("lang", "at").agg(F.sum("n").alias("n"))
-    references = {lang: np.zeros(_CLASSES + len(_WORDS) + 1) for lang in (*COMMON_WORDS, OTHER)}
-    for r in sums.collect():  # a row for each histogram bin of each language listed above
+    references = {lang: np.zeros(_CLASSES + len(_WORDS) + FREQUENT_WORDS + 1) for lang in (*known, OTHER)}
+    for r in sums.collect():  # a row for each histogram bin of each language
         references[r["lang"]][r["at"]] = r["n"]
+    # Bins of a language's own words mean nothing across languages.
+    own = slice(_CLASSES + len(_WORDS), -1)
+    references[OTHER][-1] += references[OTHER][own].sum()
+    references[OTHER][own] = 0
     return map_arrow(measured, _judge(references, min_words, max_class, max_word),
                      _MEASURES + ", base_failed boolean, kept boolean, class_distance double, word_distance double")
