@@ -42,13 +42,35 @@ PARAGRAPH_WITHIN = {"button", "caption", "object", "table", "td", "template", "t
 IN_HEAD = set("base head link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 
-# Labelled blocks: words and share of linked words of the block, the one before and the one after; marked as aside; main text.
+# Labelled blocks: words and share of linked words of the block, the one before and the one after (none: 0 words);
+# 1 if marked as aside, -1 if in an article or main element, else 0; main text.
 LABELLED = [
+    # Text and headings, in articles and without any mark.
     (40, 0, 12, 0, 55, 0, 0, 1), (3, 0, 60, 0, 45, 0, 0, 1), (9, 0, 8, 0, 70, 0, 0, 1), (1, 0, 35, 0, 9, 0.1, 0, 1),
-    (120, 0.05, 80, 0, 90, 0, 0, 1), (25, 0.2, 30, 0, 14, 0, 0, 1), (2, 0, 0, 0, 0, 0, 0, 1), (6, 0, 1, 1, 50, 0, 0, 1),
+    (120, 0.05, 80, 0, 90, 0, 0, 1), (25, 0.2, 30, 0, 14, 0, 0, 1), (2, 0, 0, 0, 0, 0, 0, 1), (6, 0, 1, 0, 50, 0, 0, 1),
+    (5, 0, 1, 1, 40, 0, 0, 1), (8, 0, 2, 1, 12, 0, 0, 1), (2, 0, 1, 1, 3, 0, 0, 1), (20, 0, 3, 1, 25, 0, 0, 1),
+    (6, 0, 50, 0, 2, 1, 0, 1), (14, 0, 30, 0, 1, 1, 0, 1), (3, 0, 2, 0, 3, 1, 0, 1), (20, 0, 40, 0, 0, 0, 0, 1),
+    (35, 0, 2, 1, 1, 1, 0, 1), (60, 0.05, 3, 1, 0, 0, 0, 1), (45, 0, 0, 0, 2, 1, 0, 1), (35, 0, 1, 1, 0, 0, 0, 1),
+    (4, 0, 2, 1, 1, 1, -1, 1), (3, 0, 1, 1, 0, 0, -1, 1), (10, 0, 0, 0, 2, 1, -1, 1), (14, 0.1, 3, 1, 2, 1, -1, 1), (8, 0, 1, 1, 0, 0, -1, 1),
+    # Short lines that other text stands before or after.
+    (8, 0, 1, 0, 0, 0, 0, 1), (12, 0, 2, 0, 0, 0, 0, 1), (5, 0, 3, 0, 0, 0, 0, 1), (20, 0, 2, 0, 0, 0, 0, 1),
+    (14, 0, 1, 0, 2, 0, 0, 1), (9, 0.1, 2, 0, 1, 0, 0, 1), (20, 0, 3, 0, 2, 0, 0, 1), (11, 0, 0, 0, 0, 0, 0, 1),
+    (14, 0, 1, 0, 2, 1, 0, 1), (9, 0, 2, 0, 1, 1, 0, 1), (3, 0, 3, 0, 3, 1, 0, 1), (20, 0, 3, 0, 2, 1, 0, 1),
+    (14, 0, 1, 1, 2, 0, 0, 1), (9, 0.1, 2, 1, 1, 0, 0, 1), (20, 0, 3, 1, 2, 0, 0, 1), (3, 0, 3, 1, 3, 0, 0, 1),
+    (20, 0.1, 0, 0, 1, 0, 0, 1), (11, 0, 0, 0, 2, 0, 0, 1), (4, 0, 0, 0, 3, 0, 0, 1),
+    # Text before long lists of links or a paragraph with many.
+    (30, 0, 40, 0, 30, 1, 0, 1), (10, 0, 10, 0, 12, 1, 0, 1), (18, 0, 3, 0, 60, 1, 0, 1), (100, 0, 1, 1, 40, 1, 0, 1), (60, 0, 80, 0, 100, 1, 0, 1),
+    (5, 0, 2, 1, 40, 0.4, 0, 1), (8, 0, 0, 0, 30, 0.4, 0, 1), (12, 0, 3, 1, 20, 1, -1, 1), (8, 0, 30, 1, 60, 1, -1, 1), (40, 0, 0, 0, 30, 1, 0, 1), (10, 0, 0, 0, 30, 1, -1, 1),
+    # Copyright lines and notices without a mark: short, with links or nothing on both sides.
+    (8, 0, 1, 1, 0, 0, 0, 0), (12, 0, 2, 1, 0, 0, 0, 0), (5, 0, 3, 1, 0, 0, 0, 0), (20, 0, 2, 1, 0, 0, 0, 0),
+    (14, 0, 1, 1, 2, 1, 0, 0), (9, 0.1, 2, 1, 1, 1, 0, 0), (3, 0, 3, 1, 3, 1, 0, 0), (20, 0, 3, 1, 2, 1, 0, 0),
+    (20, 0.1, 0, 0, 1, 1, 0, 0), (11, 0, 0, 0, 2, 1, 0, 0), (4, 0, 0, 0, 3, 1, 0, 0),
+    (10, 0, 30, 1, 30, 1, 0, 0), (10, 0, 60, 1, 0, 0, 0, 0), (15, 0, 0, 0, 30, 1, 0, 0), (4, 0, 30, 1, 1, 1, 0, 0), (18, 0, 2, 1, 60, 1, 0, 0),
+    # Marked blocks and lists of links.
     (1, 1, 1, 1, 1, 1, 1, 0), (2, 1, 1, 1, 9, 0, 1, 0), (9, 0, 1, 1, 7, 0, 1, 0), (12, 0.1, 40, 0, 0, 0, 1, 0),
-    (45, 0, 30, 0, 20, 0, 1, 0), (4, 0, 60, 0, 3, 0.5, 1, 0), (1, 1, 2, 1, 1, 1, 0, 0), (3, 1, 2, 1, 4, 1, 0, 0),
-    (5, 1, 4, 0.9, 60, 0, 0, 0), (2, 1, 50, 0, 2, 1, 0, 0),
+    (45, 0, 30, 0, 20, 0, 1, 0), (4, 0, 60, 0, 3, 0.5, 1, 0), (120, 0, 60, 0, 40, 0, 1, 0), (6, 0, 12, 0, 30, 0, 1, 0),
+    (1, 1, 2, 1, 1, 1, 0, 0), (3, 1, 2, 1, 4, 1, 0, 0), (5, 1, 4, 0.9, 60, 0, 0, 0), (2, 1, 50, 0, 2, 1, 0, 0),
+    (3, 1, 40, 0, 30, 0, -1, 0), (40, 1, 40, 0, 30, 0, 0, 0),
 ]
 
 
@@ -85,7 +107,7 @@ class _Part:
 
 
 class _Blocks(HTMLParser):
-    """Collects text blocks as [text, words, linked words, marked as aside]."""
+    """Collects text blocks as [text, words, linked words, marked as aside, in an article or main element]."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -178,22 +200,23 @@ class _Blocks(HTMLParser):
             part.unsure = part.plain = part.words
         for part in self._parts[:0:-1]:  # inner ones first
             part.add_to_outer()
-        outside = {self._parts[0]: False}
+        outside, inside = {self._parts[0]: False}, {self._parts[0]: False}
         for part in self._parts[1:]:
             outside[part] = outside[part.within] or part.aside and not part.wraps_page()
-        return [[text, n, linked, outside[part]] for text, n, linked, part in self.found]
+            inside[part] = inside[part.within] or not part.aside
+        return [[text, n, linked, outside[part], inside[part]] for text, n, linked, part in self.found]
 
 
 def features(blocks: list[list]) -> list[tuple[float, ...]]:
-    """Words and link density of each block and its neighbours, and whether it is marked as aside."""
-    own = [(0.0, 0.0), *((float(n), linked / n) for _, n, linked, _ in blocks), (0.0, 0.0)]
-    return [(*own[i + 1], *own[i], *own[i + 2], float(b[3])) for i, b in enumerate(blocks)]
+    """Words and link density of each block and its neighbours, and whether it is marked as aside (1) or main text (-1)."""
+    own = [(0.0, 0.0), *((float(n), linked / n) for _, n, linked, *_ in blocks), (0.0, 0.0)]
+    return [(*own[i + 1], *own[i], *own[i + 2], 1.0 if b[3] else -float(b[4])) for i, b in enumerate(blocks)]
 
 
 def train(spark: SparkSession, labelled: list[tuple] = LABELLED) -> tuple:
     """A decision tree over labelled blocks, as nested (feature, threshold, below, above) with labels at its leaves."""
     table = spark.createDataFrame([(Vectors.dense(row[:-1]), float(row[-1])) for row in labelled], ["features", "label"])
-    model = DecisionTreeClassifier(maxDepth=4, seed=0).fit(table)
+    model = DecisionTreeClassifier(maxDepth=8, seed=0).fit(table)
 
     def nested(node):
         if node.subtreeDepth() == 0:

@@ -179,7 +179,7 @@ def test_main_text_of_pages(spark):
 
 
 def marked_blocks(html):
-    return {text: aside for text, _, _, aside in pages._Blocks().blocks(html)}
+    return {text: aside for text, _, _, aside, _ in pages._Blocks().blocks(html)}
 
 
 @pytest.mark.parametrize("opening", ['<div class="content has-sidebar">', '<div class="page-sidebar-left">', "<form action=/>", '<form><div id="widget-area">'])
@@ -210,6 +210,18 @@ def test_elements_end_without_end_tags(html, expected):
     assert marked_blocks(html) == expected
 
 
+def test_unmarked_notices_are_told_by_length_and_neighbours(spark):
+    def used(node):
+        return {node[0]} | used(node[2]) | used(node[3]) if isinstance(node, tuple) else set()
+
+    tree = pages.train(spark)
+    assert {0, 1, 3, 5, 6} <= used(tree)  # length, link densities of the block and its neighbours, mark
+    link, story = "<div><a href=/>Home</a></div>", "The story goes on for a while. " * 9
+    page = f"<p>We use cookies here.</p>{link}<h1>A title</h1><p>Short.</p><p>{story}</p><p>The end.</p>{link}<p>&copy; Example, all rights reserved</p>"
+    assert pages.main_text(page, tree) == f"A title\nShort.\n{story.strip()}\nThe end."
+    assert pages.main_text(f"{link}<article><p>Short.</p></article>{link}", tree) == "Short."
+
+
 def test_bundled_pages_give_their_article(spark):
     table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001/pages.parquet")
     for r in pages.extract(table).join(table.select("page_id", "html"), "page_id").collect():
