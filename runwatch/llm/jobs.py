@@ -61,7 +61,7 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Shard of every document."""
+    """Every document written to its shard, and the shard of each."""
     return placement.place(_table(spark, root, "documents"), SHARDS)
 
 

@@ -1,4 +1,4 @@
-"""Place documents on shards by a permutation-filled lookup table."""
+"""Write documents to shards given by a permutation-filled lookup table."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from hashlib import blake2b
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runwatch.sources.state_store import fresh_folder
+
 TABLE_SIZE = 65_537
 
 
@@ -38,15 +40,19 @@ def lookup_table(shards: list[str], size: int = TABLE_SIZE) -> list[int]:
                 return owner
 
 
-def place(docs: DataFrame, shards: list[str], size: int = TABLE_SIZE) -> DataFrame:
-    """Shard of each row of ``docs``: doc_id, slot, shard.
+def place(docs: DataFrame, shards: list[str], size: int = TABLE_SIZE, path: str | None = None) -> DataFrame:
+    """Write each row of ``docs`` to its shard, and read back where it is: doc_id, slot, shard.
 
     The doc_id's hash names the slot; a row without a doc_id is placed by its
     text, so such rows spread too.  The table has ``size`` rows whatever the
-    input, and is broadcast.
+    input, and is broadcast.  Whole rows go to ``path``/shard=<name> (by
+    default in a new folder under the checkpoint folder), large shards in
+    several files.  Columns slot and shard of an earlier placement are replaced.
     """
-    table = docs.sparkSession.createDataFrame(
-        [(slot, shards[owner]) for slot, owner in enumerate(lookup_table(shards, size))], "slot int, shard string")
+    spark = docs.sparkSession
+    path = path or f"{fresh_folder(spark, 'llm')}/shards"
+    table = spark.createDataFrame([(slot, shards[owner]) for slot, owner in enumerate(lookup_table(shards, size))], "slot int, shard string")
     key = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(1), "text")).otherwise(F.xxhash64("doc_id"))
-    return docs.select("doc_id", F.pmod(key, F.lit(size)).cast("int").alias("slot")).join(F.broadcast(table), "slot").select(
-        "doc_id", "slot", "shard")
+    placed = docs.drop("slot", "shard").withColumn("slot", F.pmod(key, F.lit(size)).cast("int")).join(F.broadcast(table), "slot")
+    placed.hint("rebalance", "shard").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path).select("doc_id", "slot", "shard")

@@ -136,6 +136,13 @@ def test_placement(spark, documents, odd, empty):
     assert placement.place(odd, shards, 101).count() == 9 and placement.place(empty, shards, 101).count() == 0
 
 
+def test_shards_hold_whole_documents(spark, documents, scratch):
+    placed = placement.place(documents, ["a", "b", "c"], 101, path=f"{scratch}/shards")
+    held = [(r["doc_id"], s) for s in "abc" for r in spark.read.parquet(f"{scratch}/shards/shard={s}").select("doc_id").collect()]
+    assert sorted(held) == sorted((r["doc_id"], r["shard"]) for r in placed.collect())
+    assert spark.read.parquet(f"{scratch}/shards").select(documents.columns).exceptAll(documents).isEmpty() and len(held) == documents.count()
+
+
 def test_poisson_steps(spark):
     rates = spark.createDataFrame([(0.0,), (0.3,), (4.0,), (480.0,)], "rate double")
     for rate, steps in rates.select("rate", mixing._poisson_steps(F.col("rate"))).collect():
