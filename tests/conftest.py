@@ -6,7 +6,6 @@ environment variable TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -14,12 +13,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
+from table_folders import data_dir
 
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return f"{root.rstrip('/')}/{scale}"
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
 @pytest.fixture(scope="session")

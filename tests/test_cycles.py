@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from sql_compare import bag, spark_rows
 from runwatch.operators import healing, state
 from runwatch.plans import jobs

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds, healing
 from runwatch.plans.cycle import Cycle

@@ -11,7 +11,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from runwatch.operators import feeds, matching, state
 from runwatch.plans.cycle import Cycle
 from runwatch.sources.tables import Snapshot

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from sql_compare import bag, spark_rows
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds
