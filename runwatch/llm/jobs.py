@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runwatch.llm import decontamination, language, mixing, ngram_join, pages, personal, placement, quality, secrets, token_files
+from runwatch.llm import decontamination, language, mixing, ngram_join, pages, personal, placement, quality, secrets, token_files, vector_codes
+from runwatch.llm.spans import digest
 
 SHARDS = [f"shard-{i:03d}" for i in range(256)]
 SOURCE_POWER = 0.5
@@ -74,3 +75,10 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents repeated so that large sources weigh less: by the square root of their size."""
     docs = _table(spark, root, "documents")
     return mixing.mix_sources(docs, mixing.tempered_weights(docs, SOURCE_POWER))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.encode(_table(spark, root, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest(",".join(map(str, codebooks.ravel().tolist())))).alias("codebooks_sha256"))
