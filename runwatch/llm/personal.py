@@ -6,6 +6,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from string import ascii_letters, digits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from runwatch.llm.tables import map_arrow
 
 KINDS = ("email", "ip", "card", "phone")
 
-_LOCAL = re.compile(r"[A-Za-z0-9._%+@-]+")
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# No pattern looks at a run of characters more than a few times, however long it is.
+_LOCAL = ascii_letters + digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Letters of other scripts that look like these Latin ones.
@@ -32,24 +34,24 @@ _LOOKALIKES = {
 _PLAIN = {c: latin for latin, like in _LOOKALIKES.items() for c in like} | {c.upper(): latin.upper() for latin, like in _LOOKALIKES.items() for c in like}
 _DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())} | {"oh": "0"}
 
-_LABEL = r"[A-Za-z0-9-]+"
-_BRACKETED = r"\s*[\[({{<]\s*(?:{})\s*[\])}}>]\s*"
-_DOT = rf"(?:{_BRACKETED.format('dot|[.]')}|\s+dot\s+)"
-_AT = rf"{_BRACKETED.format('at|@')}(?={_LABEL}(?:[.]|{_DOT}))|\s+at\s+(?={_LABEL}{_DOT}(?!dot\b){_LABEL})"
+_LABEL = r"[A-Za-z0-9-]++"
+_BRACKETED = r"(?<!\s)\s*+[\[({{<]\s*(?:{})\s*[\])}}>]\s*"
+_DOT = rf"(?:{_BRACKETED.format('dot|[.]')}|(?<!\s)\s++dot\s++)"
+_AT = rf"{_BRACKETED.format('at|@')}(?={_LABEL}(?:[.]|{_DOT}))|(?<!\s)\s++at\s++(?={_LABEL}{_DOT}(?!dot\b){_LABEL})"
 _SPELLED = rf"\b(?:{'|'.join(_DIGITS)})\b"
 _STEPS = (
     (re.compile(_AT, re.IGNORECASE), lambda m: "@"),
     (re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.IGNORECASE), lambda m: "."),
-    (re.compile(rf"\bplus\s+(?={_SPELLED}|[0-9])", re.IGNORECASE), lambda m: "+"),
-    (re.compile(rf"{_SPELLED}(?:[\s,-]+(?=(?:{_SPELLED}|[0-9]\b)))?", re.IGNORECASE), lambda m: _DIGITS[re.match("[a-z]+", m[0].lower())[0]]),
+    (re.compile(rf"\bplus\s++(?={_SPELLED}|[0-9])", re.IGNORECASE), lambda m: "+"),
+    (re.compile(rf"{_SPELLED}(?:[\s,-]++(?=(?:{_SPELLED}|[0-9]\b)))?", re.IGNORECASE), lambda m: _DIGITS[re.match("[a-z]+", m[0].lower())[0]]),
 )
 # What at least one of the steps needs to change a text.
 _HINT = re.compile(rf"\b(?:dot|{'|'.join(_DIGITS)})\b|\bplus\s+[0-9]|[\[({{<]\s*(?:at|@|[.])\s*[\])}}>]", re.IGNORECASE)
 _BEYOND_LATIN = re.compile("[^\\x00-ɏ]")
 
 
-def _luhn(digits: str) -> bool:
-    values = [int(d) for d in reversed(digits)]
+def _luhn(number: str) -> bool:
+    values = [int(d) for d in reversed(number)]
     return (sum(values[::2]) + sum(sum(divmod(2 * d, 10)) for d in values[1::2])) % 10 == 0
 
 
@@ -60,19 +62,17 @@ def _digits(text: str) -> str:
 def find(text: str) -> list[Span]:
     """Identifiers as they are usually written; per kind leftmost first, without overlaps."""
     found = []
-    end = at = 0
-    while (at := text.find("@", max(at, end))) >= 0:
-        start = at
-        while start > end and _LOCAL.match(text[start - 1]):
-            start -= 1
-        run = _LOCAL.match(text, start)
-        for m in _EMAIL.finditer(text, start, run.end()):
-            found.append(("email", *m.span()))
-        at = end = run.end()
+    free = 0  # what comes before belongs to an address or lies before another @
+    while (at := text.find("@", free)) >= 0:
+        start = free + len(text[free:at].rstrip(_LOCAL))
+        free = at + 1
+        if start < at and (domain := _DOMAIN.match(text, at + 1)):
+            found.append(("email", start, domain.end()))
+            free = domain.end()
     if "." in text:
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _CARD.finditer(text):
-        if m.end() - m.start() >= 14 and 14 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
+        if m.end() - m.start() >= 14 and 14 <= len(number := _digits(m[0])) <= 19 and _luhn(number):
             found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]

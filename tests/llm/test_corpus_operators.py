@@ -33,6 +33,13 @@ def test_unknown_words_back_off_to_shorter_runs(spark):
     assert found[4]["score"] == 0 and all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_a_small_language_keeps_its_words(spark):
+    big = [(i, " ".join(f"wort{chr(97 + i % 26)}{chr(97 + j)}" for j in range(20)), "big") for i in range(200)]
+    model = language.fit(spark.createDataFrame([*big, (999, "mare tanta luce", "small")], "doc_id long, text string, lang string"), entries=50)
+    texts = spark.createDataFrame([(1, "tanta mare"), (2, "wortaa wortbb")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.predict(texts, model).collect()} == {1: "small", 2: "big"}
+
+
 def test_language_of_odd_rows(odd, empty):
     assert language.predict(odd, language.fit(odd)).count() == 9
     assert {r["lang_pred"] for r in language.predict(odd, language.fit(empty)).collect()} == {"und"}
@@ -197,6 +204,27 @@ def test_wrappers_do_not_mark_the_article(opening, inner):
     assert found == {notice: True, text.strip(): False, side: True}
 
 
+@pytest.mark.parametrize("html, expected", [
+    ('<main><header><h1>Title</h1></header><p>Some text of the page that goes on.</p></main>', "Title\nSome text of the page that goes on."),
+    ('<article><h1><a href="/x">A title that is a link</a></h1><p>Some text of the page that goes on and on.</p></article>',
+     "A title that is a link\nSome text of the page that goes on and on."),
+    ('<article><h1>Title</h1><p>First a paragraph of plain words, longer than others.</p><p><a href="/x">Then one that is a link from its first word to its last.</a></p>'
+     '<p>And one more without any link, to end the text.</p></article>',
+     "Title\nFirst a paragraph of plain words, longer than others.\nThen one that is a link from its first word to its last.\nAnd one more without any link, to end the text."),
+    ('<h1>Title</h1><a name="s1"><p>Some text of the page that goes on and on.</p><p>More text, which no link holds either.</p>',
+     "Title\nSome text of the page that goes on and on.\nMore text, which no link holds either."),
+])
+def test_links_in_articles_are_text(spark, html, expected):
+    assert pages.main_text(html, pages.train(spark)) == expected
+
+
+def test_pages_of_odd_tables(spark):
+    schema = "page_id long, url string, html string, text string, n_chars string"
+    rows = spark.createDataFrame([(1, None, None, "x", "y"), (None, "u", "", "x", "y"), (1, "u", "<p>Some plain text.</p>", None, None)], schema)
+    assert sorted(tuple(r)[2:] for r in pages.extract(rows).collect()) == [("", 0), ("", 0), ("Some plain text.", 16)]
+    assert pages.extract(rows.limit(0)).collect() == []
+
+
 def test_asides_longer_than_the_article_stay_marked():
     story, long = "A short story of seven words.", "I have read this and have much to say. " * 9
     for aside in ('<div id="comments"><article>{}</article></div>', '<div class="related">{}</div>', "<footer>{}</footer>"):
