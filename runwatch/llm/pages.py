@@ -70,7 +70,13 @@ LABELLED = [
     (1, 1, 1, 1, 1, 1, 1, 0), (2, 1, 1, 1, 9, 0, 1, 0), (9, 0, 1, 1, 7, 0, 1, 0), (12, 0.1, 40, 0, 0, 0, 1, 0),
     (45, 0, 30, 0, 20, 0, 1, 0), (4, 0, 60, 0, 3, 0.5, 1, 0), (120, 0, 60, 0, 40, 0, 1, 0), (6, 0, 12, 0, 30, 0, 1, 0),
     (1, 1, 2, 1, 1, 1, 0, 0), (3, 1, 2, 1, 4, 1, 0, 0), (5, 1, 4, 0.9, 60, 0, 0, 0), (2, 1, 50, 0, 2, 1, 0, 0),
-    (3, 1, 40, 0, 30, 0, -1, 0), (40, 1, 40, 0, 30, 0, 0, 0),
+    (40, 1, 40, 0, 30, 0, 0, 0), (2, 1, 2, 1, 3, 1, -1, 0), (4, 1, 3, 1, 5, 1, -1, 0), (3, 1, 6, 1, 2, 1, -1, 0), (12, 1, 9, 1, 14, 1, -1, 0),
+    # Headings and paragraphs of an article that are links as a whole.
+    (3, 1, 40, 0, 30, 0, -1, 1), (6, 1, 0, 0, 50, 0, -1, 1), (5, 1, 2, 1, 40, 0, -1, 1), (30, 1, 60, 0, 45, 0, -1, 1), (8, 1, 35, 0, 0, 0, -1, 1),
+    (4, 1, 1, 1, 12, 0, -1, 1), (25, 1, 5, 0, 2, 1, -1, 1), (15, 1, 70, 0, 3, 1, -1, 1),
+    # The same outside of articles.
+    (1, 1, 0, 0, 1, 0, 0, 0), (1, 1, 1, 0, 0, 0, 0, 0), (3, 1, 40, 0, 30, 0, 0, 0), (6, 1, 0, 0, 50, 0, 0, 0), (5, 1, 2, 1, 40, 0, 0, 0),
+    (30, 1, 60, 0, 45, 0, 0, 0), (8, 1, 35, 0, 0, 0, 0, 0), (4, 1, 1, 1, 12, 0, 0, 0), (25, 1, 5, 0, 2, 1, 0, 0), (15, 1, 70, 0, 3, 1, 0, 0),
 ]
 
 
@@ -115,7 +121,7 @@ class _Blocks(HTMLParser):
         self._parts = [_Part(None)]
         self._open: list[tuple[str, bool, _Part]] = [("", False, self._parts[0])]  # element, hidden, innermost part
         self._pieces: list[tuple[str, bool]] = []
-        self._links = 0
+        self._linked = False
         self._count = Counter()  # of open elements
 
     def _end_block(self) -> None:
@@ -135,15 +141,15 @@ class _Blocks(HTMLParser):
             self._pieces.append((" ", False))
         if tag in VOID:
             return
-        if tag == "a":
-            self._links += 1
+        if tag == "a":  # a link ends where the next one starts; a named place is none
+            self._linked = any(k == "href" for k, _ in attrs)
         # A name like has-sidebar tells what an element holds, not what it is.
         named = {w for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().replace("_", "-").split()
                  if not name.startswith(HOLDS) for w in name.split("-")} & ASIDE_WORDS
         _, hidden, part = self._open[-1]
         hidden = hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)
-        # The header of an article holds its title.
-        element = tag in ASIDE and not (tag == "header" and self._count["article"])
+        # The header of an article or of the main part holds its title.
+        element = tag in ASIDE and not (tag == "header" and (self._count["article"] or self._count["main"]))
         aside = element or bool(named) and tag not in ("html", "body", "article", "main")
         if aside or tag in ("article", "main"):
             part = _Part(part, aside, element and tag != "form" or bool(named & READERS), tag == "article", tag == "main")
@@ -156,7 +162,7 @@ class _Blocks(HTMLParser):
         if tag in BLOCKS:
             self._end_block()
         if tag == "a":
-            self._links = max(0, self._links - 1)
+            self._linked = False
         if self._count[tag]:
             self._close(next(i for i in range(len(self._open) - 1, 0, -1) if self._open[i][0] == tag))
 
@@ -190,7 +196,7 @@ class _Blocks(HTMLParser):
         if self._open[-1][0] == "head" and data.strip():
             self.handle_endtag("head")
         if not self._open[-1][1]:
-            self._pieces.append((data, self._links > 0))
+            self._pieces.append((data, self._linked))
 
     def blocks(self, html: str) -> list[list]:
         self.feed(html)
