@@ -20,10 +20,11 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al",
     "fr": "de la le et les des en un du une que est pour qui dans par sur pas au avec",
 }
-OTHER = ""
 FREQUENT_WORDS = 20
-# A language with fewer texts has no reference of its own.
+# A language with fewer texts has no reference of its own, nor has a text without a language.
 LEAST_TEXTS = 5
+# From this share of characters beyond ASCII on, a text without a reference may be in any script and is not judged by its characters.
+OTHER_SCRIPT = 0.3
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 MIN_WORDS = 50
@@ -105,7 +106,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequent_words(docs: DataFrame) -> dict[str, np.ndarray]:
     """Sorted hashes of the most frequent words of each language of ``docs`` that has enough texts and no list above."""
-    langs = docs.filter(~F.col("lang").isin(OTHER, *COMMON_WORDS)).groupBy("lang").count().filter(F.col("count") >= LEAST_TEXTS)
+    langs = docs.filter(~F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").count().filter(F.col("count") >= LEAST_TEXTS)
     found = {r["lang"]: [] for r in langs.collect()}  # a row for each language
     if not found:
         return {}
@@ -145,14 +146,12 @@ def _measure(batches: Iterator[pa.RecordBatch], frequent: dict[str, np.ndarray])
 
 
 def _totals(batches: Iterator[pa.RecordBatch], known: set[str]) -> Iterator[pa.RecordBatch]:
-    """Histogram sums per language that has a reference, and over all texts, for each batch."""
+    """Histogram sums of each language that has a reference, for each batch."""
     for batch in batches:
-        langs = np.array([x if x in known else OTHER for x in batch["lang"].to_pylist()], object)
+        langs = np.array(batch["lang"].to_pylist(), object)
         table = np.hstack([_matrix(batch[c]) for c in ("classes", "common")])
-        for lang in {*langs, OTHER}:
-            own = table if lang == OTHER else table[langs == lang]
-            if len(own):
-                yield pa.record_batch({"lang": [lang], "sums": _lists(own.sum(axis=0, keepdims=True))})
+        for lang in known & set(langs):
+            yield pa.record_batch({"lang": [lang], "sums": _lists(table[langs == lang].sum(axis=0, keepdims=True))})
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -174,10 +173,13 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 def _judge(references: dict[str, np.ndarray], min_words: int, max_class: float, max_word: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array([x if x in references else OTHER for x in batch["lang"].to_pylist()], object)
+            langs = np.array([x if x in references else None for x in batch["lang"].to_pylist()], object)
             classes, common = _matrix(batch["classes"]), _matrix(batch["common"])
             class_distance, word_distance = np.zeros(len(langs)), np.zeros(len(langs))
-            for lang in set(langs):
+            strange = np.array([x is None for x in langs], bool) & (classes[:, 7] < OTHER_SCRIPT * classes.sum(axis=1))
+            if references and strange.any():
+                class_distance[strange] = np.min([divergence(classes[strange], r[:_CLASSES]) for r in references.values()], axis=0)
+            for lang in references.keys() & set(langs):
                 own = langs == lang
                 class_distance[own] = divergence(classes[own], references[lang][:_CLASSES])
                 word_distance[own] = divergence(common[own], references[lang][_CLASSES:])
@@ -200,9 +202,10 @@ def assess(docs: DataFrame, min_words: int = MIN_WORDS, max_class: float = MAX_C
     A text fails outright with fewer than 10 words, or with more than a fifth
     of them in repeated five-word windows.  A text of ``min_words`` or more
     is also dropped if its character classes or its common words are
-    distributed too unlike all texts of its language (of the whole corpus, if
-    the language is null or has fewer than LEAST_TEXTS texts).  Null texts have
-    no words.  Returns the statistics, base_failed, kept and both distances.
+    distributed too unlike all texts of its language.  If the language is null or
+    has fewer than LEAST_TEXTS texts, its words aren't judged, and its characters
+    only if they are mostly ASCII, by the language that they are most like.  Null texts
+    have no words.  Returns the statistics, base_failed, kept and both distances.
     """
     frequent = frequent_words(docs)
     known = {*COMMON_WORDS, *frequent}
@@ -211,12 +214,8 @@ def assess(docs: DataFrame, min_words: int = MIN_WORDS, max_class: float = MAX_C
                   _MEASURES.replace("doc_id long", "doc_id long, lang string") + ", classes array<long>, common array<long>"), "measured")
     sums = map_arrow(measured.select("lang", "classes", "common"), partial(_totals, known=known), "lang string, sums array<long>")
     sums = sums.select("lang", F.posexplode("sums").alias("at", "n")).groupBy("lang", "at").agg(F.sum("n").alias("n"))
-    references = {lang: np.zeros(_CLASSES + len(_WORDS) + FREQUENT_WORDS + 1) for lang in (*known, OTHER)}
+    references: dict[str, np.ndarray] = {}
     for r in sums.collect():  # a row for each histogram bin of each language
-        references[r["lang"]][r["at"]] = r["n"]
-    # Bins of a language's own words mean nothing across languages.
-    own = slice(_CLASSES + len(_WORDS), -1)
-    references[OTHER][-1] += references[OTHER][own].sum()
-    references[OTHER][own] = 0
+        references.setdefault(r["lang"], np.zeros(_CLASSES + len(_WORDS) + FREQUENT_WORDS + 1))[r["at"]] = r["n"]
     return map_arrow(measured, _judge(references, min_words, max_class, max_word),
                      _MEASURES + ", base_failed boolean, kept boolean, class_distance double, word_distance double")
