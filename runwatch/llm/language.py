@@ -17,6 +17,7 @@ from runwatch.llm.words import Chunk, chunks, cut, span_hashes
 
 TEXTS_PER_LANGUAGE = 2_000
 ENTRIES = 50_000
+SLICES = 256
 RUNS = (4, 3, 2, 1)
 SMOOTHING = 0.5
 UNKNOWN = "und"
@@ -90,29 +91,35 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, entri
     """Learn word and character-run frequencies from (doc_id, text, lang).
 
     At most ``texts_per_language`` texts are read per language, chosen by a
-    hash of the doc_id, and the ``entries`` most frequent words and runs of
-    each length are kept, so the model's size is bounded whatever the input.
+    hash of the doc_id, and the ``entries`` most frequent words and runs of each
+    length and language are kept, so the model's size is bounded whatever the input and
+    no language loses its words to a larger one.
     Rows without a language or text are ignored.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.filter("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
-        .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= texts_per_language).select("doc_id")
-    )
+    chosen = labelled.filter("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang", F.xxhash64("doc_id").alias("place"))
+    # First within slices of each language, so that no task ranks all texts of a large one.
+    for group in (["lang", F.pmod("place", F.lit(SLICES))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("place", "doc_id"))
+        chosen = chosen.withColumn("rank", rank).filter(F.col("rank") <= texts_per_language).drop("rank")
+    chosen = chosen.select("doc_id")
     texts = labelled.select("doc_id", "text", "lang").join(broadcast_if_small(written(chosen, "chosen")), "doc_id", "left_semi")
     counts = map_arrow(texts.filter("lang is not null"), _counts, "lang string, length int, key long, n long")
     counts = written(counts.groupBy("length", "key", "lang").agg(F.sum("n").alias("n")), "counts")
+    place = F.row_number().over(Window.partitionBy("lang", "length").orderBy(F.desc("n"), "key"))
+    frequent = counts.withColumn("place", place).filter(F.col("place") <= entries).select("length", "key").distinct()
+    kept = written(counts.join(frequent, ["length", "key"], "left_semi"), "kept")
     totals = {(r["lang"], r["length"]): r["n"] for r in counts.groupBy("lang", "length").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
+    if not languages:
+        return LanguageModel([], {})
     tables = {}
     for length in (0, *RUNS):
-        own = counts.filter(F.col("length") == length).groupBy("key").agg(
-            F.sum("n").alias("total"), *(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)))
-        best = own.filter("total > 1").orderBy(F.desc("total"), "key").limit(entries).toPandas()
+        best = kept.filter(F.col("length") == length).groupBy("key").agg(
+            *(F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages))).toPandas()
         keys = best["key"].to_numpy(np.int64, copy=True).view(np.uint64)
         n = best[[f"n{i}" for i in range(len(languages))]].to_numpy(np.float64)
         share = np.log(n + SMOOTHING) - np.log([totals.get((x, length), 0) + SMOOTHING * (len(keys) + 1) for x in languages])
-        share -= np.logaddexp.reduce(share, axis=1, keepdims=True) if len(languages) else 0
+        share -= np.logaddexp.reduce(share, axis=1, keepdims=True)
         by = np.argsort(keys)
         tables[length] = keys[by], share[by].astype(np.float32)
     return LanguageModel(languages, tables)
