@@ -48,9 +48,9 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     ``weights`` holds (source, weight); weights need not sum to one, and a
     null source is a source.  Each document is repeated a Poisson number of
     times around its source's rate, found by inverting the distribution at a
-    hash of the doc_id and ``seed``: the same input gives the same mix.
-    Rows that repeat a doc_id are repeated alike; sources without text are
-    left out.  Returns the columns of ``docs``.
+    hash of its doc_id, text and ``seed``: the same input gives the same mix.
+    Only rows that repeat both are repeated alike, so each row without a doc_id is
+    drawn by its text; sources without text are left out.  Returns the columns of ``docs``.
     """
     rates = repetition_rates(docs, weights, epochs)
     draws = F.greatest(F.ceil(F.col("rate") / LARGEST_DRAW), F.lit(1)).cast("int")
@@ -58,15 +58,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
         rates.withColumn("draws", draws).select("source", "draws", _poisson_steps(F.col("rate") / F.col("draws")).alias("steps")), "rates")
 
     def copies(total: Column, draw: Column) -> Column:
-        at = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, F.col("doc.doc_id")), 11) / F.lit(float(1 << 53))
+        at = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, F.col("row_key")), 11) / F.lit(float(1 << 53))
         return total + F.size(F.filter("steps", lambda step: step <= at))
 
     repeated = (
-        docs.select(F.struct("*").alias("doc"))
+        docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
         .join(broadcast_if_small(rates), F.col("doc.source").eqNullSafe(F.col("source")))
         .withColumn("copies", F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), copies))
         .filter("copies > 0")
-        .select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .select("doc", "row_key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
-    order = F.xxhash64(F.lit(seed + 1), "doc.doc_id", "copy")
+    order = F.xxhash64(F.lit(seed + 1), "row_key", "copy")
     return repeated.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("doc.*")
