@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runwatch.llm.tables import broadcast_if_small, written
+from runwatch.llm.tables import broadcast_if_small, join_frequent, written
 
 WINDOW = 10
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -88,7 +88,8 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = WI
             .cast("long").alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     )
-    found = screened.select("doc_id", "text_key", "n_words").join(hits, "text_key", "left")
+    # Copies of one text share its row, and may be most of the documents.
+    found = join_frequent(screened.select("doc_id", "text_key", "n_words"), written(hits, "hits"), "text_key", "left")
     found_items = F.coalesce("items", F.array().cast("array<string>"))
     return found.select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(found_items).cast("long").alias("n_items"),

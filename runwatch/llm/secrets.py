@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runwatch.llm.spans import Span, digest, joined
-from runwatch.llm.tables import map_arrow, written
+from runwatch.llm.tables import join_frequent, map_arrow, written
 
 KINDS = ("assign", "access", "hex", "opaque")
 SHARED_BY = 3
@@ -95,7 +95,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     by_start = F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"), "end",
                         F.concat_ws(":", "kind", "start", "end").alias("text"))
     reported = (
-        spans.select("row", "kind", "start", "end", "value").join(spread, "value").filter(live | (F.col("kind") != "opaque"))
+        join_frequent(spans.select("row", "kind", "start", "end", "value"), written(spread, "spread"), "value").filter(live | (F.col("kind") != "opaque"))
         .groupBy("row").agg(
             F.array_join(F.transform(F.array_sort(F.collect_list(by_start)), lambda s: s["text"]), ",").alias("spans"),
             F.count_if(live).alias("n_live"), F.count_if(~live).alias("n_examples"), F.max("repositories").alias("most_repositories"))

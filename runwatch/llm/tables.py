@@ -8,12 +8,14 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 from runwatch.sources.state_store import fresh_folder
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
+SALTS = 16
 _PACKAGE = Path(__file__).resolve().parents[1]
 _shipped: set[str] = set()
 
@@ -43,9 +45,39 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it was counted to hold at most ``rows`` narrow rows.
+def _bytes(field: StructField) -> Column:
+    """About how many bytes a value takes in memory."""
+    value = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, StringType):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        texts = F.octet_length(F.array_join(value, "")) if isinstance(field.dataType.elementType, StringType) else F.lit(0)
+        return F.coalesce(F.greatest(F.size(value), F.lit(0)) * 8 + texts, F.lit(0))
+    return F.lit(8)
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``df`` are measured to take at most ``limit`` bytes; read it from a written table."""
+    size = df.select(sum((_bytes(f) for f in df.schema), F.lit(16)).cast("long").alias("size")).agg(F.sum("size")).first()[0]
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if it ``is_small``.
 
     Beyond that Spark joins it by a shuffle.
     """
-    return F.broadcast(df) if df.count() <= rows else df
+    return F.broadcast(df) if is_small(df, limit) else df
+
+
+def join_frequent(df: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``df`` joined to ``other``, which has each key once, where one key may hold most rows of ``df``.
+
+    ``other`` is broadcast if it is small.  Otherwise the rows of each key are dealt to
+    SALTS tasks, each with its copy of the key's row in ``other``.
+    """
+    if is_small(other):
+        return df.join(F.broadcast(other), key, how)
+    salted = df.withColumn("_salt", F.monotonically_increasing_id() % SALTS)
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
