@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,13 +67,17 @@ def chunks(column: pa.Array, limit: int = CHUNK_CHARS) -> Iterator[Chunk]:
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
-        own = data[offsets[row] : offsets[end]]
-        leads = np.concatenate(([0], np.cumsum((own & 0xC0) != 0x80)))
-        text = own.tobytes().decode("utf-8", "replace")
-        yield Chunk(row, np.frombuffer(text.encode("utf-32-le"), np.uint32), leads[offsets[row : end + 1] - offsets[row]])
+        yield _chunk(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
 
 
+def _chunk(row: int, data: np.ndarray, offsets: np.ndarray) -> Chunk:
+    """Code points of UTF-8 ``data``, and the offsets of its rows in them."""
+    leads = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    text = data.tobytes().decode("utf-8", "replace")
+    return Chunk(row, np.frombuffer(text.encode("utf-32-le"), np.uint32), leads[offsets])
+
+
 @dataclass
 class Words:
     """Words of a chunk: code point spans, 64-bit hashes, and the first word of each row."""
