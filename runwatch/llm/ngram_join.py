@@ -184,11 +184,6 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
     members = written(
         written(shared, "shared").join(classes, "same").select("key", F.col("same").alias("doc"), "first_id", "filled", F.col("n_shingles").alias("n")),
         "members")
-    wanted = members.select(F.col("first_id").alias("doc_id")).distinct()
-    slices = written(
-        map_arrow(docs.join(broadcast_if_small(written(wanted, "wanted")), "doc_id", "left_semi").select("text"),
-                  _slices(size), "doc long, cut int, shingles array<long>"), "slices")
-
     sizes = members.groupBy("key").agg(F.count("*").alias("members"))
     crowded = written(members.join(sizes.filter(F.col("members") > CROWD), "key").select("key", "doc", "n"), "crowded")
     few = members.join(sizes.filter(F.col("members") <= CROWD), "key").select("key", "doc", "n", "filled")
@@ -203,8 +198,15 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
         .groupBy("a", "b", "n_a", "n_b", "filled_a").agg(F.count("*").alias("alike"))
         .filter(F.col("alike") >= F.abs("filled_a") - differ).select("a", "b", "n_a", "n_b").distinct()
     )
+    pairs = written(pairs, "pairs")
+    # Only the sets that are to be compared are written.
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc")).unionByName(crowded.select("doc")).distinct()
+    wanted = members.join(compared, "doc", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
+    slices = written(
+        map_arrow(docs.join(broadcast_if_small(written(wanted, "wanted")), "doc_id", "left_semi").select("text"),
+                  _slices(size), "doc long, cut int, shingles array<long>"), "slices")
     if crowded.isEmpty():
-        return written(_overlaps(written(pairs, "pairs"), slices, percent), "links")
+        return written(_overlaps(pairs, slices, percent), "links")
 
     # The centre of a group is the member with most company over all its fragments: it differs least from the others.
     company = crowded.join(sizes, "key").groupBy("doc").agg(F.sum("members").alias("company"))
@@ -215,7 +217,7 @@ def _links(docs: DataFrame, classes: DataFrame, size: int, percent: int) -> Data
     stars = best.filter("doc != centre.doc").select(
         F.least("doc", "centre.doc").alias("a"), F.greatest("doc", "centre.doc").alias("b"),
         F.when(first, F.col("n")).otherwise(F.col("centre.n")).alias("n_a"), F.when(first, F.col("centre.n")).otherwise(F.col("n")).alias("n_b"))
-    links = written(_overlaps(written(pairs.unionByName(stars).distinct(), "pairs"), slices, percent), "links")
+    links = written(_overlaps(written(pairs.unionByName(stars).distinct(), "all_pairs"), slices, percent), "links")
 
     # Members that did not end up with their centre may still be similar to others.
     part = components(links).withColumnRenamed("node", "doc")
