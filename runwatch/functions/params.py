@@ -77,6 +77,27 @@ def _item_entry(item: Column, i: Column) -> Column:
 _ENTRY_TYPE = "array<struct<key:string,value:string>>"
 
 
+# Spark's JSON readers stop after one value and ignore what follows.  So a text is read as the
+# first item of an array, and counts only if the item put after it is found there.
+_END = "end_of_text"
+
+
+def _as_item(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+
+
+def _whole_object(text: Column) -> Column:
+    """The members of a JSON object; NULL for any other text."""
+    items = F.from_json(_as_item(text), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when((F.size(items) == 2) & F.map_contains_key(F.get(items, F.lit(1)), _END), F.get(items, F.lit(0)))
+
+
+def _whole_value(items: Column) -> Column:
+    """The value of a JSON text, of which ``items`` is the array; NULL for broken text."""
+    end = F.try_variant_get(F.get(items, F.lit(1)), f"$.{_END}", "string")
+    return F.when((F.size(items) == 2) & end.isNotNull(), F.get(items, F.lit(0)))
+
+
 def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: raw ``job_parameters`` JSON of column ``text`` flattened to
     (key, value) entries, unmasked.
@@ -91,8 +112,9 @@ def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     so Spark keeps the parsed value instead of re-parsing it for every use.
     """
     staged = (
-        df.withColumn("_pdoc", F.try_parse_json(F.col(text)))
-        .withColumn("_pobj", F.map_entries(F.from_json(F.col(text), "map<string,string>")))
+        df.withColumn("_pall", F.try_variant_get(F.try_parse_json(_as_item(F.col(text))), "$", "array<variant>"))
+        .withColumn("_pdoc", _whole_value(F.col("_pall")))
+        .withColumn("_pobj", F.map_entries(_whole_object(F.col(text))))
         .withColumn("_parr", F.try_variant_get(F.col("_pdoc"), "$", "array<variant>"))
         .withColumn("_pitems", F.coalesce("_pobj", F.transform(F.col("_parr"), _item_entry)))
     )
@@ -111,7 +133,7 @@ def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
         .when(doc.isNull() | F.is_variant_null(doc), F.array().cast(_ENTRY_TYPE))
         .otherwise(scalar)
     )
-    return staged.withColumn(out, entries.cast(_ENTRY_TYPE)).drop("_pdoc", "_pobj", "_parr", "_pitems")
+    return staged.withColumn(out, entries.cast(_ENTRY_TYPE)).drop("_pall", "_pdoc", "_pobj", "_parr", "_pitems")
 
 
 def with_databricks_parameters_json(df: DataFrame, text: str, out: str) -> DataFrame:
