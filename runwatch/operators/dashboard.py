@@ -29,7 +29,7 @@ RUN_DETAIL_COLUMNS = [
 
 def run_details_all(job_runs: DataFrame, run_history: DataFrame, adf_jobs: DataFrame, databricks_jobs: DataFrame,
                     now: dt.datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per run id of the reporting week, unfiltered.
+    """One row per run id of the live table and of the week's history, unfiltered.
 
     A live row wins over history, then the newest modification.  Platform,
     product and estimate come from the registry with the same instance and
@@ -37,7 +37,7 @@ def run_details_all(job_runs: DataFrame, run_history: DataFrame, adf_jobs: DataF
     """
     since = date_lit(now.date() - dt.timedelta(days=policy.history_days))
     cols = ["job_id", "status", "start_time", "end_time", "modified_datetime", "run_page_url", "instance_name"]
-    live = job_runs.filter(F.col("as_of_date").isNull() | (F.col("as_of_date") >= since)).select(
+    live = job_runs.select(
         "job_run_id", *cols, F.lit(True).alias("is_live"),
         reports.live_duration(F.col("status"), F.col("start_time"), F.col("end_time"), now).alias("duration_mins"),
     )
@@ -256,7 +256,7 @@ _RUN_DETAILS_ALL_SQL = f"""
 WITH rows AS (
     SELECT job_run_id, job_id, status, start_time, end_time, modified_datetime, run_page_url, instance_name,
            TRUE AS is_live, {reports._LIVE_DURATION_SQL} AS duration_mins
-    FROM job_runs WHERE as_of_date IS NULL OR as_of_date >= DATE '2026-11-23'
+    FROM job_runs
     UNION ALL
     SELECT job_run_id, job_id, status, start_time, end_time, modified_datetime, run_page_url, instance_name,
            FALSE, date_diff('minute', start_time, end_time)
