@@ -449,7 +449,7 @@ WHERE obj.result_state IN ('FAILED', 'TIMEDOUT') OR obj.life_cycle_state = 'INTE
 
 LATEST_DATABRICKS_OBSERVATION_SQL = f"""
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY (end_time > 0) DESC NULLS LAST, observed_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY coalesce(end_time > 0, FALSE) DESC NULLS LAST, observed_at DESC) AS rn
     FROM databricks_runs WHERE job_id IS NOT NULL
 ), chosen AS (SELECT *, {_OBJ_SQL} AS obj FROM ranked WHERE rn = 1),
 outcomes AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM chosen)

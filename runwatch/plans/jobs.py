@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_NOW, DEFAULT_POLICY, Policy
 from runwatch.functions import errors, params, statuses, times
-from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, oversight, registry, reports, state, worklist
+from runwatch.operators import audits, dashboard, feeds, healing, incidents, matching, oversight, registry, reliability, reports, state, worklist
 from runwatch.plans import publish
 from runwatch.plans.cycle import Cycle, monitor_cycle
 from runwatch.plans.cycle import recheck as plan_recheck
@@ -687,6 +687,18 @@ def owner_escalations(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     return oversight.owner_escalations(snap.failure_logs, snap.adf_jobs, snap.databricks_jobs, snap.data_products, now, threshold_minutes)
 
 
+def outage_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Every outage of every job upstream, from its first failed run to the next success."""
+    snap = Snapshot(spark, root, now)
+    return reliability.outages(feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs), feeds.latest_databricks(snap.feed("databricks_runs")), now)
+
+
+def estimate_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Registered duration estimates beside the durations that jobs really have, and how many runs either flags."""
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    return reliability.estimate_calibration(snap.job_runs, snap.run_history, snap.adf_jobs, snap.databricks_jobs)
+
+
 def monitor_latency_report(spark: SparkSession, root: str) -> DataFrame:
     """Per poll cycle, how stale final run states were when first stored."""
     snap = Snapshot(spark, root, DEFAULT_NOW)
