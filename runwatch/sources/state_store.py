@@ -6,7 +6,12 @@ the version complete last by writing a small manifest (table name, row
 count, batch id).  Readers resolve the newest version that has a manifest,
 so they see either the old set of tables or the new one, never a mix.
 Committing a batch id that already has a manifest is a no-op, which makes a
-replayed cycle idempotent.  Nothing is ever deleted.
+replayed cycle idempotent.
+
+A large table of which each version changes few rows is kept in hash buckets:
+a version writes the buckets that changed, and its manifest names the folders of
+the others where earlier versions left them.  ``retire`` deletes old versions
+and what no newer one needs.
 """
 
 from __future__ import annotations
@@ -14,9 +19,11 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("runwatch.state")
@@ -50,15 +57,35 @@ def path_exists(spark: SparkSession, path: str, schema: str | None = None) -> bo
         return False
 
 
+@dataclass(frozen=True)
+class Merged:
+    """A table in hash buckets of ``key``, given by what changes since version ``before`` (None: since nothing).
+
+    ``merge`` makes the new rows out of earlier ones and ``changes``, which need only have ``key``
+    in common with them; rows of one key must not depend on others.
+    """
+
+    key: str
+    changes: DataFrame
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+    before: int | None = None
+    buckets: int = 64
+
+    def bucket(self, df: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(df[self.key].cast("string")), F.lit(self.buckets)).cast("int")
+
+
 class StateStore:
     """Versions of a set of tables under ``root``, one per committed batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Table paths of versions already resolved; a committed version
-        # never changes, so its paths can be remembered.
-        self._paths: dict[int, dict[str, str]] = {}
+        # Folders of each table of versions already resolved; a committed version
+        # never changes, so they can be remembered.
+        self._paths: dict[int, dict[str, list[str]]] = {}
+        # Versions and folders that this store wrote and may delete again.
+        self._made: dict[int, str] = {}
 
     def version_path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id:012d}"
@@ -80,7 +107,8 @@ class StateStore:
         A batch already committed is left as it is.  Tables are written in
         order; a value may be a function of the tables written before it
         (read back from their files), so later tables never recompute the
-        plans of earlier ones.  Each table is counted from its written
+        plans of earlier ones.  A ``Merged`` value writes only the buckets
+        that its changes touch.  Each table is counted from its written
         files; the manifest goes last.
         """
         existing = self.manifest(batch_id)
@@ -90,11 +118,16 @@ class StateStore:
         # attempt writes into its own folder so they are never mixed.
         attempt = f"{self.version_path(batch_id)}/attempt={uuid.uuid4().hex}"
         written_frames: dict[str, DataFrame] = {}
+        folders: dict[str, list[str]] = {}
         for name, value in tables.items():
             started = time.monotonic()
             df = value(written_frames) if callable(value) else value
-            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-            written_frames[name] = self.spark.read.parquet(f"{attempt}/{name}")
+            if isinstance(df, Merged):
+                folders[name] = self._write_buckets(name, df, f"{attempt}/{name}")
+            else:
+                df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
+                folders[name] = [f"{attempt}/{name}"]
+            written_frames[name] = self.spark.read.parquet(*folders[name])
             log.info("version %d: %s written in %.2fs", batch_id, name, time.monotonic() - started)
         # One job counts every written table.
         counted = None
@@ -102,12 +135,84 @@ class StateStore:
             part = df.select(F.lit(name).alias("table_name"))
             counted = part if counted is None else counted.unionByName(part)
         counts = {r[0]: r[1] for r in counted.groupBy("table_name").count().collect()}
-        rows = [(batch_id, name, counts.get(name, 0), f"{attempt}/{name}") for name in written_frames]
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA + ", path string")
+        rows = [(batch_id, name, counts.get(name, 0), folders[name]) for name in written_frames]
+        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA + ", paths array<string>")
         manifest.coalesce(1).write.mode("append").parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
-        self._paths[batch_id] = {name: path for _, name, _, path in rows}
+        self._paths[batch_id] = folders
+        self._made[batch_id] = attempt
         return self.spark.createDataFrame([r[:3] for r in rows], MANIFEST_SCHEMA)
 
+    def _write_buckets(self, name: str, table: Merged, path: str) -> list[str]:
+        """Write the buckets that change under ``path``; returns the folders of all buckets of the table."""
+        changes = table.changes.withColumn("_bucket", table.bucket(table.changes))
+        touched = {r[0] for r in changes.select("_bucket").distinct().collect()}  # bucket numbers
+        known = {} if table.before is None else {_bucket_of(folder): folder for folder in self.folders(name, table.before)}
+        old = [known[b] for b in touched if b in known]
+        merged = table.merge(self.spark.read.parquet(*old) if old else None, table.changes)
+        found = [folder for b, folder in known.items() if b not in touched]
+        if touched:
+            merged.withColumn("_bucket", table.bucket(merged)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(path)
+            found += _below(self.spark, path)
+        if not found:  # an empty table still has its columns
+            merged.limit(0).write.parquet(f"{path}/empty")
+            found = [f"{path}/empty"]
+        return found
+
+    def retire(self, keep: int) -> list[int]:
+        """Delete all but the ``keep`` newest versions, and the folders that none of those needs.
+
+        Only versions that this store wrote are deleted.  A version's manifest
+        goes first, so no reader finds a version without its tables, and a
+        stop in between leaves folders that nothing refers to.  Returns the
+        deleted versions.
+        """
+        if keep < 1:
+            raise ValueError("at least one version must stay")
+        versions = sorted(self.versions())
+        needed = {folder for v in versions[-keep:] for name in self.tables(v) for folder in self.folders(name, v)}
+        retired = [v for v in versions[:-keep] if v in self._made]
+        for v in retired:
+            _delete(self.spark, f"{self.version_path(v)}/{MANIFEST}")
+            self._paths.pop(v, None)
+        for v, attempt in list(self._made.items()):
+            if v in versions[-keep:]:
+                continue
+            left = [folder for folder in needed if folder.startswith(f"{attempt}/")]
+            for folder in _below(self.spark, attempt) if left else [attempt]:
+                if not any(n == folder or n.startswith(f"{folder}/") for n in left):
+                    _delete(self.spark, folder)
+                elif folder not in left:  # a table in buckets, some of them still needed
+                    for bucket in _below(self.spark, folder):
+                        if bucket not in left:
+                            _delete(self.spark, bucket)
+            if not left:
+                del self._made[v]
+        return retired
+
+    def versions(self) -> list[int]:
+        """All committed versions."""
+        pattern = f"{self.root}/v=*/{MANIFEST}"
+        if not path_exists(self.spark, pattern, MANIFEST_SCHEMA):
+            return []
+        return [r[0] for r in self.spark.read.schema(MANIFEST_SCHEMA).parquet(pattern).select("batch_id").distinct().collect()]
+
+    def tables(self, batch_id: int) -> list[str]:
+        """Names of the tables of a version."""
+        self._resolve(batch_id)
+        return list(self._paths[batch_id])
+
+    def folders(self, name: str, batch_id: int) -> list[str]:
+        """Folders that hold a table of a version."""
+        self._resolve(batch_id)
+        if name not in self._paths[batch_id]:
+            raise KeyError(f"table {name} is not in version {batch_id}")
+        return self._paths[batch_id][name]
+
+    def _resolve(self, batch_id: int) -> None:
+        if batch_id not in self._paths:
+            manifest = self.spark.read.parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
+            self._paths[batch_id] = {r["table_name"]: r["paths"] for r in manifest.select("table_name", "paths").collect()}
+
     def latest_batch(self) -> int | None:
         pattern = f"{self.root}/v=*/{MANIFEST}"
         if not path_exists(self.spark, pattern, MANIFEST_SCHEMA):
@@ -119,13 +224,28 @@ class StateStore:
         batch_id = self.latest_batch() if batch_id is None else batch_id
         if batch_id is None:
             raise KeyError(f"no committed version under {self.root}")
-        if batch_id not in self._paths:
-            manifest = self.spark.read.parquet(f"{self.version_path(batch_id)}/{MANIFEST}")
-            self._paths[batch_id] = {r["table_name"]: r["path"] for r in manifest.select("table_name", "path").collect()}
-        path = self._paths[batch_id].get(name)
-        if path is None:
-            raise KeyError(f"table {name} is not in version {batch_id}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*self.folders(name, batch_id))
+
+
+def _bucket_of(folder: str) -> int:
+    tail = folder.rsplit("/", 1)[1]
+    return int(tail.removeprefix("_bucket=")) if tail.startswith("_bucket=") else -1
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    files, path = _hadoop_path(spark, path)
+    files.delete(path, True)
+
+
+def _below(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly below ``path``, written as ``path`` is."""
+    files, folder = _hadoop_path(spark, path)
+    return [f"{path}/{s.getPath().getName()}" for s in files.listStatus(folder) if s.isDirectory()]
 
 
 def append_new(spark: SparkSession, path: str, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
