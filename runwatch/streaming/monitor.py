@@ -6,10 +6,10 @@ observations up to their ``now`` and the state the previous tick committed.
 A tick's state version id is derived from ``k``, so a replayed or resumed
 run recomputes nothing that was committed and never commits a tick twice.
 A tick with no new observations still runs, since slots open and runs age
-with the clock.  The newest observation per run is maintained from tick to
-tick: a tick reduces only the rows landed since the previous tick's clock
-together with the previous tick's newest-observation tables, which are
-committed with the tick's version.  The self-healing pass runs every third tick (15 minutes),
+with the clock.  The newest observation per run is kept in hash buckets from tick to
+tick: a tick reads and rewrites only the buckets of runs that landed since the
+previous one, so its cost follows the changes and not the runs ever seen.  Old
+versions can be retired as new ones come.  The self-healing pass runs every third tick (15 minutes),
 after that tick's cycles, as the single writer of the same state.
 """
 
@@ -21,11 +21,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from runwatch.config import DEFAULT_POLICY, Policy
 from runwatch.operators import feeds
 from runwatch.plans.cycle import monitor_cycle, recheck
-from runwatch.sources.state_store import StateStore, fresh_folder
+from runwatch.sources.state_store import Merged, StateStore, fresh_folder
 from runwatch.sources.tables import SCHEMAS, Snapshot, column_names, ts_lit
 from runwatch.streaming.feeds import _run, _start
 from runwatch.streaming.sources import feed_stream, read_batches, write_batch
@@ -67,14 +68,17 @@ def landed(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 
 def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end: dt.datetime, with_recheck: bool,
-              clock: Callable[[], dt.datetime] | None = None, policy: Policy = DEFAULT_POLICY) -> int | None:
+              clock: Callable[[], dt.datetime] | None = None, policy: Policy = DEFAULT_POLICY, keep: int | None = None,
+              store: StateStore | None = None) -> int | None:
     """Run every tick up to ``min(end, clock())``; returns the last committed version.
 
     Ticks committed by an earlier run are passed over, but for the last,
     whose outbox or recheck may be missing.  The first new tick then reduces
     all landed rows again, as some may have landed late in the meantime.
+    With ``keep``, only that many of the newest versions stay (those that
+    ``store``, which may outlive this call, did not write stay as well).
     """
-    store = StateStore(spark, f"{out}/state")
+    store = store or StateStore(spark, f"{out}/state")
     base = Snapshot(spark, root, start, overrides={
         "adf_runs": landed(spark, out, "adf_runs"), "databricks_runs": landed(spark, out, "databricks_runs"),
     })
@@ -90,18 +94,12 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
             continue
         landed_adf = base.table("adf_runs").filter(_landed_between(last_now, now))
         landed_dbx = base.table("databricks_runs").filter(_landed_between(last_now, now))
-        if latest_version is None:
-            latest = {
-                "adf": lambda w, rows=landed_adf: feeds.latest_adf(rows, base.adf_jobs),
-                "databricks": lambda w, rows=landed_dbx: feeds.latest_databricks(rows),
-            }
-        else:
-            prev_adf = store.table("latest_adf", latest_version)
-            prev_dbx = store.table("latest_databricks", latest_version)
-            latest = {
-                "adf": lambda w, p=prev_adf, rows=landed_adf: feeds.merge_latest_adf(p, rows, base.adf_jobs),
-                "databricks": lambda w, p=prev_dbx, rows=landed_dbx: feeds.merge_latest_databricks(p, rows),
-            }
+        latest = {
+            "adf": Merged("run_id", landed_adf, before=latest_version, merge=lambda old, rows: feeds.latest_adf(
+                rows, base.adf_jobs) if old is None else feeds.merge_latest_adf(old, rows, base.adf_jobs)),
+            "databricks": Merged("run_id", landed_dbx, before=latest_version, merge=lambda old, rows: feeds.latest_databricks(
+                rows) if old is None else feeds.merge_latest_databricks(old, rows)),
+        }
         last_now = now
         state = {} if previous is None else {
             t: store.table(t, previous) for t in ("job_runs", "failure_logs", "alert_log")
@@ -126,6 +124,8 @@ def run_ticks(spark: SparkSession, root: str, out: str, start: dt.datetime, end:
         if k == done:
             latest_version = last_now = None
         log.info("tick %d at %s committed as version %d", k, now, previous)
+        if keep:
+            store.retire(max(keep, 2) if with_recheck else keep)  # a recheck's version needs its cycle's
     return previous
 
 
@@ -169,3 +169,39 @@ def recheck_stream(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_
     for p in passes:
         healed = healed.unionByName(p.select("platform", "healed"))
     return healed.groupBy("platform").agg(F.sum("healed").cast("bigint").alias("healed"))
+
+
+def keep_monitoring(spark: SparkSession, root: str, out: str, start: dt.datetime, every: str = "5 minutes", sources: dict | None = None,
+                    clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                    keep: int = 12, with_recheck: bool = True) -> StreamingQuery:
+    """Monitor until the returned query is stopped.
+
+    A timed trigger lands what the feeds brought and runs the ticks that are due by ``clock``,
+    whether or not anything landed.  Started again with the same ``out`` and ``start``, it goes on
+    after the last committed tick and makes up for those missed.  The newest ``keep`` versions stay.
+    """
+    store = StateStore(spark, f"{out}/state")
+
+    def tick(_: DataFrame, __: int) -> None:
+        land_feeds(spark, root, out, sources)
+        run_ticks(spark, root, out, start, clock(), with_recheck, keep=keep, store=store)
+
+    timer = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return timer.writeStream.foreachBatch(tick).option("checkpointLocation", f"{out}/_checkpoints/clock").trigger(processingTime=every).start()
+
+
+def retire_state_versions(spark: SparkSession, root: str, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END,
+                          keep: int = 3, out: str | None = None) -> DataFrame:
+    """Poll cycles every five minutes that leave only the ``keep`` newest versions of the state.
+
+    Returns a row for each table of each remaining version: version, table_name, cycle_time, rows.
+    """
+    out = out or fresh_folder(spark, "retire_state_versions")
+    land_feeds(spark, root, out)
+    run_ticks(spark, root, out, start, end, with_recheck=False, keep=keep)
+    store = StateStore(spark, f"{out}/state")
+    found = spark.createDataFrame([], "version long, table_name string, cycle_time timestamp_ntz, rows long")
+    for batch in store.versions():
+        found = found.unionByName(store.manifest(batch).filter(F.col("table_name").isin("job_runs", "failure_logs")).select(
+            F.lit(batch // 10).cast("long").alias("version"), "table_name", ts_lit(start + POLL * (batch // 10)).alias("cycle_time"), "rows"))
+    return found
