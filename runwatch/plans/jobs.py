@@ -660,6 +660,12 @@ def recheck_stream(spark: SparkSession, root: str, start: dt.datetime = streamin
     return streaming_monitor.recheck_stream(spark, root, start, end, out)
 
 
+def retire_state_versions(spark: SparkSession, root: str, start: dt.datetime = streaming_monitor.DEFAULT_START,
+                          end: dt.datetime = streaming_monitor.DEFAULT_END, keep: int = 3, out: str | None = None) -> DataFrame:
+    """Poll cycles that delete outdated versions of the state as they go; the versions that remain."""
+    return streaming_monitor.retire_state_versions(spark, root, start, end, keep, out)
+
+
 # ---------------------------------------------------------------------------
 # Publication of views and dashboard datasets
 # ---------------------------------------------------------------------------
