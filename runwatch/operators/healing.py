@@ -1,32 +1,29 @@
 """Self-healing: clearing failures that a later manual re-run fixed.
 
 A re-run heals at most one failure, and failures of a job are served in
-order of (failure time, run id).  That greedy one-to-one matching is
-computed without any per-pair join:
-
-* ADF takes the earliest candidate.  With failures numbered ``i`` and
-  candidates numbered ``j`` by start time within a job, let ``p_i`` be the
-  number of the first candidate starting at or after failure ``i`` (a
-  running count over the merged timeline).  Failure ``i`` takes candidate
-  ``i + max(p_k - k for k <= i)`` when it exists: a running ``max`` window
-  and an equi-join on the candidate number.
+order of (failure time, run id).  No failure is ever paired with every run of
+its job:
+
+* ADF takes the earliest candidate, a run that both started and was last
+  updated after the failure.  Serving the candidates in order of their start
+  gives the same pairs: each takes the first failure still waiting, unless
+  even that one is later than the candidate allows.  So one pass over a job's
+  sorted failures and candidates is enough, holding only its failures.
 * Databricks takes the newest candidate among the job's ten most recent
   runs.  With candidates numbered by descending start, failure ``i`` takes
   candidate ``i`` if that one starts at or after the failure.
-
-No failure is ever paired with every run of its job, and no window spans
-more than one job-minute of candidate runs (see :func:`adf_retrigger_matches`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_POLICY, Policy
-from runwatch.functions import times
 from runwatch.operators import registry as reg
 from runwatch.sources.tables import date_lit, ts_lit
 
@@ -61,72 +58,56 @@ def _numbered_failures(failures: DataFrame) -> DataFrame:
     return failures.withColumn("i", F.row_number().over(w))
 
 
-def _minute(ts) -> object:
-    """Epoch minute of a timestamp: the bucket that bounds every window below."""
-    return F.floor(times.epoch_seconds(ts) / 60).cast("bigint")
-
-
 def adf_retrigger_matches(failures: DataFrame, latest_adf: DataFrame, job_runs: DataFrame,
                           now: dt.datetime) -> DataFrame:
     """Earliest successful re-run per open ADF failure, one re-run per failure.
 
-    Candidate ranks are built from one-minute buckets: a window numbers the
-    candidates inside each (job, minute) bucket, and a per-job running sum
-    over the bucket counts (at most one row per minute of the window of
-    interest) offsets them.  The same merged timeline counts, for every
-    failure, the candidates that start strictly before it.  So no window
-    ever holds more than one job-minute of runs, even for a job that owns a
-    large share of the feed, and no failure is paired with candidates.
+    Only runs since a job's first open failure are shuffled, once, by job.
     """
-    failures = _numbered_failures(failures.filter(F.col("platform") == "ADF"))
+    def serve(batches):
+        """Gives each candidate to the first failure of its job that still waits, if it allows one so late.
+
+        Rows come sorted by job, failures before candidates.  Returns the
+        candidates that were given to a failure, with that failure.
+        """
+        job, waiting = None, deque()
+        for batch in batches:
+            taken, served = [], []
+            for i, (of, failed, time, run) in enumerate(zip(
+                    zip(*(batch[c].to_pylist() for c in GROUP)), *(batch[c].to_pylist() for c in ("failed", "latest", "failed_run_id")))):
+                if of != job:
+                    job, waiting = of, deque()
+                if failed:
+                    waiting.append((time, run))
+                elif waiting and waiting[0][0] <= time:
+                    taken.append(i)
+                    served.append(waiting.popleft())
+            given = batch.take(pa.array(taken, pa.int64()))
+            for column, values in zip(("latest", "failed_run_id"), zip(*served)):
+                at = given.schema.get_field_index(column)
+                given = given.set_column(at, given.schema.field(at), pa.array(values, given.schema.field(at).type))
+            yield given
+
+    failures = failures.filter(F.col("platform") == "ADF")
     first_failure = failures.groupBy(*GROUP).agg(F.min("failure_time").alias("_first_ft"))
     known = job_runs.select(F.col("job_run_id").alias("_k_run"))
-    lu, start = F.col("last_updated"), F.col("start_time")
+    latest = F.least("start_time", "last_updated")  # of the failures that a run can heal
     candidates = (
-        latest_adf.filter((F.col("raw_status") == "Succeeded") & start.isNotNull() & lu.isNotNull()
-                          & (lu <= ts_lit(now)))
+        latest_adf.filter((F.col("raw_status") == "Succeeded") & F.col("start_time").isNotNull()
+                          & (F.col("last_updated") <= ts_lit(now)))
         .join(first_failure, GROUP, "inner")
-        .filter((start >= F.col("_first_ft")) & (lu >= F.col("_first_ft")))
+        .filter(latest >= F.col("_first_ft"))
         .join(known, F.col("run_id") == known["_k_run"], "left_anti")
-        .select(*GROUP, "run_id", "start_time", "end_time", "run_url", "last_updated",
-                _minute(start).alias("bucket"))
-    )
-    # One timeline per (job, minute): candidates (kind 1) and failures (kind 0).
-    # A failure sorts before a candidate of the same instant (equality heals).
-    timeline = candidates.select(
-        *GROUP, "bucket", F.col("start_time").alias("t"), F.lit(1).alias("kind"), F.col("run_id").alias("key"),
-    ).unionByName(failures.select(
-        *GROUP, _minute(F.col("failure_time")).alias("bucket"), F.col("failure_time").alias("t"),
-        F.lit(0).alias("kind"), F.col("job_run_id").alias("key"),
-    ))
-    in_bucket = Window.partitionBy(*GROUP, "bucket").orderBy("t", "kind", "key").rowsBetween(
-        Window.unboundedPreceding, 0)
-    timeline = timeline.withColumn("seen", F.sum("kind").over(in_bucket))
-    # Candidates per bucket, offset by all earlier buckets of the job.
-    buckets = timeline.groupBy(*GROUP, "bucket").agg(F.sum("kind").alias("n"))
-    offsets = buckets.withColumn(
-        "before", F.sum("n").over(Window.partitionBy(*GROUP).orderBy("bucket").rowsBetween(
-            Window.unboundedPreceding, -1))
-    ).select(*GROUP, "bucket", F.coalesce(F.col("before"), F.lit(0)).alias("before"))
-    ranked = timeline.join(offsets, [*GROUP, "bucket"], "inner").withColumn("rank", F.col("before") + F.col("seen"))
-    # Candidate number j, and p = 1 + candidates starting strictly before the failure.
-    numbered = ranked.filter(F.col("kind") == 1).select(*GROUP, F.col("key").alias("run_id"), F.col("rank").alias("j"))
-    p = ranked.filter(F.col("kind") == 0).select(F.col("key").alias("job_run_id"), (F.col("rank") + 1).alias("p"))
-    served = failures.join(p, "job_run_id", "inner").withColumn(
-        "a", F.col("i") + F.max(F.col("p") - F.col("i")).over(
-            Window.partitionBy(*GROUP).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-        )
-    )
-    chosen = candidates.join(numbered, [*GROUP, "run_id"], "inner").select(
-        *GROUP, "j", F.col("run_id").alias("new_run_id"), F.col("start_time").alias("new_start_time"),
-        F.col("end_time").alias("new_end_time"), F.col("run_url").alias("new_run_url"),
-        F.col("last_updated").alias("_new_lu"),
+        .select(*GROUP, F.lit(False).alias("failed"), latest.alias("latest"), F.lit(None).cast("string").alias("failed_run_id"),
+                F.col("run_id").alias("new_run_id"), F.col("start_time").alias("new_start_time"),
+                F.col("end_time").alias("new_end_time"), F.col("run_url").alias("new_run_url"))
     )
-    matched = served.join(chosen, (served["instance"] == chosen["instance"]) & (served["job_id"] == chosen["job_id"])
-                          & (served["a"] == chosen["j"]), "inner")
-    return matched.filter(F.col("_new_lu") >= F.col("failure_time")).select(
-        F.lit("ADF").alias("platform"), served["instance"], served["job_id"],
-        F.col("job_run_id").alias("failed_run_id"), "failure_time",
+    rows = failures.select(*GROUP, F.lit(True).alias("failed"), F.col("failure_time").alias("latest"),
+                           F.col("job_run_id").alias("failed_run_id")).unionByName(candidates, allowMissingColumns=True)
+    in_turn = rows.repartition(*GROUP).sortWithinPartitions(
+        *GROUP, F.desc("failed"), F.coalesce("new_start_time", "latest"), F.coalesce("new_run_id", "failed_run_id"))
+    return in_turn.mapInArrow(serve, rows.schema).select(
+        F.lit("ADF").alias("platform"), *GROUP, "failed_run_id", F.col("latest").alias("failure_time"),
         "new_run_id", "new_start_time", "new_end_time", "new_run_url",
     )
 

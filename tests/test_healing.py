@@ -117,6 +117,15 @@ def test_one_rerun_heals_only_the_earlier_failure(spark):
     assert got == {"f1": "r1"}
 
 
+def test_a_run_updated_before_it_started_takes_no_place(spark):
+    # r1 was last updated before either failure and r2 before f2, though both start later.
+    failures = [("ADF", "f1", "08:00"), ("ADF", "f2", "09:00")]
+    f, c, runs = _frames(spark, failures, [("r1", "Succeeded", "10:00", "07:00"), ("r2", "Succeeded", "10:30", "08:30"),
+                                           ("r3", "Succeeded", "11:00", "11:05")])
+    got = {r.failed_run_id: r.new_run_id for r in healing.adf_retrigger_matches(f, c, runs, DEFAULT_NOW).collect()}
+    assert got == {"f1": "r2", "f2": "r3"}
+
+
 def test_earliest_matching_skips_taken_runs(spark):
     # f1 and f2 both precede r1 and r2; f3 comes after r1 only.
     failures = [("ADF", "f1", "08:00"), ("ADF", "f2", "08:30"), ("ADF", "f3", "10:30")]
@@ -142,7 +151,7 @@ def test_eleventh_newest_success_heals_nothing(spark):
     assert healing.databricks_retrigger_matches(f, c, runs).count() == 0
 
 
-@pytest.mark.parametrize("seed", [3, 7, 11, 19])
+@pytest.mark.parametrize("seed", range(8))
 def test_random_cases_equal_sequential_model(spark, seed):
     import random
 
@@ -158,9 +167,10 @@ def test_random_cases_equal_sequential_model(spark, seed):
         for k in range(rng.randint(0, 12)):
             st = base + dt.timedelta(seconds=rng.choice([rng.randint(0, 900), 120, 300]))
             status = rng.choice(["Succeeded", "Succeeded", "Failed"])
-            cand_rows.append(("f", jid, f"R{job}-{k:02d}", status, st, st, st + dt.timedelta(minutes=1), "u"))
+            updated = st + dt.timedelta(seconds=rng.choice([60, 60, -200, -400]))  # some before they started
+            cand_rows.append(("f", jid, f"R{job}-{k:02d}", status, st, st, updated, "u"))
             model_cands.append(dict(instance="f", job_id=jid, run_id=f"R{job}-{k:02d}", raw_status=status,
-                                    start_time=st, last_updated=st + dt.timedelta(minutes=1)))
+                                    start_time=st, last_updated=updated))
     f = spark.createDataFrame(fail_rows, "platform string, instance string, job_id string, job_run_id string, "
                                          "failure_time timestamp_ntz")
     c = spark.createDataFrame(cand_rows, "instance string, job_id string, run_id string, raw_status string, "
