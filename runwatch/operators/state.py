@@ -4,7 +4,8 @@ Parquet has no MERGE, so an upsert is expressed as joins that leave the big
 live table in place: the live rows are left-joined to the cycle's observed
 runs (bounded by the work list, so AQE can broadcast them) and new runs are
 found by anti-joining the observations against the ids they matched.  The
-live table is never shuffled just to find the few rows a cycle touches.
+live table is never shuffled just to find the few rows a cycle touches.  It
+holds each run once, which :mod:`runwatch.operators.audits` checks.
 """
 
 from __future__ import annotations
@@ -22,11 +23,6 @@ FAILURE_COLUMNS = column_names("failure_logs")
 HISTORY_COLUMNS = column_names("run_history")
 
 
-def unique_runs(job_runs: DataFrame) -> DataFrame:
-    """The live table keyed by run id (copies of a row collapse to one)."""
-    return job_runs.dropDuplicates(["job_run_id"])
-
-
 def _touched_ids(job_runs: DataFrame, observed: DataFrame) -> DataFrame:
     ids = observed.select(F.col("run_id").alias("_t_run"))
     return job_runs.join(ids, job_runs["job_run_id"] == ids["_t_run"], "left_semi").select(
@@ -41,13 +37,12 @@ def upsert_runs(job_runs: DataFrame, observed: DataFrame, now: dt.datetime) -> D
     modified time; everything else stays.  New ids are inserted with
     created = modified = now and as_of_date = today.
     """
-    old = unique_runs(job_runs)
     obs = observed.select(
         F.col("run_id").alias("_o_run"), F.col("status").alias("_o_status"), F.col("end_time").alias("_o_end"),
         F.col("parameters").alias("_o_params"),
     )
     hit = F.col("_o_run").isNotNull()
-    updated = old.join(obs, old["job_run_id"] == obs["_o_run"], "left").select(
+    updated = job_runs.join(obs, job_runs["job_run_id"] == obs["_o_run"], "left").select(
         "job_id", "job_run_id",
         F.when(hit, F.col("_o_status")).otherwise(F.col("status")).alias("status"),
         "start_time",
@@ -58,7 +53,7 @@ def upsert_runs(job_runs: DataFrame, observed: DataFrame, now: dt.datetime) -> D
         F.when(hit, F.col("_o_params")).otherwise(F.col("job_parameters")).alias("job_parameters"),
         "schedule",
     )
-    touched = _touched_ids(old, observed)
+    touched = _touched_ids(job_runs, observed)
     fresh = observed.join(touched, observed["run_id"] == touched["_t_run"], "left_anti").select(
         "job_id", F.col("run_id").alias("job_run_id"), "status", "start_time", "end_time",
         ts_lit(now).alias("created_datetime"), ts_lit(now).alias("modified_datetime"),
