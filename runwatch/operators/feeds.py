@@ -72,38 +72,44 @@ def with_adf_run_urls(df: DataFrame, adf_jobs: DataFrame, factory: str, pipeline
     )
 
 
-def canonical_adf(raw: DataFrame) -> DataFrame:
-    """Exact repeats of a landed row collapse to one (maps compared as sets)."""
-    entries = params.sorted_entries(F.col("parameters"))
-    return (
-        raw.withColumn("parameters", entries)
-        .dropDuplicates()
-        .withColumn("parameters", F.when(F.col("parameters").isNotNull(), F.map_from_entries("parameters")))
-    )
-
-
 def normalize_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
     """Run-feed rows of raw ADF observations (one per input row)."""
     return with_adf_run_urls(_adf_fields(raw), adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS)
 
 
-def ingest_adf(raw: DataFrame, adf_jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Normalised ADF feed and its quarantine (rows without a usable last_updated)."""
-    unique = canonical_adf(raw).withColumn("_lu", times.iso_time(F.col("last_updated")))
-    good = normalize_adf(unique.filter(F.col("_lu").isNotNull()).drop("_lu"), adf_jobs)
-    bad = unique.filter(F.col("_lu").isNull()).select(
-        F.lit("adf_runs").alias("feed"),
-        F.col("run_id").cast("string").alias("run_id"),
-        F.col("observed_at"),
-        F.when(F.col("last_updated").isNull(), F.lit("last_updated is NULL"))
-        .otherwise(F.lit("last_updated is not an ISO-8601 time")).alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("record"),
-    )
-    return good, bad
+def ingest_adf(raw: DataFrame, adf_jobs: DataFrame) -> DataFrame:
+    """Every landed ADF row once, normalised; see :func:`usable` and :func:`rejected`.
+
+    Rows without a usable last_updated get a ``reason`` and keep their ``record`` as landed.
+    """
+    updated = F.col("last_updated")
+    reason = F.when(updated.isNull(), F.lit("last_updated is NULL")).when(
+        times.iso_time(updated).isNull(), F.lit("last_updated is not an ISO-8601 time"))
+    rows = _adf_fields(raw, *_as_landed(raw, reason)).distinct()
+    return with_adf_run_urls(rows, adf_jobs, "instance", "job_id", "run_id").select(*FEED_COLUMNS, "reason", "record")
+
 
+def _as_landed(raw: DataFrame, reason: Column) -> list[Column]:
+    """What tells a landed row from others once it is normalised, and why and how it is rejected.
 
-def _adf_fields(raw: DataFrame) -> DataFrame:
-    """Normalised ADF fields of every row, without the registry lookup."""
+    Repeats are dropped after normalising: that leaves less to shuffle than whole landed rows.
+    """
+    record = F.when(reason.isNotNull(), F.to_json(F.struct(*raw.columns)))
+    return [reason.alias("reason"), record.alias("record"), row_hash(raw).alias("_row")]
+
+
+def usable(ingested: DataFrame) -> DataFrame:
+    """The normalised run feed among ingested rows."""
+    return ingested.filter("reason is null").select(*FEED_COLUMNS)
+
+
+def rejected(ingested: DataFrame) -> DataFrame:
+    """The quarantine among ingested rows: what could not be used, and why."""
+    return ingested.filter("reason is not null").select("platform", "run_id", "observed_at", "reason", "record")
+
+
+def _adf_fields(raw: DataFrame, *more: Column) -> DataFrame:
+    """Normalised ADF fields of every row, without the registry lookup, and ``more`` columns."""
     return raw.select(
         F.lit("ADF").alias("platform"),
         F.col("data_factory").alias("instance"),
@@ -118,6 +124,7 @@ def _adf_fields(raw: DataFrame) -> DataFrame:
         F.lit("").alias("error_code"),
         errors.adf_error(F.col("status"), F.col("message")).alias("error_message"),
         params.adf_parameters_json(F.col("parameters")).alias("parameters"),
+        *more,
     )
 
 
@@ -186,10 +193,9 @@ def with_databricks_state(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_obj", obj).withColumn("_outcome", statuses.databricks_outcome(F.col("_obj")))
 
 
-def _databricks_fields(raw: DataFrame) -> DataFrame:
-    """Normalised Databricks fields of rows with a job id, parameters still raw text."""
-    df = with_databricks_state(raw.filter(F.col("job_id").isNotNull()))
-    return df.select(
+def _databricks_fields(raw: DataFrame, *more: Column) -> DataFrame:
+    """Normalised Databricks fields of every row, parameters still raw text, and ``more`` columns."""
+    return with_databricks_state(raw).select(
         F.lit("Databricks").alias("platform"),
         F.col("workspace_id").alias("instance"),
         F.col("job_id").cast("string").alias("job_id"),
@@ -205,30 +211,23 @@ def _databricks_fields(raw: DataFrame) -> DataFrame:
         "job_parameters",
         F.col("run_page_url").alias("run_url"),
         "run_name",
+        *more,
     )
 
 
-def _finish_databricks(df: DataFrame, keep_run_name: bool) -> DataFrame:
-    out = params.with_databricks_parameters_json(df, "job_parameters", "parameters")
-    return out.select(*FEED_COLUMNS, *(["run_name"] if keep_run_name else []))
+def _finish_databricks(df: DataFrame, *more: str) -> DataFrame:
+    return params.with_databricks_parameters_json(df, "job_parameters", "parameters").select(*FEED_COLUMNS, *more)
 
 
 def normalize_databricks(raw: DataFrame, keep_run_name: bool = False) -> DataFrame:
     """Run-feed rows of raw Databricks observations with a job id."""
-    return _finish_databricks(_databricks_fields(raw), keep_run_name)
+    return _finish_databricks(_databricks_fields(raw.filter("job_id is not null")), *["run_name"] * keep_run_name)
 
 
-def ingest_databricks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    unique = raw.dropDuplicates()
-    good = normalize_databricks(unique)
-    bad = unique.filter(F.col("job_id").isNull()).select(
-        F.lit("databricks_runs").alias("feed"),
-        F.col("run_id").cast("string").alias("run_id"),
-        F.col("observed_at"),
-        F.lit("job_id is NULL").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("record"),
-    )
-    return good, bad
+def ingest_databricks(raw: DataFrame) -> DataFrame:
+    """Every landed Databricks row once, normalised; rows without a job id get a ``reason`` and keep their ``record``."""
+    reason = F.when(F.col("job_id").isNull(), F.lit("job_id is NULL"))
+    return _finish_databricks(_databricks_fields(raw, *_as_landed(raw, reason)).distinct(), "reason", "record")
 
 
 def latest_databricks(raw: DataFrame) -> DataFrame:
@@ -240,12 +239,12 @@ def latest_databricks(raw: DataFrame) -> DataFrame:
     and state objects never move); parameter JSON is parsed for the winning
     observation only.
     """
-    rows = _databricks_fields(raw)
+    rows = _databricks_fields(raw.filter("job_id is not null"))
     values = [c for c in rows.columns if c != "run_id"]
     picked = rows.groupBy("run_id").agg(
         F.max_by(F.struct(*values), F.struct(F.col("end_time").isNotNull(), F.col("observed_at"))).alias("r")
     )
-    return _finish_databricks(picked.select("run_id", "r.*"), keep_run_name=True)
+    return _finish_databricks(picked.select("run_id", "r.*"), "run_name")
 
 
 def merge_latest_databricks(previous: DataFrame, raw: DataFrame) -> DataFrame:

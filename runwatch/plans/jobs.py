@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from runwatch.config import DEFAULT_NOW, DEFAULT_POLICY, Policy
@@ -385,30 +386,35 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _ingest(raw: DataFrame, normalise: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """Write the normalised feed and its quarantine in one pass, which also counts the rows; returns the feed as written."""
+    landed, kept = Observation(), Observation()
+    rows = normalise(raw.observe(landed, F.count("*").alias("rows")))
+    used = F.col("reason").isNull()
+    rows = rows.withColumn("table", F.when(used, "run_feed").otherwise("quarantine")).observe(
+        kept, F.count_if(used).alias("written"), F.count_if(~used).alias("quarantined"))
+    rows.write.partitionBy("table").parquet(path)
+    counts = [0, 0, 0] if raw.isEmpty() else [landed.get["rows"], kept.get["written"], kept.get["quarantined"]]  # Spark skips observing nothing
+    log.info("%s: read %d, written %d, quarantined %d", path, *counts)
+    return feeds.usable(raw.sparkSession.read.schema(rows.schema).parquet(path).filter(F.col("table") == "run_feed"))
+
+
 def ingest_adf_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Normalise the landed ADF feed; unusable rows go to a quarantine table.
 
-    Writes ``<out>/run_feed`` and ``<out>/quarantine`` and returns the feed as
-    written.  ``out`` defaults to a new folder under the shared checkpoint dir.
+    Writes ``<out>/adf_runs/table=run_feed`` and ``.../table=quarantine``, logs
+    the rows read, written and quarantined, and returns the feed as written.
+    ``out`` defaults to a new folder under the shared checkpoint dir.
     """
     snap = Snapshot(spark, root, DEFAULT_NOW)
     out = out or fresh_folder(spark, "ingest_adf_runs")
-    good, bad = feeds.ingest_adf(snap.adf_runs, snap.adf_jobs)
-    feed = _write(good, f"{out}/run_feed")
-    quarantined = _write(bad, f"{out}/quarantine")
-    log.info("adf_runs ingested to %s: written %d, quarantined %d", out, feed.count(), quarantined.count())
-    return feed
+    return _ingest(snap.adf_runs, lambda raw: feeds.ingest_adf(raw, snap.adf_jobs), f"{out}/adf_runs")
 
 
 def ingest_databricks_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Normalise the landed Databricks feed; rows without a job id are quarantined."""
-    snap = Snapshot(spark, root, DEFAULT_NOW)
+    """Normalise the landed Databricks feed, as ``ingest_adf_runs`` does; rows without a job id are quarantined."""
     out = out or fresh_folder(spark, "ingest_databricks_runs")
-    good, bad = feeds.ingest_databricks(snap.databricks_runs)
-    feed = _write(good, f"{out}/run_feed")
-    quarantined = _write(bad, f"{out}/quarantine")
-    log.info("databricks_runs ingested to %s: written %d, quarantined %d", out, feed.count(), quarantined.count())
-    return feed
+    return _ingest(Snapshot(spark, root, DEFAULT_NOW).databricks_runs, feeds.ingest_databricks, f"{out}/databricks_runs")
 
 
 # ---------------------------------------------------------------------------

@@ -38,7 +38,7 @@ def test_matches_its_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-from runwatch.operators import feeds, matching, oversight  # noqa: E402
+from runwatch.operators import feeds, matching, oversight
 
 FEED_CASES = {
     "adf_status_map": (jobs.adf_status_map, feeds.ADF_STATUS_MAP_SQL),
@@ -69,7 +69,7 @@ def test_feed_matches_its_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-from runwatch.operators import dashboard  # noqa: E402
+from runwatch.operators import dashboard
 
 DASHBOARD_CASES = {
     "run_details": (jobs.run_details, dashboard.RUN_DETAILS_SQL),
@@ -88,7 +88,7 @@ def test_dashboard_matches_its_sql(spark, sf001, name):
     assert_same(fn(spark, sf001), sf001, sql)
 
 
-from runwatch.operators import audits, healing  # noqa: E402
+from runwatch.operators import audits, healing
 
 STATE_CASES = {
     "registry_audit": (jobs.registry_audit, registry.REGISTRY_AUDIT_SQL),

@@ -48,8 +48,8 @@ def test_feed_ingest_stream_equals_batch_ingest(spark, landing):
     stream_feeds.feed_ingest_stream(spark, root, out, sources=first, max_files=1)
     streamed = stream_feeds.feed_ingest_stream(spark, root, out, sources=sources, max_files=1)
     snap = Snapshot(spark, root, DEFAULT_NOW)
-    adf, _ = feeds.ingest_adf(snap.adf_runs, snap.adf_jobs)
-    dbx, _ = feeds.ingest_databricks(snap.databricks_runs)
+    adf = feeds.usable(feeds.ingest_adf(snap.adf_runs, snap.adf_jobs))
+    dbx = feeds.usable(feeds.ingest_databricks(snap.databricks_runs))
     _same(streamed, adf.unionByName(dbx))
 
 
