@@ -98,6 +98,17 @@ def _whole_value(items: Column) -> Column:
     return F.when((F.size(items) == 2) & end.isNotNull(), F.get(items, F.lit(0)))
 
 
+def _last_of_each_key(items: Column) -> Column:
+    """Entries without those whose key comes again later."""
+    return F.filter(
+        items,
+        lambda e, j: ~F.exists(
+            F.slice(items, j + 2, F.greatest(F.size(items) - j - 1, F.lit(0))),
+            lambda later: later["key"] == e["key"],
+        ),
+    )
+
+
 def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: raw ``job_parameters`` JSON of column ``text`` flattened to
     (key, value) entries, unmasked.
@@ -119,17 +130,10 @@ def with_parameter_entries(df: DataFrame, text: str, out: str) -> DataFrame:
         .withColumn("_pitems", F.coalesce("_pobj", F.transform(F.col("_parr"), _item_entry)))
     )
     items = F.col("_pitems")
-    last_wins = F.filter(
-        items,
-        lambda e, j: ~F.exists(
-            F.slice(items, j + 2, F.greatest(F.size(items) - j - 1, F.lit(0))),
-            lambda later: later["key"] == e["key"],
-        ),
-    )
     doc = F.col("_pdoc")
     scalar = F.array(F.struct(F.lit("value").alias("key"), _variant_text(doc).alias("value")))
     entries = (
-        F.when(items.isNotNull(), last_wins)  # first: an object that repeats a key has no variant form
+        F.when(items.isNotNull(), _last_of_each_key(items))  # first: an object that repeats a key has no variant form
         .when(doc.isNull() | F.is_variant_null(doc), F.array().cast(_ENTRY_TYPE))
         .otherwise(scalar)
     )
@@ -140,3 +144,28 @@ def with_databricks_parameters_json(df: DataFrame, text: str, out: str) -> DataF
     """Add ``out``: masked parameters as compact JSON with sorted keys, '' when none."""
     entries = with_parameter_entries(df, text, "_pentries")
     return entries.withColumn(out, masked_json(F.col("_pentries"), "")).drop("_pentries")
+
+
+def with_secrets_masked(df: DataFrame, text: str, count: str) -> DataFrame:
+    """Mask the secrets at the top level of the JSON objects in column ``text``, and add how many as ``count``.
+
+    A secret is a value of any type under a secret-looking key.  Everything
+    else in the object keeps its value and type.  Texts without a secret stay
+    as they are, to the letter, and so do those that are no JSON object (one
+    that repeats a key inside a nested object counts as none).
+    """
+    def is_open(e: Column) -> Column:
+        return is_secret_key(e["key"]) & ~F.try_variant_get(e["value"], "$", "string").eqNullSafe(MASK)
+
+    def masked(e: Column) -> Column:
+        return F.struct(e["key"], F.when(is_open(e), F.lit(MASK).cast("variant")).otherwise(e["value"]))
+
+    items = F.from_json(_as_item(F.col(text)), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    entries = _last_of_each_key(F.map_entries(F.get("_items", F.lit(0))))
+    whole = F.map_contains_key(F.get("_items", F.lit(1)), _END)
+    return (
+        df.withColumn("_items", items).withColumn("_entries", F.when((F.size("_items") == 2) & whole, entries))
+        .withColumn(count, F.coalesce(F.size(F.filter("_entries", is_open)), F.lit(0)).cast("long"))
+        .withColumn(text, F.when(F.col(count) > 0, F.to_json(F.map_from_entries(F.transform("_entries", masked)))).otherwise(F.col(text)))
+        .drop("_items", "_entries")
+    )

@@ -699,6 +699,37 @@ def owner_escalations(spark: SparkSession, root: str, now: dt.datetime = DEFAULT
     return oversight.owner_escalations(snap.failure_logs, snap.adf_jobs, snap.databricks_jobs, snap.data_products, now, threshold_minutes)
 
 
+def notification_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Logged failures that nobody was told about: pipeline days without a ticket, Databricks runs without an alert."""
+    snap = Snapshot(spark, root, DEFAULT_NOW)
+    return oversight.notification_gaps(snap.failure_logs, snap.incident_log, snap.alert_log, snap.ticket_replies,
+                                       snap.adf_jobs, snap.databricks_jobs)
+
+
+def unlogged_failures(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Upstream failures that monitoring never logged, with the cause and whether the job has recovered since."""
+    snap = Snapshot(spark, root, now)
+    columns = ["platform", "instance", "job_id", "run_id", "status", "start_time", "end_time", "error_message"]
+    latest = feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs).select(*columns).unionByName(
+        feeds.latest_databricks(snap.feed("databricks_runs")).select(*columns))
+    latest = _write(latest, f"{fresh_folder(spark, 'unlogged_failures')}/latest")  # read for failures and for successes
+    return oversight.unlogged_failures(latest, [snap.job_runs, snap.run_history, snap.failure_logs], snap.adf_jobs, snap.databricks_jobs)
+
+
+def scrub_stored_secrets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mask the secrets that the run table and the failure log hold in clear text.
+
+    Writes both tables anew as one version under ``out``, all other values
+    unchanged, and returns the masked rows.
+    """
+    store = StateStore(spark, out or fresh_folder(spark, "scrub_stored_secrets"))
+    masked = {name: params.with_secrets_masked(read_table(spark, root, name), "job_parameters", "masked_keys") for name in ("job_runs", "failure_logs")}
+    changed = [df.filter("masked_keys > 0").select(F.lit(name).alias("table_name"), "job_run_id", "job_parameters", "masked_keys")
+               for name, df in masked.items()]
+    store.commit(1, {name: df.drop("masked_keys") for name, df in masked.items()} | {"masked_rows": changed[0].unionByName(changed[1])})
+    return store.table("masked_rows", 1)
+
+
 def outage_report(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Every outage of every job upstream, from its first failed run to the next success."""
     snap = Snapshot(spark, root, now)
