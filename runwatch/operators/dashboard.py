@@ -191,10 +191,9 @@ def failure_rate_by_owner(job_runs: DataFrame, run_history: DataFrame, adf_jobs:
         F.count_if(F.col("status") == "FAILURE").alias("failures"),
         F.count_distinct(failed_job).alias("failed_jobs"),
     )
-    # The product table is fixed and small: broadcast it, once for the exact
-    # row and once for the 'Default' fallback where no exact row exists.
-    owners = F.broadcast(data_products.select(F.col("data_product").alias("_o_prod"), F.col("poc").alias("_o_poc")))
-    default = F.broadcast(data_products.select(F.col("data_product").alias("_d_prod"), F.col("poc").alias("_d_poc")))
+    owners = data_products.select(F.col("data_product").alias("_o_prod"), F.col("poc").alias("_o_poc"))
+    # Where a product has no row, the 'Default' one counts: one row at most, as products are unique.
+    default = F.broadcast(data_products.filter("data_product = 'Default'").select(F.col("data_product").alias("_d_prod"), F.col("poc").alias("_d_poc")))
     joined = (
         per_product.join(owners, per_product["data_product"] == owners["_o_prod"], "left")
         .withColumn("_fallback", F.when(F.col("_o_prod").isNull(), F.lit("Default")))

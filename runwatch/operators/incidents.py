@@ -1,8 +1,8 @@
 """Incident and alert decisions for failed runs, and the outbox rows that carry them.
 
 Outbound messages are rows, not HTTP calls: each has a deterministic id, so
-a replayed cycle appends nothing new.  Product routing joins the fixed-size
-product table (broadcast) with an explicit fallback to its 'Default' row.
+a replayed cycle appends nothing new.  Product routing joins the product
+table with an explicit fallback to its 'Default' row.
 """
 
 from __future__ import annotations
@@ -54,10 +54,11 @@ def incident_policy(failures: DataFrame, adf_jobs: DataFrame) -> DataFrame:
 def route_owner(policy_rows: DataFrame, data_products: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Assignee, configuration item and contact from the product row, else the
     'Default' row, else configured defaults.  NULLs in a found row are kept."""
-    exact = F.broadcast(data_products.select(
+    exact = data_products.select(
         F.col("data_product").alias("_p_prod"), F.col("poc").alias("_p_poc"),
         F.col("poc_mudid").alias("_p_mudid"), F.col("cmdb_ci").alias("_p_ci"),
-    ))
+    )
+    # One row at most, as products are unique.
     fallback = F.broadcast(data_products.filter(F.col("data_product") == DEFAULT_PRODUCT).select(
         F.col("data_product").alias("_d_prod"), F.col("poc").alias("_d_poc"),
         F.col("poc_mudid").alias("_d_mudid"), F.col("cmdb_ci").alias("_d_ci"),

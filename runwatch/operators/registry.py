@@ -112,7 +112,7 @@ def job_products(adf_jobs: DataFrame, databricks_jobs: DataFrame, tracked_only:
 
 def registry_audit(adf_jobs: DataFrame, databricks_jobs: DataFrame, products: DataFrame) -> DataFrame:
     """Registration defects that silently stop monitoring or routing."""
-    known = F.broadcast(products.select(F.col("data_product").alias("_known")).distinct())
+    known = products.select(F.col("data_product").alias("_known")).distinct()
     parts = []
     for platform, registry in (("ADF", adf_jobs), ("Databricks", databricks_jobs)):
         instance, job, _ = REGISTRY_KEYS[platform]
