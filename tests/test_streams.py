@@ -78,7 +78,7 @@ def test_incident_stream_raises_one_request_per_pipeline_day(spark, landing):
     root, sources = landing
     requests = alerts.dedupe_incidents_stream(spark, root, sources=sources, max_files=1)
     keys = requests.select("instance", "job_id", "local_date")
-    assert keys.count() == keys.distinct().count()
+    assert keys.count() == keys.distinct().count() > 0
 
 
 def test_monitor_stream_resumes_to_the_same_state(spark):
