@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from table_folders import data_dir
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds, healing
 from runwatch.plans.cycle import Cycle
-from runwatch.sources.tables import Snapshot
+from runwatch.sources.tables import SCHEMAS, Snapshot, column_names
 
 
 def greedy_adf(failures, latest, known_ids, now):
@@ -180,3 +183,40 @@ def test_random_cases_equal_sequential_model(spark, seed):
     got = {r.failed_run_id: r.new_run_id for r in healing.adf_retrigger_matches(f, c, runs, DEFAULT_NOW).collect()}
     want = greedy_adf(model_fails, model_cands, {r[3] for r in fail_rows}, DEFAULT_NOW)
     assert got == want and len(want) > 0
+
+
+def _table(spark, name, *rows):
+    return spark.createDataFrame([tuple(row.get(c) for c in column_names(name)) for row in rows], SCHEMAS[name])
+
+
+def test_whole_observations_are_not_shuffled_to_find_reruns(spark):
+    def adf(run, pipeline, status, at):
+        return {"run_id": run, "pipeline_name": pipeline, "data_factory": "f", "status": status, "run_start": f"2026-11-30T{at}:00Z",
+                "last_updated": f"2026-11-30T{at}:30Z", "message": "long text", "observed_at": _t(at)}
+
+    def databricks(run, result, at):
+        start = int(_t(at).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        return {"run_id": run, "job_id": 7, "workspace_id": "w", "start_time": start, "end_time": start + 1, "observed_at": _t(at),
+                "status": ("TERMINATED", result, None, None)}
+
+    def failed(run, instance, job):
+        return {"job_run_id": run, "instance_name": instance, "job_id": job, "status": "FAILURE", "as_of_date": DEFAULT_NOW.date(),
+                "end_time": _t("09:00")}
+
+    # r1 ran again under p but was last seen under q; r0 and 99 came before the failures.
+    tables = {
+        "adf_jobs": [{"pipeline_name": "p", "data_factory": "f", "job_type": "ADF", "is_tracking": "Y"}],
+        "databricks_jobs": [{"job_id": "7", "workspace_id": "w", "job_type": "Databricks", "is_tracking": "Y"}],
+        "job_runs": [failed("f1", "f", "p"), failed("100", "w", "7")],
+        "adf_runs": [adf("r0", "p", "Succeeded", "08:00"), adf("f1", "p", "Failed", "08:30"), adf("r1", "p", "Succeeded", "10:00"),
+                     adf("r1", "q", "Succeeded", "10:30"), adf("r2", "p", "Succeeded", "11:00")],
+        "databricks_runs": [databricks(99, "SUCCESS", "08:00"), databricks(100, "FAILED", "08:30"), databricks(101, "SUCCESS", "10:00")],
+    }
+    matches = Cycle(Snapshot(spark, None, DEFAULT_NOW, {name: _table(spark, name, *rows) for name, rows in tables.items()})).retriggers
+    assert {r["failed_run_id"]: r["new_run_id"] for r in matches.collect()} == {"f1": "r2", "100": "101"}
+
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        matches.explain(mode="formatted")
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(message|parameters|tasks|job_parameters)#", columns)]
