@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from table_folders import data_dir
 from runwatch.config import DEFAULT_NOW
 from runwatch.operators import feeds, healing
-from runwatch.plans.cycle import Cycle
+from runwatch.plans.cycle import Cycle, recheck
+from runwatch.sources.state_store import StateStore
 from runwatch.sources.tables import SCHEMAS, Snapshot, column_names
 
 
@@ -189,7 +190,8 @@ def _table(spark, name, *rows):
     return spark.createDataFrame([tuple(row.get(c) for c in column_names(name)) for row in rows], SCHEMAS[name])
 
 
-def test_whole_observations_are_not_shuffled_to_find_reruns(spark):
+def _snapshot_with_reruns(spark):
+    """One failure per platform, each healed by one run."""
     def adf(run, pipeline, status, at):
         return {"run_id": run, "pipeline_name": pipeline, "data_factory": "f", "status": status, "run_start": f"2026-11-30T{at}:00Z",
                 "last_updated": f"2026-11-30T{at}:30Z", "message": "long text", "observed_at": _t(at)}
@@ -212,7 +214,11 @@ def test_whole_observations_are_not_shuffled_to_find_reruns(spark):
                      adf("r1", "q", "Succeeded", "10:30"), adf("r2", "p", "Succeeded", "11:00")],
         "databricks_runs": [databricks(99, "SUCCESS", "08:00"), databricks(100, "FAILED", "08:30"), databricks(101, "SUCCESS", "10:00")],
     }
-    matches = Cycle(Snapshot(spark, None, DEFAULT_NOW, {name: _table(spark, name, *rows) for name, rows in tables.items()})).retriggers
+    return Snapshot(spark, None, DEFAULT_NOW, {name: _table(spark, name, *tables.get(name, [])) for name in SCHEMAS})
+
+
+def test_whole_observations_are_not_shuffled_to_find_reruns(spark):
+    matches = Cycle(_snapshot_with_reruns(spark)).retriggers
     assert {r["failed_run_id"]: r["new_run_id"] for r in matches.collect()} == {"f1": "r2", "100": "101"}
 
     plan = io.StringIO()
@@ -220,3 +226,12 @@ def test_whole_observations_are_not_shuffled_to_find_reruns(spark):
         matches.explain(mode="formatted")
     shuffled = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plan.getvalue())
     assert shuffled and not [columns for columns in shuffled if re.search(r"\b(message|parameters|tasks|job_parameters)#", columns)]
+
+
+def test_recheck_heals_the_same_from_the_feeds_and_from_maintained_observations(spark, scratch):
+    snap = _snapshot_with_reruns(spark)
+    latest = {"adf": feeds.latest_adf(snap.feed("adf_runs"), snap.adf_jobs), "databricks": feeds.latest_databricks(snap.feed("databricks_runs"))}
+    store = StateStore(spark, scratch)
+    for version, known in enumerate([None, latest], 1):
+        assert {r["platform"]: r["healed"] for r in recheck(snap, store, version, latest=known).collect()} == {"ADF": 1, "Databricks": 1, None: 2}
+        assert {r["job_run_id"]: r["status"] for r in store.table("job_runs", version).collect()} == {"r2": "SUCCESS", "101": "SUCCESS"}
