@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from runwatch.functions import params
@@ -41,6 +44,15 @@ def test_commit_after_a_crash_left_an_empty_manifest(spark, scratch):
     assert StateStore(spark, scratch).table("t").count() == 3
 
 
+def test_manifest_is_read_whatever_an_earlier_crash_left_beside_it(spark, scratch):
+    manifest = Path(scratch, "v=000000000001", "_manifest")
+    manifest.mkdir(parents=True)
+    left = pa.schema([("batch_id", pa.int64()), ("table_name", pa.string()), ("rows", pa.int64())])
+    pq.write_table(left.empty_table(), manifest / "part-0.parquet")  # sorts before all that Spark writes
+    StateStore(spark, scratch).commit(1, {"t": spark.range(3)})
+    assert StateStore(spark, scratch).table("t").count() == 3
+
+
 def test_outbox_after_a_crash_holds_each_message_once(spark, scratch):
     messages = spark.range(10).select(F.col("id").cast("string").alias("message_id"))
     messages.limit(4).write.parquet(f"{scratch}/batch=000000000001")
